@@ -85,7 +85,7 @@ def query_value(url: Column, name: str) -> Column:
         & (F.lower(_decode(F.substring_index(p, "=", 1))) == name.lower()),
     )
     values = F.transform(named, lambda p: utrim(_decode(p.substr(F.instr(p, "=") + 1, F.lit(1 << 30)))))
-    return F.element_at(F.filter(values, lambda v: v != ""), 1)
+    return F.try_element_at(F.filter(values, lambda v: v != ""), F.lit(1))
 
 
 def digits_after(url: Column, name: str) -> Column:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from lexcat.operators import captures as cap
 from lexcat.operators import cleanse, fetch, history, ledger, reports
+from lexcat.operators import extract as ex
+from lexcat.operators import frontier as fr
 from lexcat.operators.dedup import best_record as _best_record
 from lexcat.operators.ids import serial_ids as _serial_ids
 from lexcat.plans import consolidate as cons
@@ -176,3 +178,102 @@ def stale_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.stale_documents(combine_info(spark, tables_dir), read_table(spark, tables_dir, "page_captures"))
 
 
+
+
+# ---------------------------------------------------------------- extraction
+
+def _captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "page_captures")
+
+
+def region_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.region_directory(_captures(spark, tables_dir))
+
+
+def listing_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.listing_totals(_captures(spark, tables_dir))
+
+
+def law_listing_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.law_listing_links(_captures(spark, tables_dir))
+
+
+def directive_listing_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.directive_listing_links(_captures(spark, tables_dir))
+
+
+def pager_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.pager_targets(_captures(spark, tables_dir))
+
+
+def url_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.url_keys(_captures(spark, tables_dir))
+
+
+def law_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.law_properties(_captures(spark, tables_dir))
+
+
+def law_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.law_status(_captures(spark, tables_dir))
+
+
+def law_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.law_fallback(_captures(spark, tables_dir))
+
+
+def directive_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.directive_properties(_captures(spark, tables_dir))
+
+
+def attachment_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.attachment_links(_captures(spark, tables_dir))
+
+
+def best_attachment_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.best_attachment_tier(ex.attachment_links(_captures(spark, tables_dir)))
+
+
+def relation_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.LawDetails(_captures(spark, tables_dir)).relations()
+
+
+def law_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.LawDetails(_captures(spark, tables_dir)).info()
+
+
+# ------------------------------------------------------------------ frontier
+
+def _listing_links(captures: DataFrame) -> DataFrame:
+    return fr.all_listing_links(ex.law_listing_links(captures), ex.directive_listing_links(captures))
+
+
+def newest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fr.newest_pages(_listing_links(_captures(spark, tables_dir)))
+
+
+def new_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    newest = fr.newest_pages(_listing_links(_captures(spark, tables_dir)))
+    return fr.new_urls(newest, consolidate_laws(spark, tables_dir), consolidate_directives(spark, tables_dir))
+
+
+def retry_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fr.retry_frontier(new_urls(spark, tables_dir), read_table(spark, tables_dir, "failed_links"))
+
+
+def refresh_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    captures = _captures(spark, tables_dir)
+    frontier = retry_frontier(spark, tables_dir)
+    accepted = ex.LawDetails(captures).accepted().select(F.explode(F.array(*[F.lit(s) for s in fr.LAW_SOURCES])).alias("source"), "url")
+    extracted = ex.directive_properties(captures).select(F.lit("directive").alias("source"), "url")
+    return fr.refresh_stats(frontier, accepted.unionByName(extracted), spark)
+
+
+def page_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    captures = _captures(spark, tables_dir)
+    return fr.page_plan(fr.first_page_totals(captures, ex.listing_totals(captures)))
+
+
+def regional_law_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    captures = _captures(spark, tables_dir)
+    return fr.regional_law_count(ex.region_directory(captures), captures, ex.listing_totals(captures))
