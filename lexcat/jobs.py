@@ -18,6 +18,7 @@ from lexcat.operators import frontier as fr
 from lexcat.operators.dedup import best_record as _best_record
 from lexcat.operators.ids import serial_ids as _serial_ids
 from lexcat.plans import consolidate as cons
+from lexcat.plans import publish as pub
 from lexcat.schemas import LAW_FIELDS
 from lexcat.sources.tables import optional_table, read_table
 
@@ -277,3 +278,28 @@ def page_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def regional_law_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     captures = _captures(spark, tables_dir)
     return fr.regional_law_count(ex.region_directory(captures), captures, ex.listing_totals(captures))
+
+
+# ---------------------------------------------------------------- publishing
+
+def stored_catalogue(spark: SparkSession, tables_dir: str) -> pub.Catalogue:
+    """The published catalogue from stored rows; missing tables read as empty."""
+    return pub.from_stored(
+        optional_table(spark, tables_dir, "law_rows"),
+        optional_table(spark, tables_dir, "relation_rows"),
+        optional_table(spark, tables_dir, "download_rows"),
+        optional_table(spark, tables_dir, "directive_rows"),
+    )
+
+
+def publish_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The published law_info table; with `out_dir`, all four tables are
+    written there as CSV first."""
+    catalogue = stored_catalogue(spark, tables_dir)
+    if out_dir is not None:
+        pub.write_catalogue(catalogue, out_dir)
+    return pub.as_published(catalogue.law_info.select(*LAW_FIELDS))
+
+
+def publish_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pub.publish_summary(spark, stored_catalogue(spark, tables_dir))

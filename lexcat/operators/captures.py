@@ -101,3 +101,29 @@ def capture_size_quantiles(captures: DataFrame, accuracy: int = 10000) -> DataFr
         F.col("_q")[1].cast("long").alias("p90"),
         F.col("_q")[2].cast("long").alias("p99"),
     )
+
+
+# Reference SQL of the capture jobs.
+_USABLE = "html IS NOT NULL AND regexp_matches(html, '[^\\s\\x{0B}\\x{85}\\p{Z}]')"
+LATEST_CAPTURES_SQL = f"""
+SELECT url, kind, capture_id, fetched_at, source, region_code, page_no FROM page_captures
+WHERE {_USABLE}
+QUALIFY row_number() OVER (PARTITION BY url, kind ORDER BY fetched_at DESC, capture_id DESC) = 1
+"""
+
+QUARANTINE_CAPTURES_SQL = f"""
+SELECT * FROM (
+  SELECT capture_id, url, kind,
+    CASE WHEN html IS NULL THEN 'html_null'
+         WHEN NOT regexp_matches(html, '[^\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]') THEN 'html_blank'
+         WHEN kind IS NULL OR kind NOT IN ({', '.join(repr(k) for k in PAGE_KINDS)}) THEN 'kind_unknown' END AS reason
+  FROM page_captures
+) q WHERE reason IS NOT NULL
+"""
+
+DUPLICATE_CAPTURES_SQL = """
+SELECT url, kind, first(capture_id ORDER BY fetched_at, capture_id) AS kept_capture_id, count(*) AS n_captures,
+       min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
+FROM page_captures WHERE html IS NOT NULL
+GROUP BY url, kind, html HAVING count(*) >= 2
+"""

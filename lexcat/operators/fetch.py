@@ -48,3 +48,28 @@ def fetch_daily_outcomes(outcomes: DataFrame) -> DataFrame:
             F.sum(F.col("attempts") - 1).cast("long").alias("retries"),
         )
     )
+
+
+ATTEMPT_OUTCOMES_SQL = """
+WITH t AS (
+  SELECT *, sum(CASE WHEN attempt = 1 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY url ORDER BY attempted_at, attempt_id ROWS UNBOUNDED PRECEDING) AS f
+  FROM fetch_log
+), g AS (
+  SELECT url, f, min(attempted_at) AS started_at, count(*) AS attempts,
+         min(CASE WHEN outcome = 'ok' THEN attempt END) AS first_ok
+  FROM t GROUP BY url, f
+)
+SELECT url, started_at, attempts, first_ok::INTEGER AS first_ok_attempt,
+       CASE WHEN first_ok <= 4 THEN 'ok' ELSE 'failed' END AS outcome
+FROM g
+"""
+
+FETCH_DAILY_OUTCOMES_SQL = f"""
+SELECT CAST(started_at AS DATE) AS day, count(*) AS fetches,
+       count(*) FILTER (WHERE outcome = 'ok') AS ok,
+       count(*) FILTER (WHERE outcome = 'failed') AS failed,
+       count(*) FILTER (WHERE first_ok_attempt = 1) AS first_try_ok,
+       sum(attempts - 1) AS retries
+FROM ({ATTEMPT_OUTCOMES_SQL}) o GROUP BY 1
+"""

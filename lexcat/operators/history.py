@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexcat.functions import sqltext as _q
 from lexcat.functions.text import null_if_missing, squish, utrim
 from lexcat.operators.dedup import item_key
 from lexcat.operators.sequence import previous_values
@@ -59,3 +60,35 @@ def status_transitions(chunk_rows: DataFrame) -> DataFrame:
 
 
 __all__ = ["revision_history", "status_transitions", "squish"]
+
+
+# Reference SQL of the history jobs (see `lexcat.functions.sqltext`).
+_T = f"""
+  SELECT mode, item_id, coalesce(item_id, '') AS k, row_seq, batch_seq,
+         {_q.nullified(LAW_FIELDS)}
+  FROM law_rows WHERE {_q.file_name('chunk')} <> 'merged_result.csv'
+"""
+_LAGS = ", ".join(
+    f"lag({f}) OVER (PARTITION BY mode, k ORDER BY batch_seq, row_seq) AS p_{f}" for f in LAW_FIELDS
+)
+_DIFFS = ", ".join(f"CASE WHEN {f} IS DISTINCT FROM p_{f} THEN '{f}' END" for f in LAW_FIELDS)
+REVISION_HISTORY_SQL = f"""
+WITH t AS ({_T}),
+w AS (SELECT *, row_number() OVER (PARTITION BY mode, k ORDER BY batch_seq, row_seq) AS rn, {_LAGS} FROM t),
+c AS (SELECT *, list_filter([{_DIFFS}], lambda x: x IS NOT NULL) AS diffs FROM w)
+SELECT mode, item_id, row_seq, batch_seq, rn = 1 AS is_first,
+       CASE WHEN rn = 1 THEN []::VARCHAR[] ELSE diffs END AS changed_fields
+FROM c WHERE rn = 1 OR len(diffs) > 0
+"""
+
+STATUS_TRANSITIONS_SQL = f"""
+WITH t AS (
+  SELECT mode, coalesce(item_id, '') AS k, batch_seq, row_seq, {_q.utrim('status')} AS s
+  FROM law_rows
+  WHERE {_q.file_name('chunk')} <> 'merged_result.csv' AND NOT {_q.missing('status')}
+), w AS (
+  SELECT *, lag(s) OVER (PARTITION BY mode, k ORDER BY batch_seq, row_seq) AS p FROM t
+)
+SELECT p AS from_status, s AS to_status, count(*) AS n, count(DISTINCT [mode, k]) AS n_laws
+FROM w WHERE p IS NOT NULL AND p <> s GROUP BY p, s
+"""

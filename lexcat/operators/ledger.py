@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexcat.functions import sqltext as _q
 from lexcat.functions.text import utrim
 
 
@@ -54,3 +55,22 @@ def failure_report(failed_links: DataFrame, captures: DataFrame) -> DataFrame:
         "source", "url", "n_records", "first_recorded", "last_recorded",
         F.coalesce(F.col("_newest") > F.col("last_recorded"), F.lit(False)).alias("recovered"),
     )
+
+
+_REC = f"SELECT * FROM failed_links WHERE url IS NOT NULL AND {_q.utrim('url')} <> ''"
+FAILURE_LEDGER_SQL = f"""
+WITH r AS ({_REC}), latest AS (SELECT source, max(batch_seq) AS b FROM r GROUP BY source)
+SELECT DISTINCT 'accumulate' AS policy, source, url FROM r
+UNION ALL
+SELECT DISTINCT 'replace' AS policy, r.source, r.url FROM r JOIN latest l ON r.source = l.source AND r.batch_seq = l.b
+"""
+
+FAILURE_REPORT_SQL = f"""
+WITH r AS ({_REC}),
+g AS (SELECT source, url, count(*) AS n_records, min(recorded_at) AS first_recorded,
+             max(recorded_at) AS last_recorded FROM r GROUP BY source, url),
+c AS (SELECT url, max(fetched_at) AS m FROM page_captures
+      WHERE html IS NOT NULL AND regexp_matches(html, '[^\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]') GROUP BY url)
+SELECT g.source, g.url, n_records, first_recorded, last_recorded, coalesce(c.m > g.last_recorded, false) AS recovered
+FROM g LEFT JOIN c ON g.url = c.url
+"""

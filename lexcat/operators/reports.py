@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexcat.functions.dates import iso_date
+from lexcat.functions import sqltext as _q
 from lexcat.functions.text import match_key, squish, utrim
 
 
@@ -111,3 +112,81 @@ def stale_documents(info: DataFrame, captures: DataFrame, days: int = 90) -> Dat
     return rows.filter(F.col("last_fetched").isNull() | (F.col("last_fetched") < cutoff)).select(
         "region_id", "item_id", "url", "last_fetched"
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+
+def _with_tables() -> str:
+    from lexcat.plans.consolidate import COMBINE_DOWNLOADS_SQL, COMBINE_INFO_SQL, COMBINE_RELATIONS_SQL
+
+    return (
+        f"WITH info AS ({COMBINE_INFO_SQL}), rel AS ({COMBINE_RELATIONS_SQL}), dl AS ({COMBINE_DOWNLOADS_SQL})"
+    )
+
+
+_W = _with_tables()
+
+DANGLING_RELATIONS_SQL = f"""{_W}
+SELECT relation_item_id, count(*) AS n_edges, count(DISTINCT [region_id, item_id]) AS n_citing
+FROM rel WHERE relation_item_id IS NOT NULL
+  AND relation_item_id NOT IN (SELECT item_id FROM info WHERE item_id IS NOT NULL)
+GROUP BY relation_item_id
+"""
+
+ORPHAN_DOWNLOADS_SQL = f"""{_W}
+SELECT d.* FROM dl d
+WHERE NOT EXISTS (SELECT 1 FROM info i WHERE i.region_id = d.region_id AND i.item_id = d.item_id)
+"""
+
+CODE_TITLE_CONFLICTS_SQL = f"""{_W},
+k AS (SELECT {_q.match_key('doc_code')} AS code_key, {_q.match_key('title')} AS title_key, region_id FROM info)
+SELECT code_key, count(DISTINCT title_key) AS n_titles, count(*) AS n_rows,
+       list_sort(list_distinct(list(region_id) FILTER (WHERE region_id IS NOT NULL))) AS regions
+FROM k WHERE code_key IS NOT NULL GROUP BY code_key HAVING count(DISTINCT title_key) >= 2
+"""
+
+RELATION_TYPE_COUNTS_SQL = f"""{_W}
+SELECT {_q.squish('relation_type')} AS relation_type, count(*) AS n_edges,
+       count(DISTINCT [region_id, item_id]) AS n_laws,
+       count(*) FILTER (WHERE relation_item_id IS NULL) AS n_no_target
+FROM rel GROUP BY 1
+"""
+
+ISSUER_YEAR_COUNTS_SQL = f"""{_W}
+SELECT {_q.squish('issuer')} AS issuer, year({_q.iso_date('issued_date')})::INTEGER AS year, count(*) AS docs
+FROM info GROUP BY 1, 2
+"""
+
+EFFECTIVE_LAG_STATS_SQL = f"""{_W},
+d AS (SELECT {_q.utrim('doc_type')} AS doc_type,
+             date_diff('day', {_q.iso_date('issued_date')}, {_q.iso_date('effective_date')}) AS lag FROM info)
+SELECT doc_type, count(*) AS n, min(lag)::INTEGER AS min_days, max(lag)::INTEGER AS max_days,
+       avg(lag) AS avg_days, count(*) FILTER (WHERE lag < 0) AS n_negative
+FROM d WHERE lag IS NOT NULL GROUP BY doc_type
+"""
+
+ATTACHMENT_FORMAT_MIX_SQL = f"""{_W}
+SELECT region_id,
+       CASE WHEN strpos(regexp_extract(download_url, '[^/]*$'), '.') > 0
+            THEN lower(regexp_extract(download_url, '[^.]*$')) END AS extension,
+       count(*) AS files, count(DISTINCT item_id) AS laws
+FROM dl GROUP BY 1, 2
+"""
+
+REGION_LIST_SQL = f"""
+SELECT lower({_q.utrim('region_code')}) AS region_code,
+       min(regexp_replace({_q.utrim('region_url')}, '/+$', '')) AS region_url, count(*) AS n_listed
+FROM region_links
+WHERE lower({_q.utrim('region_code')}) NOT IN ('', 'tw')
+GROUP BY 1
+"""
+
+STALE_DOCUMENTS_SQL = f"""{_W},
+last AS (SELECT url, max(fetched_at) AS lf FROM page_captures
+         WHERE kind IN ('law_text', 'law_props', 'law_relations') AND html IS NOT NULL
+           AND regexp_matches(html, '[^\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]') GROUP BY url),
+newest AS (SELECT max(fetched_at) AS m FROM page_captures)
+SELECT i.region_id, i.item_id, i.url, last.lf AS last_fetched
+FROM info i LEFT JOIN last ON i.url = last.url, newest
+WHERE last.lf IS NULL OR last.lf < newest.m - INTERVAL 90 DAY
+"""

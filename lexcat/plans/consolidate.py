@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexcat.functions import sqltext as _q
 from lexcat.functions.text import file_name, null_if_missing
 from lexcat.operators.dedup import best_record, item_key, keep_last
 from lexcat.operators.ids import serial_ids
@@ -104,3 +105,117 @@ def combine_downloads(downloads: DataFrame) -> DataFrame:
         ["_mode_rank", "_old_id"],
     )
     return numbered.select("id", *DOWNLOAD_FIELDS)
+
+
+# ------------------------------------------------------------------ reference SQL
+# Plain-SQL statements of what the consolidation jobs return, over the input
+# tables registered as views under their names.  Tests compare the jobs with them.
+
+
+_LAW_COLS = _q.LAW_COLS
+_NOT_MERGED = f"{_q.file_name('chunk')} <> 'merged_result.csv'"
+_SCORE = " + ".join(
+    f"(CASE WHEN {_q.missing(f)} THEN 0 ELSE 1 END)"
+    for f in [
+        "doc_code", "title", "doc_type", "issuer", "status", "issued_date", "effective_date",
+        "signer_title", "signer", "scope", "item_id", "region_id", "url",
+        "issued_date", "effective_date", "status", "issuer",
+    ]
+)
+
+CHUNK_SCAN_SQL = f"""
+SELECT row_seq, batch_seq, chunk, mode, {_LAW_COLS}
+FROM law_rows WHERE {_NOT_MERGED}
+"""
+
+KEEP_LAST_SQL = f"""
+SELECT row_seq, batch_seq, chunk, mode, {_LAW_COLS}
+FROM law_rows WHERE {_NOT_MERGED}
+QUALIFY row_number() OVER (PARTITION BY mode, coalesce(item_id, '') ORDER BY batch_seq DESC, row_seq DESC) = 1
+"""
+
+
+def best_record_sql(source: str) -> str:
+    """Best-record SQL over any relation with the stored law row columns."""
+    return f"""
+WITH scored AS (
+  SELECT *, {_q.match_key('doc_code')} AS code_key, {_q.match_key('title')} AS title_key,
+         {_SCORE} AS score,
+         length(coalesce(title, '-')) + length(coalesce(issuer, '-')) AS len_hint
+  FROM ({source}) s
+)
+SELECT row_seq, batch_seq, chunk, mode, {_LAW_COLS} FROM scored
+WHERE code_key IS NOT NULL AND title_key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY mode, code_key, title_key
+                           ORDER BY score DESC, len_hint DESC, batch_seq DESC, row_seq DESC) = 1
+UNION ALL
+SELECT row_seq, batch_seq, chunk, mode, {_LAW_COLS} FROM scored
+WHERE code_key IS NULL OR title_key IS NULL
+"""
+
+
+BEST_RECORD_SQL = best_record_sql(CHUNK_SCAN_SQL)
+
+CONSOLIDATE_LAWS_ORDERED_SQL = f"""
+SELECT mode, {_q.nullified(_q.LAW_FIELD_NAMES)}, batch_seq, row_seq
+FROM ({best_record_sql(KEEP_LAST_SQL)}) b
+"""
+
+CONSOLIDATE_LAWS_SQL = f"SELECT mode, {_LAW_COLS} FROM ({CONSOLIDATE_LAWS_ORDERED_SQL}) c"
+
+_REL = "region_id, item_id, new_doc_code, relation_item_id, relation_type"
+CONSOLIDATE_RELATIONS_SQL = f"""
+WITH last AS (
+  SELECT * FROM relation_rows WHERE {_NOT_MERGED}
+  QUALIFY row_number() OVER (PARTITION BY mode, {_REL} ORDER BY batch_seq DESC, row_seq DESC) = 1
+)
+SELECT mode, row_number() OVER (PARTITION BY mode ORDER BY batch_seq, row_seq) AS id,
+       {_q.nullified(_REL.split(', '))}
+FROM last
+"""
+
+_DL = "region_id, item_id, doc_code, download_url"
+CONSOLIDATE_DOWNLOADS_SQL = f"""
+WITH last AS (
+  SELECT * FROM download_rows WHERE {_NOT_MERGED}
+  QUALIFY row_number() OVER (PARTITION BY mode, item_id, download_url ORDER BY batch_seq DESC, row_seq DESC) = 1
+)
+SELECT mode, row_number() OVER (PARTITION BY mode ORDER BY batch_seq, row_seq) AS id,
+       {_q.nullified(_DL.split(', '))}
+FROM last
+"""
+
+CONSOLIDATE_DIRECTIVES_SQL = f"""
+WITH last AS (
+  SELECT * FROM directive_rows WHERE {_NOT_MERGED}
+  QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY batch_seq DESC, row_seq DESC) = 1
+)
+SELECT doc_id, {_q.nullified(['doc_code', 'issued_date', 'effective_date', 'doc_type', 'issuer', 'signer', 'title', 'download_url', 'url'])}
+FROM last
+"""
+
+COMBINE_INFO_SQL = f"""
+SELECT {_LAW_COLS} FROM ({CONSOLIDATE_LAWS_ORDERED_SQL}) c
+QUALIFY row_number() OVER (PARTITION BY region_id, item_id
+          ORDER BY CASE WHEN mode = 'central' THEN 0 ELSE 1 END DESC, batch_seq DESC, row_seq DESC) = 1
+"""
+
+COMBINE_RELATIONS_SQL = f"""
+SELECT row_number() OVER (ORDER BY CASE WHEN mode = 'central' THEN 0 ELSE 1 END, id) AS id, {_REL}
+FROM ({CONSOLIDATE_RELATIONS_SQL}) c
+"""
+
+COMBINE_DOWNLOADS_SQL = f"""
+WITH ranked AS (
+  SELECT *, CASE WHEN mode = 'central' THEN 0 ELSE 1 END AS mode_rank FROM ({CONSOLIDATE_DOWNLOADS_SQL}) c
+), last AS (
+  SELECT * FROM ranked
+  QUALIFY row_number() OVER (PARTITION BY region_id, item_id, download_url ORDER BY mode_rank DESC, id DESC) = 1
+)
+SELECT row_number() OVER (ORDER BY mode_rank, id) AS id, {_DL} FROM last
+"""
+
+SERIAL_IDS_SQL = f"""
+SELECT row_seq, row_number() OVER (ORDER BY batch_seq, row_seq) AS id
+FROM relation_rows WHERE {_NOT_MERGED}
+"""

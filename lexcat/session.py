@@ -37,6 +37,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if sc.master.startswith("local"):
+        # A single-machine session has no shared folder; a fresh private
+        # folder is as durable as its executors.
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="lexcat-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "no checkpoint folder: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a folder shared by the cluster"
