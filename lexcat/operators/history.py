@@ -64,7 +64,7 @@ __all__ = ["revision_history", "status_transitions", "squish"]
 
 # Reference SQL of the history jobs (see `lexcat.functions.sqltext`).
 _T = f"""
-  SELECT mode, item_id, coalesce(item_id, '') AS k, row_seq, batch_seq,
+  SELECT mode, item_id AS stored_item_id, coalesce(item_id, '') AS k, row_seq, batch_seq,
          {_q.nullified(LAW_FIELDS)}
   FROM law_rows WHERE {_q.file_name('chunk')} <> 'merged_result.csv'
 """
@@ -76,7 +76,7 @@ REVISION_HISTORY_SQL = f"""
 WITH t AS ({_T}),
 w AS (SELECT *, row_number() OVER (PARTITION BY mode, k ORDER BY batch_seq, row_seq) AS rn, {_LAGS} FROM t),
 c AS (SELECT *, list_filter([{_DIFFS}], lambda x: x IS NOT NULL) AS diffs FROM w)
-SELECT mode, item_id, row_seq, batch_seq, rn = 1 AS is_first,
+SELECT mode, stored_item_id AS item_id, row_seq, batch_seq, rn = 1 AS is_first,
        CASE WHEN rn = 1 THEN []::VARCHAR[] ELSE diffs END AS changed_fields
 FROM c WHERE rn = 1 OR len(diffs) > 0
 """
