@@ -505,6 +505,29 @@ def parse_pages(pages: DataFrame, html_col: str = "html", kind_col: str = "kind"
     return pages.mapInArrow(run, out_schema)
 
 
+# Inputs estimated below this size are spread over all cores before parsing.
+SMALL_INPUT_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan; nothing is executed."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def spread(pages: DataFrame) -> DataFrame:
+    """Give the parse stage one partition per core when the input is small.
+
+    A small table stored as a single row group is read by one task and
+    would be parsed by it alone; below SMALL_INPUT_BYTES a round-robin
+    repartition is cheap and spreads the work.  Large inputs already arrive
+    in many splits and are never shuffled here.
+    """
+    if estimated_bytes(pages) <= SMALL_INPUT_BYTES:
+        return pages.repartition(pages.sparkSession.sparkContext.defaultParallelism)
+    return pages
+
+
 def _to_arrow(dt: T.DataType) -> pa.DataType:
     if isinstance(dt, T.StructType):
         return pa.struct([pa.field(f.name, _to_arrow(f.dataType)) for f in dt.fields])

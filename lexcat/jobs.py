@@ -18,8 +18,10 @@ from lexcat.operators import frontier as fr
 from lexcat.operators.dedup import best_record as _best_record
 from lexcat.operators.ids import serial_ids as _serial_ids
 from lexcat.plans import consolidate as cons
+from lexcat.plans import harvest as hv
 from lexcat.plans import publish as pub
-from lexcat.schemas import LAW_FIELDS
+from lexcat.plans import refresh as rf
+from lexcat.schemas import DIRECTIVE_FIELDS, LAW_FIELDS
 from lexcat.sources.tables import optional_table, read_table
 
 LAW_ROW_COLS = ["row_seq", "batch_seq", "chunk", "mode", *LAW_FIELDS]
@@ -303,3 +305,39 @@ def publish_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 def publish_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pub.publish_summary(spark, stored_catalogue(spark, tables_dir))
+
+
+# ------------------------------------------------------------ harvest, refresh
+
+def central_law_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hv.central_law_harvest(_captures(spark, tables_dir)).info().select(*LAW_FIELDS)
+
+
+def local_law_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hv.local_law_harvest(_captures(spark, tables_dir)).info().select(*LAW_FIELDS)
+
+
+def directive_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hv.directive_harvest(_captures(spark, tables_dir)).info.select(*DIRECTIVE_FIELDS)
+
+
+def harvest_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    captures = _captures(spark, tables_dir)
+    central = hv.central_law_harvest(captures).info()
+    local = hv.local_law_harvest(captures).info()
+    return pub.as_published(hv.harvest_all_info(central, local))
+
+
+def law_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = rf.Inputs.read(spark, tables_dir)
+    parts = [rf.law_refresh(inp, mode).catalogue for mode in cons.MODES]
+    return parts[0].unionByName(parts[1]).select("mode", *LAW_FIELDS)
+
+
+def directive_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rf.directive_refresh(rf.Inputs.read(spark, tables_dir)).catalogue
+
+
+def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = rf.Inputs.read(spark, tables_dir)
+    return rf.refresh_all_info(rf.law_refresh(inp, "central"), rf.law_refresh(inp, "local"))

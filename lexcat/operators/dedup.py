@@ -74,19 +74,18 @@ def best_record(
     """Keep the most complete row per (group, normalised code, normalised title).
 
     Ties go to the greater length hint, then to the later row.  Rows without
-    both keys are not grouped and all survive; they never enter the window,
-    so they cannot pile up in one NULL-key partition.
+    both keys are not grouped and all survive: each forms a group of its own,
+    keyed by its (unique) order, so unmatchable rows never share one NULL-key
+    partition.  One window pass, no union of two branches of the input.
     """
     cols = df.columns
     keyed = completeness(with_match_keys(df))
-    w = Window.partitionBy(*group, "code_key", "title_key").orderBy(
-        F.col("score").desc(), F.col("len_hint").desc(), *[F.col(c).desc() for c in order]
-    )
-    winners = (
-        keyed.filter("matchable")
-        .withColumn("_rn", F.row_number().over(w))
-        .filter("_rn = 1")
-        .select(*cols)
-    )
-    rest = keyed.filter(~F.col("matchable")).select(*cols)
-    return winners.unionByName(rest)
+    matchable = F.col("matchable")
+    single = F.when(~matchable, F.struct(*[F.col(c) for c in order]))
+    w = Window.partitionBy(
+        *group,
+        F.when(matchable, F.col("code_key")),
+        F.when(matchable, F.col("title_key")),
+        single,
+    ).orderBy(F.col("score").desc(), F.col("len_hint").desc(), *[F.col(c).desc() for c in order])
+    return keyed.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select(*cols)

@@ -8,11 +8,11 @@ is a narrow map over pages plus, where a law's tabs meet, a join on url.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexcat.functions.dates import directive_date, law_date, parse_dmy
-from lexcat.functions.html import parse_pages
+from lexcat.functions.html import parse_pages, spread
 from lexcat.functions.text import squish
 from lexcat.functions.urls import (
     DIRECTIVE_SITE,
@@ -25,7 +25,7 @@ from lexcat.functions.urls import (
     resolve_against,
     url_path,
 )
-from lexcat.operators.captures import CAPTURE_COLS, latest_capture_ids, latest_pages
+from lexcat.operators.captures import CAPTURE_COLS, latest_capture_ids, usable
 from lexcat.schemas import LAW_FIELDS, LAW_KINDS
 
 # Property-table labels of a law, matched as substrings of the NFC label
@@ -63,7 +63,7 @@ PAGE_SIZE = {"central": 30, "local": 30, "directive": 50}
 
 def parsed(captures: DataFrame, kinds: list[str]) -> DataFrame:
     """Latest usable captures of the given kinds, parsed (html dropped)."""
-    return parse_pages(latest_pages(captures, kinds))
+    return latest_parsed(captures, kinds)
 
 
 def after_first_colon(c: Column) -> Column:
@@ -76,9 +76,9 @@ def after_first_colon(c: Column) -> Column:
 
 def region_directory(captures: DataFrame) -> DataFrame:
     """Regions linked from the newest usable home page, in directory order."""
-    homes = latest_capture_ids(captures, ["home"])
-    newest = homes.agg(F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id"))
-    page = parse_pages(captures.filter(F.col("kind") == "home").join(newest, "capture_id", "left_semi"))
+    homes = captures.filter((F.col("kind") == "home") & usable(F.col("html")))
+    newest = homes.agg(F.max_by(F.struct(*homes.columns), F.struct("fetched_at", "capture_id")).alias("_c"))
+    page = parse_pages(newest.select("_c.*"))
     links = page.select("url", F.posexplode("page.region_links").alias("pos", "href"))
     resolved = links.filter(F.col("href").isNotNull()).withColumn("region_url", resolve(F.col("url"), F.col("href")))
     code = F.regexp_replace(url_path(F.col("region_url")), r"^/+|/+$", "")
@@ -152,111 +152,217 @@ def url_keys(captures: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- law pages
 
-def _field_from_cells(field: str, offset: int, value: str = "text") -> Column:
-    """Value of the cell `offset` places after the last label claimed by
-    `field` that has such a cell; NULL when none."""
-    claimed = F.filter(
-        F.col("_cells"),
-        lambda x: (x["field"] == field)
-        & F.exists(F.col("_cells"), lambda y: (y["row"] == x["row"]) & (y["col"] == x["col"] + offset)),
-    )
-    last = F.try_element_at(claimed, F.lit(-1))
-    target = F.filter(F.col("_cells"), lambda y: (y["row"] == last["row"]) & (y["col"] == last["col"] + offset))
-    cell = F.try_element_at(target, F.lit(1))
-    if value == "scope":
-        return F.coalesce(squish(cell["first_li"]), squish(cell["text"]))
-    return squish(cell["text"])
-
-
 def _claim(label: Column) -> Column:
+    """The field a property label claims: the first of LAW_LABELS it contains."""
     expr = F.lit(None).cast("string")
     for field, text in reversed(LAW_LABELS):
         expr = F.when(F.instr(label, text) > 0, F.lit(field)).otherwise(expr)
     return expr
 
 
-def law_status_of(page: str = "page") -> Column:
-    first = F.try_element_at(F.col(f"{page}.info_items"), F.lit(1))
-    return after_first_colon(squish(first))
-
-
-def law_properties(captures: DataFrame, pages: DataFrame | None = None) -> DataFrame:
-    """Metadata fields of each law from its latest properties tab with a
-    property table."""
-    props = pages if pages is not None else parsed(captures, ["law_props"])
-    props = props.filter(F.col("kind") == "law_props").filter(F.col("page.has_props"))
+def with_cells(df: DataFrame, page: str) -> DataFrame:
+    """Add `_labels` (label cells with the field each claims) and `_cellmap`
+    ((row, col) -> cell) for the property table of the parsed page in column
+    `page`.  Both are computed once per page and then only looked up."""
     cells = F.transform(
-        F.col("page.cells"),
+        F.col(f"{page}.cells"),
         lambda x: F.struct(
             x["row"].alias("row"), x["col"].alias("col"), x["text"].alias("text"),
             x["first_li"].alias("first_li"),
             F.when(x["is_label"], _claim(squish(x["label"]))).alias("field"),
         ),
     )
-    withcells = props.withColumn("_cells", cells)
-    status = F.when(F.size("page.info_items") > 0, law_status_of())
-    out = withcells.select(
-        region_of(F.col("url")).alias("region_id"),
-        law_item_key(F.col("url")).alias("item_id"),
-        _field_from_cells("doc_code", 1).alias("doc_code"),
-        squish(F.col("page.title")).alias("title"),
-        _field_from_cells("doc_type", 1).alias("doc_type"),
-        _field_from_cells("issuer", 1).alias("issuer"),
-        status.alias("status"),
-        law_date(_field_from_cells("issued_date", 1)).alias("issued_date"),
-        law_date(_field_from_cells("effective_date", 1)).alias("effective_date"),
-        _field_from_cells("issuer", 2).alias("signer_title"),
-        _field_from_cells("issuer", 3).alias("signer"),
-        _field_from_cells("scope", 1, "scope").alias("scope"),
-        "url",
+    df = df.withColumn("_cells", F.coalesce(cells, F.array()))
+    cellmap = F.map_from_entries(
+        F.transform(
+            F.col("_cells"),
+            lambda x: F.struct(F.struct(x["row"].alias("r"), x["col"].alias("c")).alias("k"), x.alias("v")),
+        )
+    )
+    return (
+        df.withColumn("_labels", F.filter(F.col("_cells"), lambda x: x["field"].isNotNull()))
+        .withColumn("_cellmap", cellmap)
+        .drop("_cells")
     )
-    return out
 
 
-def law_status(captures: DataFrame) -> DataFrame:
-    props = parsed(captures, ["law_props"]).filter(F.size("page.info_items") > 0)
-    return props.select("url", law_status_of().alias("status"))
+def _cell_value(field: str, offset: int, scope: bool = False) -> Column:
+    """Text of the cell `offset` places after the last label claimed by
+    `field` that has such a cell in its row; NULL when there is none."""
 
+    def key(x: Column) -> Column:
+        return F.struct(x["row"].alias("r"), (x["col"] + offset).alias("c"))
 
-def law_fallback(captures: DataFrame, pages: DataFrame | None = None) -> DataFrame:
-    """Minimal fields of laws without a property table, from the full-text tab."""
-    both = pages if pages is not None else parsed(captures, ["law_text", "law_props"])
-    with_table = both.filter((F.col("kind") == "law_props") & F.col("page.has_props")).select("url")
-    text = both.filter(F.col("kind") == "law_text").join(with_table, "url", "left_anti")
-    so = squish(F.col("page.so_text"))
-    has_so = F.col("page.so_text").isNotNull()
+    found = F.filter(
+        F.col("_labels"), lambda x: (x["field"] == field) & F.map_contains_key(F.col("_cellmap"), key(x))
+    )
+    last = F.try_element_at(found, F.lit(-1))
+    cell = F.when(last.isNotNull(), F.try_element_at(F.col("_cellmap"), key(last)))
+    if scope:
+        return F.coalesce(squish(cell["first_li"]), squish(cell["text"]))
+    return squish(cell["text"])
+
+
+def status_of(info_items: Column) -> Column:
+    """Status from an info box: its first item after the first ': '."""
+    return F.when(F.size(info_items) > 0, after_first_colon(squish(F.try_element_at(info_items, F.lit(1)))))
+
+
+def property_fields(page: Column) -> dict[str, Column]:
+    """Law fields from a parsed properties tab; needs `with_cells` columns."""
+    return {
+        "doc_code": _cell_value("doc_code", 1),
+        "title": squish(page["title"]),
+        "doc_type": _cell_value("doc_type", 1),
+        "issuer": _cell_value("issuer", 1),
+        "status": status_of(page["info_items"]),
+        "issued_date": law_date(_cell_value("issued_date", 1)),
+        "effective_date": law_date(_cell_value("effective_date", 1)),
+        "signer_title": _cell_value("issuer", 2),
+        "signer": _cell_value("issuer", 3),
+        "scope": _cell_value("scope", 1, scope=True),
+    }
+
+
+def fallback_fields(page: Column) -> dict[str, Column]:
+    """Law fields from a parsed full-text tab: code, status, effective date.
+
+    Without the code div nothing but the url's keys is known.
+    """
+    so = squish(page["so_text"])
+    has_so = page["so_text"].isNotNull()
     at = F.instr(so, CODE_PREFIX)
     code = F.when(
         at > 0, F.concat(so.substr(F.lit(1), at - 1), so.substr(at + len(CODE_PREFIX), F.lit(1 << 30)))
     ).otherwise(so)
-    info = F.col("page.info_items")
+    info = page["info_items"]
     second = squish(F.try_element_at(info, F.lit(2)))
     eff = F.coalesce(F.date_format(parse_dmy(after_first_colon(second), "/"), "yyyy-MM-dd"), second)
     null = F.lit(None).cast("string")
-    return text.select(
-        region_of(F.col("url")).alias("region_id"),
-        law_item_key(F.col("url")).alias("item_id"),
-        F.when(has_so, code).alias("doc_code"),
-        null.alias("title"), null.alias("doc_type"), null.alias("issuer"),
-        F.when(has_so & (F.size(info) >= 1), after_first_colon(squish(F.try_element_at(info, F.lit(1))))).alias("status"),
-        null.alias("issued_date"),
-        F.when(has_so & (F.size(info) >= 2), eff).alias("effective_date"),
-        null.alias("signer_title"), null.alias("signer"), null.alias("scope"),
-        "url",
+    return {
+        "doc_code": F.when(has_so, code),
+        "title": null, "doc_type": null, "issuer": null,
+        "status": F.when(has_so, status_of(info)),
+        "issued_date": null,
+        "effective_date": F.when(has_so & (F.size(info) >= 2), eff),
+        "signer_title": null, "signer": null, "scope": null,
+    }
+
+
+def _info_row(url: Column, fields: dict[str, Column]) -> list[Column]:
+    keys = {"region_id": region_of(url), "item_id": law_item_key(url), "url": url}
+    return [(keys[f] if f in keys else fields[f]).alias(f) for f in LAW_FIELDS]
+
+
+# Page kinds captured again and again (a listing page is polled on every
+# run); their latest capture is chosen before parsing.
+REPEATED_KINDS = ["home", "law_list", "directive_list"]
+
+
+def latest_parsed(captures: DataFrame, kinds: list[str]) -> DataFrame:
+    """The latest usable capture of every (url, kind) of the given kinds, parsed.
+
+    Repeatedly polled kinds (listings, home) pick the latest capture first,
+    with a top-1 window that Spark cuts map-side before the shuffle, so a url
+    polled thousands of times sends one page per task and only winners are
+    parsed.  Document pages are rarely captured twice but are large: they
+    are parsed where they are read and only the small parsed structs are
+    shuffled to choose the latest.
+    """
+    usable_pages = captures.filter(F.col("kind").isin(kinds) & usable(F.col("html")))
+    if set(kinds) <= set(REPEATED_KINDS):
+        w = Window.partitionBy("url", "kind").orderBy(F.col("fetched_at").desc(), F.col("capture_id").desc())
+        winners = usable_pages.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+        return parse_pages(winners)
+    pages = parse_pages(spread(usable_pages))
+    cols = ["capture_id", "fetched_at", "source", "region_code", "page_no", "page"]
+    best = pages.groupBy("url", "kind").agg(
+        F.max_by(F.struct(*cols), F.struct("fetched_at", "capture_id")).alias("_c")
     )
+    return best.select("url", "kind", *[F.col(f"_c.{c}").alias(c) for c in cols])
 
 
-def attachment_links(captures: DataFrame, pages: DataFrame | None = None) -> DataFrame:
-    """Downloadable files of each law, with their format priority."""
-    props = pages if pages is not None else parsed(captures, ["law_props"])
-    props = props.filter(F.col("kind") == "law_props")
-    links = props.select("url", F.posexplode("page.attachments").alias("pos", "href"))
-    pattern = r"downloadfile\('.*?',\s*'(.*?)'\)"
-    path = F.btrim(F.regexp_extract(F.col("href"), pattern, 1), F.lit(" \t\n\r\f\u000b"))
+def assemble_laws(captures: DataFrame) -> DataFrame:
+    """One row per law url with its latest parsed tabs: `text`, `props`, `rel`.
+
+    Each tab is the latest usable capture of that kind, or NULL.  The three
+    tabs of a law meet in one aggregation by url, after parsing.
+    """
+    pages = parse_pages(spread(captures.filter(F.col("kind").isin(LAW_KINDS) & usable(F.col("html")))))
+    order = F.struct("fetched_at", "capture_id")
+    tab = F.struct("capture_id", "fetched_at", "page")
+
+    def latest(kind: str) -> Column:
+        return F.max_by(tab, F.when(F.col("kind") == kind, order)).alias(
+            {"law_text": "text", "law_props": "props", "law_relations": "rel"}[kind]
+        )
+
+    return pages.groupBy("url").agg(latest("law_text"), latest("law_props"), latest("law_relations"))
+
+
+def is_accepted(text: Column) -> Column:
+    """A law is accepted when its full-text tab links to the properties tab."""
+    return F.coalesce(
+        F.exists(
+            text["page"]["tabs"],
+            lambda t: (F.instr(squish(t["text"]), PROPERTIES_TAB_TEXT) > 0)
+            | (F.instr(t["inner"], PROPERTIES_TAB_MARKUP) > 0),
+        ),
+        F.lit(False),
+    )
+
+
+def with_law_info(laws: DataFrame) -> DataFrame:
+    """Assembled laws with their info row fields, `accepted` and `has_row`.
+
+    The info row comes from the property table when the properties tab has
+    one, else from the full-text tab; a law with neither has no row.
+    """
+    has_table = F.coalesce(F.col("props.page.has_props"), F.lit(False))
+    staged = with_cells(laws, "props.page").withColumn("_has_table", has_table)
+    props = property_fields(F.col("props.page"))
+    fallback = fallback_fields(F.col("text.page"))
+    fields = {f: F.when(F.col("_has_table"), props[f]).otherwise(fallback[f]) for f in props}
+    return staged.select(
+        "text", "props", "rel",
+        *_info_row(F.col("url"), fields),
+        is_accepted(F.col("text")).alias("accepted"),
+        (F.col("_has_table") | F.col("text").isNotNull()).alias("has_row"),
+    )
+
+
+def law_properties(captures: DataFrame) -> DataFrame:
+    """Metadata fields of each law from its latest properties tab with a
+    property table."""
+    props = with_cells(latest_parsed(captures, ["law_props"]).filter(F.col("page.has_props")), "page")
+    return props.select(*_info_row(F.col("url"), property_fields(F.col("page"))))
+
+
+def law_status(captures: DataFrame) -> DataFrame:
+    props = latest_parsed(captures, ["law_props"]).filter(F.size("page.info_items") > 0)
+    return props.select("url", status_of(F.col("page.info_items")).alias("status"))
+
+
+def law_fallback(captures: DataFrame) -> DataFrame:
+    """Minimal fields of laws without a property table, from the full-text tab."""
+    laws = assemble_laws(captures)
+    no_table = ~F.coalesce(F.col("props.page.has_props"), F.lit(False))
+    rows = laws.filter(no_table & F.col("text").isNotNull())
+    return rows.select(*_info_row(F.col("url"), fallback_fields(F.col("text.page"))))
+
+
+ATTACHMENT_PATTERN = r"downloadfile\('.*?',\s*'(.*?)'\)"
+
+
+def attachment_rows(laws: DataFrame, page: str = "page") -> DataFrame:
+    """Attachment files (url, pos, download_url, priority) from parsed
+    properties tabs in column `page`."""
+    links = laws.select("url", F.posexplode(F.col(f"{page}.attachments")).alias("pos", "href"))
+    path = F.regexp_replace(F.regexp_extract(F.col("href"), ATTACHMENT_PATTERN, 1), r"(?U)^\s+|\s+$", "")
     ext = F.lower(F.substring_index(F.col("path"), ".", -1))
     prio = F.create_map(*[x for k, v in ATTACHMENT_PRIORITY.items() for x in (F.lit(k), F.lit(v))])
     out = (
-        links.filter(F.col("href").rlike(pattern))
+        links.filter(F.col("href").rlike(ATTACHMENT_PATTERN))
         .withColumn("path", path)
         .withColumn("priority", prio[ext])
         .filter(F.col("priority").isNotNull())
@@ -268,21 +374,30 @@ def attachment_links(captures: DataFrame, pages: DataFrame | None = None) -> Dat
     )
 
 
+def attachment_links(captures: DataFrame) -> DataFrame:
+    """Downloadable files of each law, with their format priority."""
+    return attachment_rows(latest_parsed(captures, ["law_props"]))
+
+
 def best_attachment_tier(links: DataFrame) -> DataFrame:
-    """All links of each law's best available format, in page order."""
-    best = links.groupBy("url").agg(F.min("priority").alias("priority"))
-    return links.join(best, ["url", "priority"], "left_semi").select("url", "pos", "download_url", "priority")
+    """All links of each law's best available format, in page order.
+
+    A law has a handful of links, so the per-url window is small and the
+    url key is never hot.
+    """
+    w = Window.partitionBy("url")
+    best = links.withColumn("_best", F.min("priority").over(w))
+    return best.filter(F.col("priority") == F.col("_best")).select("url", "pos", "download_url", "priority")
 
 
-def relation_edge_rows(captures: DataFrame, pages: DataFrame | None = None) -> DataFrame:
-    """Typed cross-reference edges of each law, before the law's code is added."""
-    rel = pages if pages is not None else parsed(captures, ["law_relations"])
-    rel = rel.filter(F.col("kind") == "law_relations")
-    two = F.filter(F.col("page.relation_rows"), lambda r: r["n_td"] == 2)
+def edge_rows(laws: DataFrame, page: str, code: Column) -> DataFrame:
+    """Typed edges (url, pos, region_id, item_id, new_doc_code,
+    relation_item_id, relation_type) from parsed relations tabs."""
+    two = F.filter(F.col(f"{page}.relation_rows"), lambda r: r["n_td"] == 2)
     flat = F.flatten(
         F.transform(two, lambda r: F.transform(r["links"], lambda h: F.struct(r["type_text"].alias("t"), h.alias("h"))))
     )
-    edges = rel.select("url", F.posexplode(flat).alias("pos", "e"))
+    edges = laws.select("url", code.alias("_code"), F.posexplode(flat).alias("pos", "e"))
     target = F.when(F.col("e.h").isNull(), F.lit("-")).otherwise(
         relation_target_key(resolve_against(LAW_SITE, F.col("e.h")))
     )
@@ -290,6 +405,7 @@ def relation_edge_rows(captures: DataFrame, pages: DataFrame | None = None) -> D
         "url", F.col("pos").cast("int").alias("pos"),
         region_of(F.col("url")).alias("region_id"),
         law_item_key(F.col("url")).alias("item_id"),
+        new_doc_code(F.col("_code")).alias("new_doc_code"),
         target.alias("relation_item_id"),
         squish(F.col("e.t")).alias("relation_type"),
     )
@@ -297,68 +413,56 @@ def relation_edge_rows(captures: DataFrame, pages: DataFrame | None = None) -> D
 
 def new_doc_code(doc_code: Column) -> Column:
     """The law's code with spaces as '_', '-' without a code."""
-    return F.when(doc_code.isNull() | (doc_code == ""), F.lit("-")).otherwise(F.replace(doc_code, F.lit(" "), F.lit("_")))
-
-
-def accepted_law_urls(pages: DataFrame) -> DataFrame:
-    """Law urls whose latest full-text tab links to the properties tab."""
-    text = pages.filter(F.col("kind") == "law_text")
-    ok = F.exists(
-        F.col("page.tabs"),
-        lambda t: (F.instr(squish(t["text"]), PROPERTIES_TAB_TEXT) > 0)
-        | (F.instr(t["inner"], PROPERTIES_TAB_MARKUP) > 0),
+    return F.when(doc_code.isNull() | (doc_code == ""), F.lit("-")).otherwise(
+        F.replace(doc_code, F.lit(" "), F.lit("_"))
     )
-    return text.filter(ok).select("url")
 
 
 class LawDetails:
-    """A law assembled from its three tabs: acceptance, info, edges, files.
+    """Laws assembled from their three tabs: acceptance, info, edges, files.
 
-    The latest pages of the three kinds are parsed once; the info rows,
-    edges and attachment links are all projections of that one parse.
+    Everything derives from one row per url (`assemble_laws`): the page
+    parse, the choice of latest tabs and the meeting of the tabs happen once,
+    and each output is a projection of that row.  Callers writing several
+    outputs should persist `laws` first.
     """
 
-    def __init__(self, captures: DataFrame, pages: DataFrame | None = None):
-        self.pages = pages if pages is not None else parsed(captures, LAW_KINDS)
+    def __init__(self, captures: DataFrame, laws: DataFrame | None = None):
+        self.laws = laws if laws is not None else assemble_laws(captures)
 
     def candidates(self) -> DataFrame:
-        return self.pages.filter(F.col("kind").isin("law_text", "law_props")).select("url").distinct()
+        """Law urls with a usable full-text or properties tab."""
+        return self.laws.filter(F.col("text").isNotNull() | F.col("props").isNotNull()).select("url")
 
     def accepted(self) -> DataFrame:
-        return accepted_law_urls(self.pages)
+        return self.laws.filter(is_accepted(F.col("text"))).select("url")
 
     def rejected(self) -> DataFrame:
-        return self.candidates().join(self.accepted(), "url", "left_anti")
-
-    def info_all(self) -> DataFrame:
-        """Info row of every law url with a full-text tab (accepted or not)."""
-        props = law_properties(None, self.pages)
-        fallback = law_fallback(None, self.pages)
-        return props.unionByName(fallback)
+        return self.laws.filter(
+            (F.col("text").isNotNull() | F.col("props").isNotNull()) & ~is_accepted(F.col("text"))
+        ).select("url")
 
     def info(self) -> DataFrame:
-        return self.info_all().join(self.accepted(), "url", "left_semi").select(*LAW_FIELDS)
+        """Info rows of accepted laws."""
+        return with_law_info(self.laws).filter("accepted AND has_row").select(*LAW_FIELDS)
 
-    def relations(self, info: DataFrame | None = None) -> DataFrame:
-        """Edges of every law with a relations tab; the code comes from the
+    def relations(self) -> DataFrame:
+        """Edges of every law with a relations tab; the code is that of the
         law's accepted info row, '-' when it has none."""
-        info = info if info is not None else self.info()
-        codes = info.select("url", F.col("doc_code").alias("_code"))
-        edges = relation_edge_rows(None, self.pages).join(codes, "url", "left")
-        return edges.select(
-            "url", "pos", "region_id", "item_id", new_doc_code(F.col("_code")).alias("new_doc_code"),
-            "relation_item_id", "relation_type",
-        )
+        rows = with_law_info(self.laws.filter(F.col("rel").isNotNull()))
+        code = F.when(F.col("accepted") & F.col("has_row"), F.col("doc_code"))
+        return edge_rows(rows, "rel.page", code)
 
     def downloads(self) -> DataFrame:
-        return best_attachment_tier(attachment_links(None, self.pages))
+        """Best-tier attachment files of every law with a properties tab."""
+        return best_attachment_tier(attachment_rows(self.laws.filter(F.col("props").isNotNull()), "props.page"))
 
 
 # ---------------------------------------------------------------- directives
 
 def directive_properties(captures: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """Metadata fields of each directive from its latest detail page."""
-    det = pages if pages is not None else parsed(captures, ["directive_detail"])
+    det = pages if pages is not None else latest_parsed(captures, ["directive_detail"])
     det = det.filter((F.col("kind") == "directive_detail") & F.col("page.has_detail"))
     rows = F.col("page.detail_rows")
 
@@ -384,8 +488,8 @@ def directive_properties(captures: DataFrame, pages: DataFrame | None = None) ->
 
 
 __all__ = [
-    "CAPTURE_COLS", "PAGE_SIZE", "LawDetails", "attachment_links", "best_attachment_tier",
+    "CAPTURE_COLS", "PAGE_SIZE", "LawDetails", "assemble_laws", "attachment_links", "best_attachment_tier",
     "directive_listing_links", "directive_properties", "law_fallback", "law_listing_links",
-    "law_properties", "law_status", "listing_totals", "pager_targets", "parsed", "region_directory",
-    "relation_edge_rows", "url_keys"
+    "law_properties", "law_status", "latest_parsed", "listing_totals", "pager_targets", "parsed",
+    "region_directory", "url_keys",
 ]
