@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Values that stand for "no value" in stored rows once trimmed and lower-cased.
 MISSING_TOKENS = ["", "-", "none"]
@@ -55,3 +56,14 @@ def file_name(path: Column) -> Column:
 
 def blank_or_null(c: Column) -> Column:
     return c.isNull() | (utrim(c) == "")
+
+
+@F.pandas_udf(T.StringType())
+def nfc(s):
+    """Unicode NFC composition (Spark SQL has no normalisation function).
+
+    Vectorised over Arrow batches; used on short label columns only.
+    """
+    import unicodedata
+
+    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))

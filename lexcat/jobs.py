@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from lexcat.operators import captures as cap
 from lexcat.operators import cleanse, fetch, history, ledger, reports
+from lexcat.functions.text import nfc, squish
 from lexcat.operators import extract as ex
+from lexcat.operators import graph, learn
+from lexcat.operators import similarity as sim
 from lexcat.operators import frontier as fr
 from lexcat.operators.dedup import best_record as _best_record
 from lexcat.operators.ids import serial_ids as _serial_ids
 from lexcat.plans import consolidate as cons
+from lexcat.plans import coverage as cov
 from lexcat.plans import harvest as hv
 from lexcat.plans import publish as pub
 from lexcat.plans import refresh as rf
@@ -341,3 +345,54 @@ def directive_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = rf.Inputs.read(spark, tables_dir)
     return rf.refresh_all_info(rf.law_refresh(inp, "central"), rf.law_refresh(inp, "local"))
+
+
+def harvest_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cov.harvest_coverage(_captures(spark, tables_dir), consolidate_laws(spark, tables_dir))
+
+
+# ------------------------------------------------------------------- graph
+
+def relation_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.relation_components(combine_info(spark, tables_dir), combine_relations(spark, tables_dir))
+
+
+def citation_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.citation_rank(combine_relations(spark, tables_dir))
+
+
+# The relation type that marks a law replaced by the document it cites.
+REPLACED_BY = "Văn bản thay thế"
+
+
+def replacement_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rel = combine_relations(spark, tables_dir)
+    kind = nfc(squish(F.col("relation_type")))
+    edges = rel.filter(
+        (kind == REPLACED_BY)
+        & F.col("item_id").isNotNull() & (F.col("item_id") != "")
+        & F.col("relation_item_id").isNotNull() & (F.col("relation_item_id") != "")
+    ).select(F.col("item_id").alias("src"), F.col("relation_item_id").alias("dst"))
+    return graph.replacement_chains(edges)
+
+
+# ------------------------------------------------------- sketches, learning
+
+def approx_distinct_citers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sim.approx_distinct_citers(combine_relations(spark, tables_dir))
+
+
+def approx_top_cited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sim.top_cited(combine_relations(spark, tables_dir))
+
+
+def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sim.near_duplicate_titles(combine_info(spark, tables_dir))
+
+
+def doc_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.doc_type_classifier(combine_info(spark, tables_dir))
+
+
+def title_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.title_topic_clusters(combine_info(spark, tables_dir))
