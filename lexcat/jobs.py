@@ -27,6 +27,7 @@ from lexcat.plans import publish as pub
 from lexcat.plans import refresh as rf
 from lexcat.schemas import DIRECTIVE_FIELDS, LAW_FIELDS
 from lexcat.sources.tables import optional_table, read_table
+from lexcat.streaming import streams as st
 
 LAW_ROW_COLS = ["row_seq", "batch_seq", "chunk", "mode", *LAW_FIELDS]
 
@@ -396,3 +397,44 @@ def doc_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def title_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn.title_topic_clusters(combine_info(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+def streaming_latest_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.run_latest_captures(spark, tables_dir)
+
+
+def streaming_fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.run_fetch_outcomes(spark, tables_dir)
+
+
+def streaming_failure_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.run_failure_ledger(spark, tables_dir)
+
+
+def _inputs_over(spark: SparkSession, tables_dir: str, captures: DataFrame) -> rf.Inputs:
+    stored = rf.Inputs.read(spark, tables_dir)
+    return rf.Inputs(captures, stored.law_rows, stored.directive_rows, stored.failed_links)
+
+
+def streaming_law_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    def refresh(state: DataFrame, home: str) -> DataFrame:
+        inp = _inputs_over(spark, tables_dir, state)
+        parts = []
+        for mode in cons.MODES:
+            r = rf.law_refresh(inp, mode)
+            rf.write_delta(r.delta, f"{home}/delta/{mode}")
+            parts.append(r.catalogue)
+        return parts[0].unionByName(parts[1]).select("mode", *LAW_FIELDS)
+
+    return st.run_refresh(spark, tables_dir, "law_refresh", refresh)
+
+
+def streaming_directive_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    def refresh(state: DataFrame, home: str) -> DataFrame:
+        r = rf.directive_refresh(_inputs_over(spark, tables_dir, state))
+        rf.write_delta(r.delta, f"{home}/delta/directive")
+        return r.catalogue
+
+    return st.run_refresh(spark, tables_dir, "directive_refresh", refresh)
