@@ -26,8 +26,8 @@ def squish(c: Column) -> Column:
 
 
 def is_missing(c: Column) -> Column:
-    """NULL, or trimmed and lower-cased one of '', '-', 'none'."""
-    return c.isNull() | F.lower(utrim(c)).isin(MISSING_TOKENS)
+    """NULL, or trimmed and lower-cased one of '', '-', 'none' (one regex)."""
+    return c.isNull() | c.rlike(r"(?iU)^\s*(?:-|none)?\s*$")
 
 
 def is_filled(c: Column) -> Column:

@@ -272,8 +272,10 @@ def retry_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     captures = _captures(spark, tables_dir)
     frontier = retry_frontier(spark, tables_dir)
-    accepted = ex.LawDetails(captures).accepted().select(F.explode(F.array(*[F.lit(s) for s in fr.LAW_SOURCES])).alias("source"), "url")
-    extracted = ex.directive_properties(captures).select(F.lit("directive").alias("source"), "url")
+    targets = captures.join(frontier.select("url").distinct(), "url", "left_semi")
+    laws = ex.LawDetails(None, ex.assemble_laws(targets)).accepted()
+    accepted = laws.select(F.explode(F.array(*[F.lit(s) for s in fr.LAW_SOURCES])).alias("source"), "url")
+    extracted = ex.directive_properties(targets).select(F.lit("directive").alias("source"), "url")
     return fr.refresh_stats(frontier, accepted.unionByName(extracted), spark)
 
 
@@ -334,9 +336,7 @@ def harvest_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def law_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inp = rf.Inputs.read(spark, tables_dir)
-    parts = [rf.law_refresh(inp, mode).catalogue for mode in cons.MODES]
-    return parts[0].unionByName(parts[1]).select("mode", *LAW_FIELDS)
+    return rf.law_refresh(rf.Inputs.read(spark, tables_dir)).catalogue.select("mode", *LAW_FIELDS)
 
 
 def directive_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,8 +344,7 @@ def directive_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inp = rf.Inputs.read(spark, tables_dir)
-    return rf.refresh_all_info(rf.law_refresh(inp, "central"), rf.law_refresh(inp, "local"))
+    return rf.refresh_all_info(rf.law_refresh(rf.Inputs.read(spark, tables_dir)))
 
 
 def harvest_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,13 +419,9 @@ def _inputs_over(spark: SparkSession, tables_dir: str, captures: DataFrame) -> r
 
 def streaming_law_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     def refresh(state: DataFrame, home: str) -> DataFrame:
-        inp = _inputs_over(spark, tables_dir, state)
-        parts = []
-        for mode in cons.MODES:
-            r = rf.law_refresh(inp, mode)
-            rf.write_delta(r.delta, f"{home}/delta/{mode}")
-            parts.append(r.catalogue)
-        return parts[0].unionByName(parts[1]).select("mode", *LAW_FIELDS)
+        r = rf.law_refresh(_inputs_over(spark, tables_dir, state))
+        rf.write_delta(r.delta, f"{home}/delta")
+        return r.catalogue.select("mode", *LAW_FIELDS)
 
     return st.run_refresh(spark, tables_dir, "law_refresh", refresh)
 

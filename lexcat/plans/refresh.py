@@ -44,16 +44,13 @@ class Inputs:
         )
 
 
-def ordered_frontier(newest: DataFrame, new: DataFrame, failed_links: DataFrame, source: str) -> DataFrame:
-    """The frontier of one source with a deterministic order: listed urls in
-    listing order first, then failed urls that were not listed, by url."""
-    frontier = fr.retry_frontier(new.filter(F.col("source") == source), failed_links.filter(F.col("source") == source))
-    first = (
-        new.filter(F.col("source") == source)
-        .groupBy("url")
-        .agg(F.min(F.struct("page_no", "pos", "list_url")).alias("_first"))
-    )
-    joined = frontier.join(first, "url", "left")
+def ordered_frontier(new: DataFrame, failed_links: DataFrame, sources: list[str]) -> DataFrame:
+    """The frontier of the given sources with a deterministic order: listed
+    urls in listing order first, then failed urls that were not listed, by url."""
+    new = new.filter(F.col("source").isin(sources))
+    frontier = fr.retry_frontier(new, failed_links.filter(F.col("source").isin(sources)))
+    first = new.groupBy("source", "url").agg(F.min(F.struct("page_no", "pos", "list_url")).alias("_first"))
+    joined = frontier.join(first, ["source", "url"], "left")
     return joined.select(
         "source", "url",
         F.col("_first").isNull().cast("int").alias("_listed"),
@@ -75,34 +72,39 @@ def _listing(captures: DataFrame) -> DataFrame:
     return fr.all_listing_links(ex.law_listing_links(captures), ex.directive_listing_links(captures))
 
 
-def law_refresh(inp: Inputs, mode: str, batch_seq: int | None = None) -> LawRefresh:
-    """Refresh one mode's law catalogue from the newest pages and the ledger."""
+def law_refresh(inp: Inputs, modes: tuple[str, ...] = ("central", "local"), batch_seq: int | None = None) -> LawRefresh:
+    """Refresh the law catalogue of the given modes from the newest pages and
+    the ledger.  All modes share one listing parse, one assembly of the
+    frontier laws and one consolidation (which groups by mode)."""
     stored = cons.consolidate_laws(inp.law_rows)
     newest = fr.newest_pages(_listing(inp.captures))
     new = fr.new_urls(newest, stored, cons.consolidate_directives(inp.directive_rows))
-    frontier = ordered_frontier(newest, new, inp.failed_links, mode)
+    frontier = ordered_frontier(new, inp.failed_links, list(modes))
 
-    wanted = frontier.select("url")
+    wanted = frontier.select("url").distinct()
     details = ex.LawDetails(None, ex.assemble_laws(inp.captures.join(wanted, "url", "left_semi")))
     accepted = details.accepted()
-    rows = frontier.join(details.info(), "url").select(*FRONTIER_ORDER, *[f for f in LAW_FIELDS if f != "url"])
-
+    rows = frontier.join(details.info(), "url").select(
+        F.col("source").alias("mode"), *FRONTIER_ORDER, *[f for f in LAW_FIELDS if f != "url"]
+    )
     base = inp.law_rows.agg(
         F.coalesce(F.max("batch_seq"), F.lit(0)).alias("_max_batch"),
         F.coalesce(F.max("row_seq"), F.lit(-1)).alias("_max_row"),
     )
-    numbered = serial_ids(rows, FRONTIER_ORDER, name="_n")
+    # Delta rows continue the stored row numbering, modes one after another.
+    numbered = serial_ids(rows.withColumn("_m", F.array_position(F.array(*[F.lit(m) for m in modes]), F.col("mode"))),
+                          ["_m", *FRONTIER_ORDER], name="_n")
     batch = F.col("_max_batch") + 1 if batch_seq is None else F.lit(batch_seq).cast("long")
     delta = numbered.crossJoin(F.broadcast(base)).select(
         (F.col("_max_row") + F.col("_n")).cast("long").alias("row_seq"),
         batch.cast("long").alias("batch_seq"),
-        F.lit(f"{mode}/{DELTA_CHUNK}").alias("chunk"),
-        F.lit(mode).alias("mode"),
+        F.concat(F.col("mode"), F.lit(f"/{DELTA_CHUNK}")).alias("chunk"),
+        "mode",
         *LAW_FIELDS,
     )
-    mode_rows = inp.law_rows.filter(F.col("mode") == mode).select(*LAW_ROWS.fieldNames())
+    mode_rows = inp.law_rows.filter(F.col("mode").isin(list(modes))).select(*LAW_ROWS.fieldNames())
     catalogue = cons.consolidate_laws_ordered(mode_rows.unionByName(delta))
-    failed = frontier.select("url").join(accepted, "url", "left_anti")
+    failed = frontier.select("source", "url").join(accepted, "url", "left_anti")
     return LawRefresh(frontier=frontier, delta=delta, catalogue=catalogue, failed=failed, accepted=accepted)
 
 
@@ -119,7 +121,7 @@ def directive_refresh(inp: Inputs, batch_seq: int | None = None) -> DirectiveRef
     stored = cons.consolidate_directives(inp.directive_rows)
     newest = fr.newest_pages(_listing(inp.captures))
     new = fr.new_urls(newest, cons.consolidate_laws(inp.law_rows), stored)
-    frontier = ordered_frontier(newest, new, inp.failed_links, "directive")
+    frontier = ordered_frontier(new, inp.failed_links, ["directive"])
     wanted = frontier.select("url")
     extracted = ex.directive_properties(inp.captures.join(wanted, "url", "left_semi"))
     rows = frontier.join(extracted, "url").select(*FRONTIER_ORDER, *[f for f in DIRECTIVE_FIELDS if f != "url"])
@@ -140,12 +142,12 @@ def directive_refresh(inp: Inputs, batch_seq: int | None = None) -> DirectiveRef
     return DirectiveRefresh(frontier=frontier, delta=delta, catalogue=catalogue, failed=failed, extracted=extracted)
 
 
-def refresh_all_info(central: LawRefresh, local: LawRefresh) -> DataFrame:
+def refresh_all_info(laws: LawRefresh) -> DataFrame:
     """The published law table after a refresh: central then local, last per
     (region_id, item_id), every NULL written as '-'."""
     from lexcat.plans.publish import as_published
 
-    return as_published(cons.combine_info(central.catalogue.unionByName(local.catalogue)))
+    return as_published(cons.combine_info(laws.catalogue))
 
 
 # ---------------------------------------------------------------- write path
