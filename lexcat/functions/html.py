@@ -2,7 +2,7 @@
 
 Spark has no HTML parser (`xpath` needs well-formed XML, and captured pages
 are loose, truncated or upper-cased), so each page is parsed once with the
-standard library's tokenizer inside `mapInArrow`, in Arrow batches.  The
+a compiled regular-expression tokenizer inside `mapInArrow`, in Arrow batches.  The
 stage stands in for the browser the pages were captured with: it closes
 implied end tags, decodes entities and keeps raw `href` attributes.  It
 emits per page kind only the elements the catalogue reads (cells, labels,
@@ -12,10 +12,10 @@ priorities) is a Spark column expression in `lexcat.operators.extract`.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Callable, Iterator
-from html import escape
-from html.parser import HTMLParser
+from html import escape, unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -117,16 +117,19 @@ def _serialise(node: Element | str, out: list[str]) -> None:
     out.append(f"</{node.tag}>")
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
+    """Builds the element tree from tokens, closing implied end tags."""
+
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.stack: list[Element] = [self.root]
+        # Elements of each tag in document order, for selector lookups.
+        self.by_tag: dict[str, list[Element]] = {}
 
     def _close_to(self, index: int) -> None:
         del self.stack[index:]
 
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag: str, attrs: dict[str, str], self_closing: bool = False) -> None:
         rule = IMPLIED_CLOSE.get(tag)
         if rule is not None:
             closes, bounds = rule
@@ -146,34 +149,85 @@ class _TreeBuilder(HTMLParser):
                 if t in ("div", "td", "th", "li", "table", "body"):
                     break
         parent = self.stack[-1]
-        el = Element(tag, {k: (v if v is not None else "") for k, v in attrs}, parent)
+        el = Element(tag, attrs, parent)
         parent.children.append(el)
-        if tag not in VOID_TAGS:
+        self.by_tag.setdefault(tag, []).append(el)
+        if tag not in VOID_TAGS and not self_closing:
             self.stack.append(el)
 
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID_TAGS and self.stack[-1].tag == tag:
-            self.stack.pop()
-
-    def handle_endtag(self, tag):
+    def end(self, tag: str) -> None:
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 self._close_to(i)
                 return
 
-    def handle_data(self, data):
-        self.stack[-1].children.append(data)
+    def text(self, data: str) -> None:
+        if data:
+            self.stack[-1].children.append(unescape(data) if "&" in data else data)
+
+
+# Markup tokens: a start or end tag (group 1 '/', group 2 name, group 3
+# attributes), a comment, a declaration or a processing instruction.
+_TOKEN = re.compile(
+    r"<(/?)([A-Za-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
+    r"|<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>",
+    re.S,
+)
+_ATTR = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+# Elements whose content is raw text up to their end tag.
+RAW_TEXT_TAGS = frozenset({"script", "style", "textarea", "title"})
+_RAW_END = {t: re.compile(rf"</{t}\s*>", re.I) for t in RAW_TEXT_TAGS}
+
+
+def _attrs(raw: str) -> dict[str, str]:
+    out: dict[str, str] = {}
+    for name, value in _ATTR.findall(raw):
+        key = name.lower()
+        if key in out:
+            continue  # the first of repeated attributes wins
+        if value[:1] in ("'", '"'):
+            value = value[1:-1]
+        out[key] = unescape(value) if "&" in value else value
+    return out
 
 
 def parse_html(html: str) -> Element:
-    """Build an element tree from loose HTML; never raises on bad markup."""
+    """Build an element tree from loose HTML; never raises on bad markup.
+
+    One compiled regular expression finds the tags; text between them is
+    entity-decoded; script, style, title and textarea content is raw text.
+    """
     builder = _TreeBuilder()
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:
-        pass
+    pos, n = 0, len(html)
+    search = _TOKEN.search
+    while pos < n:
+        m = search(html, pos)
+        if m is None:
+            builder.text(html[pos:])
+            break
+        if m.start() > pos:
+            builder.text(html[pos : m.start()])
+        pos = m.end()
+        name = m.group(2)
+        if name is None:
+            continue
+        tag = name.lower()
+        if m.group(1):
+            builder.end(tag)
+            continue
+        raw = m.group(3)
+        builder.start(tag, _attrs(raw) if raw.strip() else {}, raw.rstrip().endswith("/"))
+        if tag in RAW_TEXT_TAGS:
+            close = _RAW_END[tag].search(html, pos)
+            stop = close.start() if close else n
+            content = html[pos:stop]
+            if content:
+                builder.stack[-1].children.append(
+                    unescape(content) if tag in ("title", "textarea") and "&" in content else content
+                )
+            builder.end(tag)
+            pos = close.end() if close else n
+    builder.root.attrs = {"#index": builder.by_tag}
     return builder.root
 
 
@@ -190,6 +244,7 @@ def tag_is(name: str, cls: str | None = None, id_: str | None = None) -> Pred:
             and (id_ is None or el.attrs.get("id") == id_)
         )
 
+    setattr(pred, "tag", None if name == "*" else name)
     return pred
 
 
@@ -229,7 +284,15 @@ def matches(el: Element, chain: list[tuple[str, Pred]]) -> bool:
 
 
 def select(scope: Element, chain: list[tuple[str, Pred]]) -> list[Element]:
-    """Descendants of `scope` matching the chain, in document order."""
+    """Descendants of `scope` matching the chain, in document order.
+
+    From the document root, candidates come from the per-tag index built
+    while parsing, so only elements of the last step's tag are tested.
+    """
+    tag = getattr(chain[-1][1], "tag", None)
+    index = scope.attrs.get("#index") if scope.tag == "#document" else None
+    if tag is not None and index is not None:
+        return [el for el in index.get(tag, ()) if matches(el, chain)]
     return [el for el in scope.iter() if matches(el, chain)]
 
 
@@ -293,7 +356,8 @@ def _info_items(root: Element) -> list[str]:
 
 def extract_law_text(root: Element) -> dict:
     tabs = select(root, [d(tag_is("div", "header")), d(tag_is("ul")), d(tag_is("li")), d(tag_is("a"))])
-    so_div = next((el for el in root.iter("div") if "Số:" in el.own_text()), None)
+    divs = root.attrs.get("#index", {}).get("div", [])
+    so_div = next((el for el in divs if "Số:" in el.own_text()), None)
     return {
         "tabs": [{"text": a.text(), "inner": a.inner_html()} for a in tabs],
         "so_text": so_div.text() if so_div is not None else None,
