@@ -177,3 +177,33 @@ def replace_ledger(failed: DataFrame, previous: DataFrame) -> DataFrame:
     probe = now.limit(1).select(F.lit(1).alias("_any"))
     kept = previous.select("url").join(probe, how="left_anti")
     return now.unionByName(kept)
+
+
+def run_law_refresh(spark: SparkSession, tables_dir: str, out_dir: str, batch_seq: int | None = None) -> LawRefresh:
+    """Refresh both law modes and write the delta, ledgers and stats.
+
+    The delta goes under its batch id (rerunning the same batch replaces
+    it); each mode's failed ledger is replaced by this run's failures, or
+    kept when nothing failed; the catalogue of each mode is rewritten.
+    """
+    inp = Inputs.read(spark, tables_dir)
+    r = law_refresh(inp, batch_seq=batch_seq)
+    base = out_dir.rstrip("/")
+    write_delta(r.delta, f"{base}/law_delta")
+    r.catalogue.select("mode", *LAW_FIELDS).write.mode("overwrite").partitionBy("mode").parquet(f"{base}/law_info")
+    for mode in ("central", "local"):
+        old = inp.failed_links.filter(F.col("source") == mode)
+        ledger = replace_ledger(r.failed.filter(F.col("source") == mode), old)
+        ledger.write.mode("overwrite").parquet(f"{base}/failed_urls/{mode}")
+    return r
+
+
+def run_directive_refresh(spark: SparkSession, tables_dir: str, out_dir: str, batch_seq: int | None = None) -> DirectiveRefresh:
+    inp = Inputs.read(spark, tables_dir)
+    r = directive_refresh(inp, batch_seq=batch_seq)
+    base = out_dir.rstrip("/")
+    write_delta(r.delta, f"{base}/directive_delta")
+    r.catalogue.write.mode("overwrite").parquet(f"{base}/directive_info")
+    old = inp.failed_links.filter(F.col("source") == "directive")
+    replace_ledger(r.failed, old).write.mode("overwrite").parquet(f"{base}/failed_urls/directive")
+    return r
