@@ -26,6 +26,7 @@ from lexcat.plans import harvest as hv
 from lexcat.plans import publish as pub
 from lexcat.plans import refresh as rf
 from lexcat.schemas import DIRECTIVE_FIELDS, LAW_FIELDS
+from lexcat.session import checkpoint_dir
 from lexcat.sources.tables import optional_table, read_table
 from lexcat.streaming import streams as st
 
@@ -271,7 +272,9 @@ def retry_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     captures = _captures(spark, tables_dir)
-    frontier = retry_frontier(spark, tables_dir)
+    checkpoint_dir(spark)
+    # The frontier is small and read three times: compute it once.
+    frontier = retry_frontier(spark, tables_dir).checkpoint(eager=True)
     targets = captures.join(frontier.select("url").distinct(), "url", "left_semi")
     laws = ex.LawDetails(None, ex.assemble_laws(targets)).accepted()
     accepted = laws.select(F.explode(F.array(*[F.lit(s) for s in fr.LAW_SOURCES])).alias("source"), "url")

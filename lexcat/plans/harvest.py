@@ -23,6 +23,7 @@ from lexcat.operators import extract as ex
 from lexcat.operators.dedup import best_record, item_key, keep_last
 from lexcat.operators.ids import serial_ids
 from lexcat.schemas import DIRECTIVE_FIELDS, DOWNLOAD_FIELDS, LAW_FIELDS, RELATION_FIELDS
+from lexcat.session import checkpoint_dir
 from lexcat.sources.tables import read_table
 
 # Raw rows are written in chunks of this many listing pages.
@@ -66,7 +67,10 @@ class LawHarvest:
     """
 
     def __init__(self, captures: DataFrame, targets: DataFrame):
-        self.targets = targets
+        # The listing targets are small and read by every output: parse the
+        # listings once.
+        checkpoint_dir(captures.sparkSession)
+        self.targets = targets.checkpoint(eager=True)
         self.wanted = targets.select("url").distinct()
         self.details = ex.LawDetails(None, ex.assemble_laws(captures.join(self.wanted, "url", "left_semi")))
 

@@ -21,6 +21,7 @@ from lexcat.operators import frontier as fr
 from lexcat.operators.ids import serial_ids
 from lexcat.plans import consolidate as cons
 from lexcat.schemas import DIRECTIVE_FIELDS, LAW_FIELDS, LAW_ROWS
+from lexcat.session import checkpoint_dir
 from lexcat.sources.tables import optional_table, read_table
 
 DELTA_CHUNK = "updated_result.csv"
@@ -76,10 +77,12 @@ def law_refresh(inp: Inputs, modes: tuple[str, ...] = ("central", "local"), batc
     """Refresh the law catalogue of the given modes from the newest pages and
     the ledger.  All modes share one listing parse, one assembly of the
     frontier laws and one consolidation (which groups by mode)."""
+    checkpoint_dir(inp.captures.sparkSession)
     stored = cons.consolidate_laws(inp.law_rows)
     newest = fr.newest_pages(_listing(inp.captures))
     new = fr.new_urls(newest, stored, cons.consolidate_directives(inp.directive_rows))
-    frontier = ordered_frontier(new, inp.failed_links, list(modes))
+    # The frontier is small and read by several branches: compute it once.
+    frontier = ordered_frontier(new, inp.failed_links, list(modes)).checkpoint(eager=True)
 
     wanted = frontier.select("url").distinct()
     details = ex.LawDetails(None, ex.assemble_laws(inp.captures.join(wanted, "url", "left_semi")))
@@ -118,10 +121,11 @@ class DirectiveRefresh:
 
 
 def directive_refresh(inp: Inputs, batch_seq: int | None = None) -> DirectiveRefresh:
+    checkpoint_dir(inp.captures.sparkSession)
     stored = cons.consolidate_directives(inp.directive_rows)
     newest = fr.newest_pages(_listing(inp.captures))
     new = fr.new_urls(newest, cons.consolidate_laws(inp.law_rows), stored)
-    frontier = ordered_frontier(new, inp.failed_links, ["directive"])
+    frontier = ordered_frontier(new, inp.failed_links, ["directive"]).checkpoint(eager=True)
     wanted = frontier.select("url")
     extracted = ex.directive_properties(inp.captures.join(wanted, "url", "left_semi"))
     rows = frontier.join(extracted, "url").select(*FRONTIER_ORDER, *[f for f in DIRECTIVE_FIELDS if f != "url"])
