@@ -1,6 +1,6 @@
-"""SQL text fragments for the reference SQL kept beside each query.
+"""SQL text fragments for the result SQL kept beside each query.
 
-The reference SQL states what a query returns in plain SQL over the input
+The result SQL states what a query returns in plain SQL over the input
 tables (registered as views under their names); the tests run it in DuckDB
 and compare it with the Spark job.  These helpers spell the text rules of
 `lexcat.functions.text` in that dialect.

@@ -103,7 +103,7 @@ def capture_size_quantiles(captures: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-# Reference SQL of the capture jobs.
+# Result SQL of the capture jobs.
 _USABLE = "html IS NOT NULL AND regexp_matches(html, '[^\\s\\x{0B}\\x{85}\\p{Z}]')"
 LATEST_CAPTURES_SQL = f"""
 SELECT url, kind, capture_id, fetched_at, source, region_code, page_no FROM page_captures

@@ -31,7 +31,7 @@ def completeness_score(law_rows: DataFrame) -> DataFrame:
     return completeness(law_rows).select("row_seq", "score", "len_hint")
 
 
-# Reference SQL of the cleansing jobs (see `lexcat.functions.sqltext`).
+# Result SQL of the cleansing jobs (see `lexcat.functions.sqltext`).
 
 NORMALIZE_DATES_SQL = f"""
 WITH t AS (

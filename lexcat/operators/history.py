@@ -62,7 +62,7 @@ def status_transitions(chunk_rows: DataFrame) -> DataFrame:
 __all__ = ["revision_history", "status_transitions", "squish"]
 
 
-# Reference SQL of the history jobs (see `lexcat.functions.sqltext`).
+# Result SQL of the history jobs (see `lexcat.functions.sqltext`).
 _T = f"""
   SELECT mode, item_id AS stored_item_id, coalesce(item_id, '') AS k, row_seq, batch_seq,
          {_q.nullified(LAW_FIELDS)}

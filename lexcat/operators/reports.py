@@ -114,7 +114,7 @@ def stale_documents(info: DataFrame, captures: DataFrame, days: int = 90) -> Dat
     )
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ result SQL
 
 def _with_tables() -> str:
     from lexcat.plans.consolidate import COMBINE_DOWNLOADS_SQL, COMBINE_INFO_SQL, COMBINE_RELATIONS_SQL

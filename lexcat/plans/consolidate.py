@@ -107,7 +107,7 @@ def combine_downloads(downloads: DataFrame) -> DataFrame:
     return numbered.select("id", *DOWNLOAD_FIELDS)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ result SQL
 # Plain-SQL statements of what the consolidation jobs return, over the input
 # tables registered as views under their names.  Tests compare the jobs with them.
 

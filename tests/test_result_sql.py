@@ -49,7 +49,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, name):
+def test_matches_result_sql(spark, data_dir, name):
     job, sql = CASES[name]
     tables = os.path.join(data_dir, "sf0.01")
     assert_same(job(spark, tables), sql, tables)
