@@ -66,14 +66,17 @@ def doc_type_classifier(info: DataFrame) -> DataFrame:
     except the held-out ones (item id ending in 0); predictions are always a
     trained type.
     """
-    base = info.select(
+    # Every law with a title gets a prediction; a title whose key is empty
+    # ('-', 'none') has no words and gets the model's prior.
+    key = F.coalesce(match_key(F.col("title")), F.lit(""))
+    base = info.filter(F.col("title").isNotNull()).select(
         "region_id", "item_id",
-        match_key(F.col("title")).alias("_key"),
-        _leading(match_key(F.col("title"))).alias("_lead"),
+        key.alias("_key"),
+        _leading(key).alias("_lead"),
         F.when(F.col("doc_type").isNotNull(), utrim(F.col("doc_type"))).alias("_type"),
-    ).filter(F.col("_key").isNotNull())
+    )
     held_out = F.coalesce(F.col("item_id").endswith(HELD_OUT_DIGIT), F.lit(False))
-    train = base.filter(F.col("_type").isNotNull() & ~held_out)
+    train = base.filter(F.col("_type").isNotNull() & (F.col("_key") != "") & ~held_out)
     assemble = VectorAssembler(inputCols=["_tf1", "_tf2", "_tf3"], outputCol="_features")
     features = Pipeline(stages=[*_title_features(), assemble]).fit(train)
     indexer = StringIndexer(inputCol="_type", outputCol="_label").fit(train)
