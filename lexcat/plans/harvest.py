@@ -71,8 +71,11 @@ class LawHarvest:
         # listings once.
         checkpoint_dir(captures.sparkSession)
         self.targets = targets.checkpoint(eager=True)
-        self.wanted = targets.select("url").distinct()
-        self.details = ex.LawDetails(None, ex.assemble_laws(captures.join(self.wanted, "url", "left_semi")))
+        self.wanted = self.targets.select("url").distinct()
+        # A harvest lists nearly every captured law, so the law pages are
+        # parsed where they are read and only the small assembled rows meet
+        # the targets; filtering the captures first would shuffle raw html.
+        self.details = ex.LawDetails(captures)
 
     def persist(self) -> LawHarvest:
         self.details.laws = self.details.laws.persist(StorageLevel.MEMORY_AND_DISK)
@@ -138,7 +141,7 @@ def directive_harvest(captures: DataFrame) -> DirectiveHarvest:
     links = ex.directive_listing_links(src)
     targets = _ordered_targets(links.withColumn("region_code", F.lit(None).cast("string")), F.lit(0))
     wanted = targets.select("url").distinct()
-    rows = ex.directive_properties(src.join(wanted, "url", "left_semi"))
+    rows = ex.directive_properties(src)
     raw = targets.join(rows, "url")
     last = keep_last(raw, ["doc_id"], TARGET_ORDER)
     failed = wanted.join(rows.select("url"), "url", "left_anti")
