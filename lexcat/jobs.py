@@ -25,6 +25,7 @@ from lexcat.plans import coverage as cov
 from lexcat.plans import harvest as hv
 from lexcat.plans import publish as pub
 from lexcat.plans import refresh as rf
+from lexcat import schemas
 from lexcat.schemas import DIRECTIVE_FIELDS, LAW_FIELDS
 from lexcat.session import checkpoint_dir
 from lexcat.sources.tables import optional_table, read_table
@@ -415,24 +416,48 @@ def streaming_failure_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.run_failure_ledger(spark, tables_dir)
 
 
-def _inputs_over(spark: SparkSession, tables_dir: str, captures: DataFrame) -> rf.Inputs:
+def _stream_inputs(spark: SparkSession, tables_dir: str) -> rf.Inputs:
+    """Stored rows reduced to the keep-last stage, kept as a stream's state.
+
+    keep_last is idempotent, so consolidating the survivors plus a delta
+    equals consolidating everything stored plus that delta; the order base
+    still comes from all stored rows.
+    """
+    checkpoint_dir(spark)
     stored = rf.Inputs.read(spark, tables_dir)
-    return rf.Inputs(captures, stored.law_rows, stored.directive_rows, stored.failed_links)
+    survivors = cons.law_survivors(stored.law_rows).select(*stored.law_rows.columns).checkpoint(eager=True)
+    directives = cons.keep_last(
+        cons.chunk_rows(stored.directive_rows), ["doc_id"], cons.ORDER
+    ).checkpoint(eager=True)
+    return rf.Inputs(
+        stored.captures, survivors, directives, stored.failed_links,
+        law_base=rf.order_base(stored.law_rows).checkpoint(eager=True),
+        directive_base=rf.order_base(stored.directive_rows).checkpoint(eager=True),
+    )
 
 
 def streaming_law_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    def refresh(state: DataFrame, home: str) -> DataFrame:
-        r = rf.law_refresh(_inputs_over(spark, tables_dir, state))
-        rf.write_delta(r.delta, f"{home}/delta")
-        return r.catalogue.select("mode", *LAW_FIELDS)
+    state = _stream_inputs(spark, tables_dir)
 
-    return st.run_refresh(spark, tables_dir, "law_refresh", refresh)
+    def refresh(captures: DataFrame, batch_id: int, home: str) -> None:
+        inp = rf.Inputs(captures, state.law_rows, state.directive_rows, state.failed_links,
+                        law_base=state.law_base, directive_base=state.directive_base)
+        r = rf.law_refresh(inp)
+        r.delta.write.mode("overwrite").parquet(f"{home}/delta/batch={batch_id}")
+        st.write_version(r.catalogue.select("mode", *LAW_FIELDS), f"{home}/catalogue", batch_id)
+
+    schema = "mode string, " + ", ".join(f"{f} string" for f in LAW_FIELDS)
+    return st.run_refresh(spark, tables_dir, "law_refresh", refresh, schema)
 
 
 def streaming_directive_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    def refresh(state: DataFrame, home: str) -> DataFrame:
-        r = rf.directive_refresh(_inputs_over(spark, tables_dir, state))
-        rf.write_delta(r.delta, f"{home}/delta/directive")
-        return r.catalogue
+    state = _stream_inputs(spark, tables_dir)
+
+    def refresh(captures: DataFrame, batch_id: int, home: str) -> None:
+        inp = rf.Inputs(captures, state.law_rows, state.directive_rows, state.failed_links,
+                        law_base=state.law_base, directive_base=state.directive_base)
+        r = rf.directive_refresh(inp)
+        r.delta.write.mode("overwrite").parquet(f"{home}/delta/batch={batch_id}")
+        st.write_version(r.catalogue, f"{home}/catalogue", batch_id)
 
-    return st.run_refresh(spark, tables_dir, "directive_refresh", refresh)
+    return st.run_refresh(spark, tables_dir, "directive_refresh", refresh, schemas.DIRECTIVE_INFO)

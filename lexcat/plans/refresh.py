@@ -34,6 +34,10 @@ class Inputs:
     law_rows: DataFrame
     directive_rows: DataFrame
     failed_links: DataFrame
+    # Largest stored (batch_seq, row_seq) of laws and of directives, when the
+    # stored rows given are a reduced state rather than everything stored.
+    law_base: DataFrame | None = None
+    directive_base: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, tables_dir: str) -> Inputs:
@@ -45,6 +49,14 @@ class Inputs:
         )
 
 
+def order_base(stored: DataFrame) -> DataFrame:
+    """One row: the largest stored batch_seq (0 when none) and row_seq."""
+    return stored.agg(
+        F.coalesce(F.max("batch_seq"), F.lit(0)).alias("_max_batch"),
+        F.coalesce(F.max("row_seq"), F.lit(-1)).alias("_max_row"),
+    )
+
+
 def ordered_frontier(new: DataFrame, failed_links: DataFrame, sources: list[str]) -> DataFrame:
     """The frontier of the given sources with a deterministic order: listed
     urls in listing order first, then failed urls that were not listed, by url."""
@@ -90,10 +102,7 @@ def law_refresh(inp: Inputs, modes: tuple[str, ...] = ("central", "local"), batc
     rows = frontier.join(details.info(), "url").select(
         F.col("source").alias("mode"), *FRONTIER_ORDER, *[f for f in LAW_FIELDS if f != "url"]
     )
-    base = inp.law_rows.agg(
-        F.coalesce(F.max("batch_seq"), F.lit(0)).alias("_max_batch"),
-        F.coalesce(F.max("row_seq"), F.lit(-1)).alias("_max_row"),
-    )
+    base = inp.law_base if inp.law_base is not None else order_base(inp.law_rows)
     # Delta rows continue the stored row numbering, modes one after another.
     numbered = serial_ids(rows.withColumn("_m", F.array_position(F.array(*[F.lit(m) for m in modes]), F.col("mode"))),
                           ["_m", *FRONTIER_ORDER], name="_n")
@@ -129,10 +138,7 @@ def directive_refresh(inp: Inputs, batch_seq: int | None = None) -> DirectiveRef
     wanted = frontier.select("url")
     extracted = ex.directive_properties(inp.captures.join(wanted, "url", "left_semi"))
     rows = frontier.join(extracted, "url").select(*FRONTIER_ORDER, *[f for f in DIRECTIVE_FIELDS if f != "url"])
-    base = inp.directive_rows.agg(
-        F.coalesce(F.max("batch_seq"), F.lit(0)).alias("_max_batch"),
-        F.coalesce(F.max("row_seq"), F.lit(-1)).alias("_max_row"),
-    )
+    base = inp.directive_base if inp.directive_base is not None else order_base(inp.directive_rows)
     numbered = serial_ids(rows, FRONTIER_ORDER, name="_n")
     batch = F.col("_max_batch") + 1 if batch_seq is None else F.lit(batch_seq).cast("long")
     delta = numbered.crossJoin(F.broadcast(base)).select(

@@ -19,13 +19,17 @@ FILES_PER_TRIGGER = 1
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table of `tables_dir` read as a stream, file by file."""
-    return (
-        spark.readStream.schema(schemas.TABLES[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-        .parquet(tables_dir)
-    )
+    """A table of `tables_dir` read as a stream, file by file.
+
+    A table stored as a folder of files streams that folder; a table stored
+    as one file streams the matching file of `tables_dir`.
+    """
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    fs, p = _fs(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def stream_home(spark: SparkSession, name: str, home: str | None = None) -> str:
@@ -153,11 +157,17 @@ def run_failure_ledger(spark: SparkSession, tables_dir: str, home: str | None =
 
 # ------------------------------------------------------------ refreshes
 
-def run_capture_state(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
+def run_capture_state(
+    spark: SparkSession,
+    tables_dir: str,
+    base: str,
+    after_batch: Callable[[DataFrame, int], None] | None = None,
+) -> DataFrame:
     """Stream the captures into a table of the latest usable capture (with
     its page) per (url, kind), versioned by batch id, and return the last
     version.  A late capture with an older fetch time never replaces a
-    newer one, and the state does not depend on micro-batch boundaries."""
+    newer one, and the state does not depend on micro-batch boundaries.
+    `after_batch(state, batch_id)` runs on each new state version."""
     out = f"{base}/pages"
     cols = [c for c in schemas.PAGE_CAPTURES.fieldNames()]
 
@@ -169,6 +179,8 @@ def run_capture_state(spark: SparkSession, tables_dir: str, base: str) -> DataFr
             F.max_by(F.struct(*cols), F.struct("fetched_at", "capture_id")).alias("_c")
         ).select("_c.*")
         write_version(latest, out, batch_id)
+        if after_batch is not None:
+            after_batch(spark.read.schema(schemas.PAGE_CAPTURES).parquet(f"{out}/v={batch_id}"), batch_id)
 
     stream = read_stream(spark, tables_dir, "page_captures")
     drain(stream.writeStream.foreachBatch(per_batch), f"{base}/checkpoint")
@@ -182,15 +194,18 @@ def run_refresh(
     spark: SparkSession,
     tables_dir: str,
     name: str,
-    refresh: Callable[[DataFrame, str], DataFrame],
+    refresh: Callable[[DataFrame, int, str], None],
+    result_schema,
     home: str | None = None,
 ) -> DataFrame:
-    """Maintain the capture state from the stream, then refresh over it.
+    """Refresh after every micro-batch over the capture state so far.
 
+    `refresh(state, batch_id, home)` writes that batch's delta under its
+    batch id and the catalogue as version `batch_id` under `home/catalogue`.
     A refresh reads only the latest usable capture of each (url, kind), so
-    refreshing over the drained state equals refreshing over the whole
-    capture table; the delta is written under the last batch id.
+    the version written after the last batch equals a refresh over the whole
+    capture table.
     """
     base = stream_home(spark, name, home)
-    state = run_capture_state(spark, tables_dir, base)
-    return refresh(state, base)
+    run_capture_state(spark, tables_dir, base, lambda state, bid: refresh(state, bid, base))
+    return _read_latest(spark, f"{base}/catalogue", result_schema)

@@ -63,3 +63,25 @@ def test_pagerank_fixed_point(spark):
         r = 0.15 / n + 0.85 * (contrib + r[out == 0].sum() / n)
     for name in names:
         assert abs(ranks[name] - r[idx[name]]) / r[idx[name]] < 1e-6
+
+
+def test_streams_over_many_micro_batches(spark, data_dir, scratch):
+    """Captures split into files in capture_id order (late rows included)
+    arrive as several micro-batches; the drained streams equal the batch jobs."""
+    from pyspark.sql import functions as F
+
+    src = os.path.join(data_dir, "sf0.01")
+    tables = os.path.join(scratch, "tables")
+    for name in ["law_rows", "directive_rows", "failed_links", "fetch_log"]:
+        spark.read.parquet(os.path.join(src, f"{name}.parquet")).write.parquet(os.path.join(tables, f"{name}.parquet"))
+    caps = spark.read.parquet(os.path.join(src, "page_captures.parquet"))
+    caps.repartitionByRange(5, "capture_id").sortWithinPartitions("capture_id").write.parquet(
+        os.path.join(tables, "page_captures.parquet")
+    )
+    files = [f for f in os.listdir(os.path.join(tables, "page_captures.parquet")) if f.endswith(".parquet")]
+    assert len(files) == 5
+    assert caps.filter(F.col("html").isNotNull()).count() > 0
+    for stream, batch in [("streaming_latest_captures", "latest_captures"), ("streaming_law_refresh", "law_refresh")]:
+        assert canonical(getattr(jobs, stream)(spark, tables).collect()) == canonical(
+            getattr(jobs, batch)(spark, tables).collect()
+        )
