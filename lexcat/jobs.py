@@ -258,12 +258,17 @@ def _listing_links(captures: DataFrame) -> DataFrame:
     return fr.all_listing_links(ex.law_listing_links(captures), ex.directive_listing_links(captures))
 
 
+def _newest_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    captures = fr.newest_listing_captures(_captures(spark, tables_dir))
+    return fr.newest_pages(_listing_links(captures))
+
+
 def newest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fr.newest_pages(_listing_links(_captures(spark, tables_dir)))
+    return _newest_links(spark, tables_dir)
 
 
 def new_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    newest = fr.newest_pages(_listing_links(_captures(spark, tables_dir)))
+    newest = _newest_links(spark, tables_dir)
     return fr.new_urls(newest, consolidate_laws(spark, tables_dir), consolidate_directives(spark, tables_dir))
 
 

@@ -36,6 +36,17 @@ def newest_pages(links: DataFrame, n: int = NEWEST_PAGES) -> DataFrame:
     return links.filter(F.col("page_no") <= n)
 
 
+def newest_listing_captures(captures: DataFrame, n: int = NEWEST_PAGES) -> DataFrame:
+    """Captures without listing pages beyond the first `n`.
+
+    A listing url keeps its page number, so dropping later pages before the
+    parse stage (which Catalyst cannot see through) is the same as dropping
+    their links afterwards; the filter also reaches the parquet scan.
+    """
+    listing = F.col("kind").isin("law_list", "directive_list")
+    return captures.filter(~listing | (F.col("page_no") <= n))
+
+
 def new_urls(newest: DataFrame, laws: DataFrame, directives: DataFrame) -> DataFrame:
     """Listed links whose url is not stored yet (exact strings).
 

@@ -82,7 +82,8 @@ class LawRefresh:
 
 
 def _listing(captures: DataFrame) -> DataFrame:
-    return fr.all_listing_links(ex.law_listing_links(captures), ex.directive_listing_links(captures))
+    newest = fr.newest_listing_captures(captures)
+    return fr.all_listing_links(ex.law_listing_links(newest), ex.directive_listing_links(newest))
 
 
 def law_refresh(inp: Inputs, modes: tuple[str, ...] = ("central", "local"), batch_seq: int | None = None) -> LawRefresh:
