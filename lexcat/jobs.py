@@ -466,3 +466,8 @@ def streaming_directive_refresh(spark: SparkSession, tables_dir: str) -> DataFra
         st.write_version(r.catalogue, f"{home}/catalogue", batch_id)
 
     return st.run_refresh(spark, tables_dir, "directive_refresh", refresh, schemas.DIRECTIVE_INFO)
+
+
+def attachment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region, how many published laws have (editable) attachments."""
+    return reports.attachment_coverage(combine_info(spark, tables_dir), combine_downloads(spark, tables_dir))

@@ -190,3 +190,46 @@ SELECT i.region_id, i.item_id, i.url, last.lf AS last_fetched
 FROM info i LEFT JOIN last ON i.url = last.url, newest
 WHERE last.lf IS NULL OR last.lf < newest.m - INTERVAL 90 DAY
 """
+
+
+# Attachment formats that can be edited (as opposed to scans and archives).
+EDITABLE_FORMATS = ["doc", "docx"]
+
+
+def attachment_coverage(info: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Per region: published laws, laws with any attachment, laws with an
+    editable one, and the editable share (NULL without laws).
+
+    Attachments are reduced to one row per (region_id, item_id) before the
+    join, so a law with many files never multiplies rows.
+    """
+    ext = file_extension(F.col("download_url"))
+    per_law = downloads.groupBy("region_id", "item_id").agg(
+        F.max(F.when(ext.isin(EDITABLE_FORMATS), 1).otherwise(0)).alias("_editable")
+    )
+    laws = info.select("region_id", "item_id").distinct()
+    joined = laws.join(
+        per_law,
+        (laws["region_id"].eqNullSafe(per_law["region_id"])) & (laws["item_id"].eqNullSafe(per_law["item_id"])),
+        "left",
+    ).select(laws["region_id"], "_editable")
+    out = joined.groupBy("region_id").agg(
+        F.count(F.lit(1)).alias("laws"),
+        F.count("_editable").alias("with_files"),
+        F.sum(F.coalesce(F.col("_editable"), F.lit(0))).cast("long").alias("with_editable"),
+    )
+    return out.withColumn("editable_share", F.round(F.try_divide(F.col("with_editable"), F.col("laws")), 4))
+
+
+ATTACHMENT_COVERAGE_SQL = f"""{_W},
+per_law AS (
+  SELECT region_id, item_id,
+         max(CASE WHEN strpos(regexp_extract(download_url, '[^/]*$'), '.') > 0
+                   AND lower(regexp_extract(download_url, '[^.]*$')) IN ('doc', 'docx') THEN 1 ELSE 0 END) AS e
+  FROM dl GROUP BY region_id, item_id
+), laws AS (SELECT DISTINCT region_id, item_id FROM info)
+SELECT l.region_id, count(*) AS laws, count(p.e) AS with_files, coalesce(sum(p.e), 0) AS with_editable,
+       round(coalesce(sum(p.e), 0) / count(*), 4) AS editable_share
+FROM laws l LEFT JOIN per_law p ON l.region_id IS NOT DISTINCT FROM p.region_id AND l.item_id IS NOT DISTINCT FROM p.item_id
+GROUP BY l.region_id
+"""

@@ -45,6 +45,7 @@ CASES = {
     "effective_lag_stats": (jobs.effective_lag_stats, reports.EFFECTIVE_LAG_STATS_SQL),
     "attachment_format_mix": (jobs.attachment_format_mix, reports.ATTACHMENT_FORMAT_MIX_SQL),
     "stale_documents": (jobs.stale_documents, reports.STALE_DOCUMENTS_SQL),
+    "attachment_coverage": (jobs.attachment_coverage, reports.ATTACHMENT_COVERAGE_SQL),
 }
 
 
