@@ -36,10 +36,15 @@ def attempt_outcomes(fetch_log: DataFrame, max_attempts: int = MAX_ATTEMPTS) ->
     )
 
 
+def utc_day(ts):
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def fetch_daily_outcomes(outcomes: DataFrame) -> DataFrame:
     """Daily fetch volumes, failures, first-try successes and retries (UTC days)."""
     return (
-        outcomes.groupBy(F.to_date("started_at").alias("day"))
+        outcomes.groupBy(utc_day(F.col("started_at")).alias("day"))
         .agg(
             F.count(F.lit(1)).alias("fetches"),
             F.count(F.when(F.col("outcome") == "ok", 1)).alias("ok"),

@@ -116,3 +116,16 @@ def test_missing_tables_publish_as_empty(spark, tmp_path):
     assert header == schemas.LAW_FIELDS
     summary = {r.table_name: (r.rows, r.produced) for r in publish_summary(spark, str(tmp_path / "no-tables")).collect()}
     assert summary == {t: (0, False) for t in ["law_info", "law_relation", "law_download", "directive_info"]}
+
+
+def test_daily_outcomes_use_utc_days(spark):
+    t = dt.datetime(2024, 1, 1, 23, 30)
+    rows = [(1, "u", 1, "ok", t, None, None)]
+    log = spark.createDataFrame(rows, schemas.FETCH_LOG)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Ho_Chi_Minh")
+        days = [r.day for r in fetch.fetch_daily_outcomes(fetch.attempt_outcomes(log)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert days == [dt.date(2024, 1, 1)]
