@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexcat.functions import sqltext as _q
-from lexcat.functions.text import null_if_missing, squish, utrim
+from lexcat.functions.text import null_if_missing, utrim
 from lexcat.operators.dedup import item_key
 from lexcat.operators.sequence import previous_values
 from lexcat.schemas import LAW_FIELDS
@@ -59,8 +59,6 @@ def status_transitions(chunk_rows: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["revision_history", "status_transitions", "squish"]
-
 
 # Result SQL of the history jobs (see `lexcat.functions.sqltext`).
 _T = f"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lexcat import schemas
 from lexcat.operators import fetch
-from lexcat.operators.dedup import best_record, keep_last
+from lexcat.operators.dedup import best_record
 from lexcat.operators.ids import serial_ids
 from lexcat.operators.sequence import previous_values, running_count
 from lexcat.plans import consolidate as cons
