@@ -59,22 +59,27 @@ def serial_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored law dates as ISO text (d/m/yyyy converted) and as calendar dates."""
     return cleanse.normalize_dates(read_table(spark, tables_dir, "law_rows"))
 
 
 def match_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised code and title keys of stored law rows, and whether both exist."""
     return cleanse.match_keys(read_table(spark, tables_dir, "law_rows"))
 
 
 def completeness_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completeness score (0..17) and length hint of every stored law row."""
     return cleanse.completeness_score(read_table(spark, tables_dir, "law_rows"))
 
 
 def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First record of each stored law and every later record that changed a field."""
     return history.revision_history(cons.chunk_rows(read_table(spark, tables_dir, "law_rows")))
 
 
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of consecutive validity-status changes of stored laws."""
     return history.status_transitions(cons.chunk_rows(read_table(spark, tables_dir, "law_rows")))
 
 
@@ -85,106 +90,130 @@ def _laws_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consolidate_laws(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One best record per law and mode from the stored rows."""
     return _laws_ordered(spark, tables_dir).select("mode", *LAW_FIELDS)
 
 
 def consolidate_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored cross-reference edges of each mode, last per edge, numbered afresh."""
     return cons.consolidate_relations(optional_table(spark, tables_dir, "relation_rows"))
 
 
 def consolidate_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored attachment links of each mode, last per (item, link), numbered afresh."""
     return cons.consolidate_downloads(optional_table(spark, tables_dir, "download_rows"))
 
 
 def consolidate_directives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored directive rows, last per directive id."""
     return cons.consolidate_directives(optional_table(spark, tables_dir, "directive_rows"))
 
 
 def combine_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Central and local law tables combined; local rows replace central ones."""
     return cons.combine_info(_laws_ordered(spark, tables_dir))
 
 
 def combine_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges of both modes, central first, numbered afresh; nothing deduplicated."""
     return cons.combine_relations(consolidate_relations(spark, tables_dir))
 
 
 def combine_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attachment links of both modes, last per (region, item, link), numbered afresh."""
     return cons.combine_downloads(consolidate_downloads(spark, tables_dir))
 
 
 # ------------------------------------------------------------ fetch and ledger
 
 def attempt_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The retry policy over the fetch log: one row per fetch and its outcome."""
     return fetch.attempt_outcomes(read_table(spark, tables_dir, "fetch_log"))
 
 
 def fetch_daily_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily fetch volumes, failures, first-try successes and retries."""
     return fetch.fetch_daily_outcomes(attempt_outcomes(spark, tables_dir))
 
 
 def failure_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The failed-url ledger rebuilt under the accumulate and replace policies."""
     return ledger.failure_ledger(read_table(spark, tables_dir, "failed_links"))
 
 
 def failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each failed url of the ledger, its records, and whether a later capture recovered it."""
     return ledger.failure_report(
         read_table(spark, tables_dir, "failed_links"), read_table(spark, tables_dir, "page_captures")
     )
 
 
 def region_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored region directory cleaned to distinct local region codes and urls."""
     return reports.region_list(read_table(spark, tables_dir, "region_links"))
 
 
 # ------------------------------------------------------------------ captures
 
 def latest_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest usable capture of every url and page kind."""
     return cap.latest_capture_ids(read_table(spark, tables_dir, "page_captures"))
 
 
 def quarantine_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captures no extraction job can use, with the reason."""
     return cap.quarantine_captures(read_table(spark, tables_dir, "page_captures"))
 
 
 def duplicate_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captures repeating an earlier capture of the same url and kind byte for byte."""
     return cap.duplicate_captures(read_table(spark, tables_dir, "page_captures"))
 
 
 def approx_capture_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact count and approximate median, p90 and p99 page size per kind."""
     return cap.capture_size_quantiles(read_table(spark, tables_dir, "page_captures"))
 
 
 # ------------------------------------------------------------------ reports
 
 def dangling_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cited documents missing from the published catalogue, with citation counts."""
     return reports.dangling_relations(combine_info(spark, tables_dir), combine_relations(spark, tables_dir))
 
 
 def orphan_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published attachment links whose law is not in the published catalogue."""
     return reports.orphan_downloads(combine_info(spark, tables_dir), combine_downloads(spark, tables_dir))
 
 
 def code_title_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document codes the published catalogue uses for several titles."""
     return reports.code_title_conflicts(combine_info(spark, tables_dir))
 
 
 def relation_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published cross-reference edges per relation type."""
     return reports.relation_type_counts(combine_relations(spark, tables_dir))
 
 
 def issuer_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published laws per issuing body and year of issue."""
     return reports.issuer_year_counts(combine_info(spark, tables_dir))
 
 
 def effective_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between issue and entry into force, per document type."""
     return reports.effective_lag_stats(combine_info(spark, tables_dir))
 
 
 def attachment_format_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published attachment files per region and file format."""
     return reports.attachment_format_mix(combine_downloads(spark, tables_dir))
 
 
 def stale_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published laws not captured within 90 days of the newest capture."""
     return reports.stale_documents(combine_info(spark, tables_dir), read_table(spark, tables_dir, "page_captures"))
 
 
@@ -197,58 +226,72 @@ def _captures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regions linked from the newest home page, with codes and absolute urls."""
     return ex.region_directory(_captures(spark, tables_dir))
 
 
 def listing_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total documents each captured listing page reports."""
     return ex.listing_totals(_captures(spark, tables_dir))
 
 
 def law_listing_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Law urls each captured law listing page links to, in page order."""
     return ex.law_listing_links(_captures(spark, tables_dir))
 
 
 def directive_listing_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directive urls each captured directive listing page links to, in page order."""
     return ex.directive_listing_links(_captures(spark, tables_dir))
 
 
 def pager_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing page numbers reachable from each directive listing's pager."""
     return ex.pager_targets(_captures(spark, tables_dir))
 
 
 def url_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region and document key of every captured law and directive url."""
     return ex.url_keys(_captures(spark, tables_dir))
 
 
 def law_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Law metadata from each law's latest properties tab with a property table."""
     return ex.law_properties(_captures(spark, tables_dir))
 
 
 def law_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity status from the info box of each law's latest properties tab."""
     return ex.law_status(_captures(spark, tables_dir))
 
 
 def law_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimal law fields from the full-text tab of laws without a property table."""
     return ex.law_fallback(_captures(spark, tables_dir))
 
 
 def directive_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directive metadata from each directive's latest detail page."""
     return ex.directive_properties(_captures(spark, tables_dir))
 
 
 def attachment_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Downloadable files of each law with their format priority."""
     return ex.attachment_links(_captures(spark, tables_dir))
 
 
 def best_attachment_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All files of each law's best available format."""
     return ex.best_attachment_tier(ex.attachment_links(_captures(spark, tables_dir)))
 
 
 def relation_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed cross-references of each law from its related-documents tab."""
     return ex.LawDetails(_captures(spark, tables_dir)).relations()
 
 
 def law_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Info rows of the laws whose captured tabs are accepted."""
     return ex.LawDetails(_captures(spark, tables_dir)).info()
 
 
@@ -264,19 +307,23 @@ def _newest_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def newest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links on the newest 20 listing pages of every source and region."""
     return _newest_links(spark, tables_dir)
 
 
 def new_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links on the newest listing pages whose url is not stored yet."""
     newest = _newest_links(spark, tables_dir)
     return fr.new_urls(newest, consolidate_laws(spark, tables_dir), consolidate_directives(spark, tables_dir))
 
 
 def retry_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Urls a refresh must extract: new urls plus previously failed ones."""
     return fr.retry_frontier(new_urls(spark, tables_dir), read_table(spark, tables_dir, "failed_links"))
 
 
 def refresh_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh targets, successes and success share per source."""
     captures = _captures(spark, tables_dir)
     checkpoint_dir(spark)
     # The frontier is small and read three times: compute it once.
@@ -289,11 +336,13 @@ def refresh_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing pages to visit per source and region, from the reported totals."""
     captures = _captures(spark, tables_dir)
     return fr.page_plan(fr.first_page_totals(captures, ex.listing_totals(captures)))
 
 
 def regional_law_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Laws each directory region's listing reports, plus the grand total."""
     captures = _captures(spark, tables_dir)
     return fr.regional_law_count(ex.region_directory(captures), captures, ex.listing_totals(captures))
 
@@ -320,24 +369,29 @@ def publish_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 def publish_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of each published table and whether it was produced."""
     return pub.publish_summary(spark, stored_catalogue(spark, tables_dir))
 
 
 # ------------------------------------------------------------ harvest, refresh
 
 def central_law_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consolidated central law catalogue built from captured central pages."""
     return hv.central_law_harvest(_captures(spark, tables_dir)).info().select(*LAW_FIELDS)
 
 
 def local_law_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consolidated local law catalogue built from the pages of every directory region."""
     return hv.local_law_harvest(_captures(spark, tables_dir)).info().select(*LAW_FIELDS)
 
 
 def directive_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consolidated directive table built from captured directive pages."""
     return hv.directive_harvest(_captures(spark, tables_dir)).info.select(*DIRECTIVE_FIELDS)
 
 
 def harvest_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published law table after a full harvest of both modes."""
     captures = _captures(spark, tables_dir)
     central = hv.central_law_harvest(captures).info()
     local = hv.local_law_harvest(captures).info()
@@ -345,28 +399,34 @@ def harvest_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def law_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both modes' law catalogues refreshed from the newest pages and the failed ledger."""
     return rf.law_refresh(rf.Inputs.read(spark, tables_dir)).catalogue.select("mode", *LAW_FIELDS)
 
 
 def directive_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The directive table refreshed from the newest pages and the failed ledger."""
     return rf.directive_refresh(rf.Inputs.read(spark, tables_dir)).catalogue
 
 
 def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published law table after refreshing both modes."""
     return rf.refresh_all_info(rf.law_refresh(rf.Inputs.read(spark, tables_dir)))
 
 
 def harvest_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed, captured, accepted and stored laws per source and region."""
     return cov.harvest_coverage(_captures(spark, tables_dir), consolidate_laws(spark, tables_dir))
 
 
 # ------------------------------------------------------------------- graph
 
 def relation_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of published laws and the documents they cite."""
     return graph.relation_components(combine_info(spark, tables_dir), combine_relations(spark, tables_dir))
 
 
 def citation_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of documents over the published cross-reference graph."""
     return graph.citation_rank(combine_relations(spark, tables_dir))
 
 
@@ -375,6 +435,7 @@ REPLACED_BY = "Văn bản thay thế"
 
 
 def replacement_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents currently in force in place of each replaced law."""
     rel = combine_relations(spark, tables_dir)
     kind = nfc(squish(F.col("relation_type")))
     edges = rel.filter(
@@ -388,36 +449,44 @@ def replacement_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------- sketches, learning
 
 def approx_distinct_citers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct citing laws per cited document."""
     return sim.approx_distinct_citers(combine_relations(spark, tables_dir))
 
 
 def approx_top_cited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most-cited documents and their edge counts."""
     return sim.top_cited(combine_relations(spark, tables_dir))
 
 
 def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of published laws with nearly identical titles."""
     return sim.near_duplicate_titles(combine_info(spark, tables_dir))
 
 
 def doc_type_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted document type of every published law with a title."""
     return learn.doc_type_classifier(combine_info(spark, tables_dir))
 
 
 def title_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic of every published law title, with the topic's telling words."""
     return learn.title_topic_clusters(combine_info(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- streaming
 
 def streaming_latest_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """latest_captures maintained by a stream over arriving captures."""
     return st.run_latest_captures(spark, tables_dir)
 
 
 def streaming_fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """attempt_outcomes maintained by a stream over arriving fetch attempts."""
     return st.run_fetch_outcomes(spark, tables_dir)
 
 
 def streaming_failure_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accumulated failed-url ledger maintained by a stream."""
     return st.run_failure_ledger(spark, tables_dir)
 
 
@@ -442,6 +511,7 @@ def _stream_inputs(spark: SparkSession, tables_dir: str) -> rf.Inputs:
 
 
 def streaming_law_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """law_refresh maintained by a stream over arriving captures."""
     state = _stream_inputs(spark, tables_dir)
 
     def refresh(captures: DataFrame, batch_id: int, home: str) -> None:
@@ -456,6 +526,7 @@ def streaming_law_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_directive_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """directive_refresh maintained by a stream over arriving captures."""
     state = _stream_inputs(spark, tables_dir)
 
     def refresh(captures: DataFrame, batch_id: int, home: str) -> None:
