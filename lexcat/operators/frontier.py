@@ -74,13 +74,24 @@ def refresh_stats(frontier: DataFrame, successes: DataFrame, spark) -> DataFrame
     s = ok.groupBy("source").agg(F.count(F.lit(1)).alias("successes"))
     sources = spark.createDataFrame([(x,) for x in SOURCES], "source string")
     out = sources.join(t, "source", "left").join(s, "source", "left").fillna(0, ["targets", "successes"])
-    pct = F.bround(F.try_divide(F.col("successes") * 100.0, F.col("targets")), 1)
     return out.select(
         "source", F.col("targets").cast("long"), F.col("successes").cast("long"),
-        F.when(F.col("targets") > 0, pct).cast("double").alias("success_pct"),
+        F.when(F.col("targets") > 0, share_in_tenths(F.col("successes"), F.col("targets")) / 10.0).alias("success_pct"),
     )
 
 
+def share_in_tenths(part, whole):
+    """round(1000 * part / whole) with exact halves to even, in integers, so
+    no binary fraction can tip a true half either way."""
+    n = part.cast("long") * 1000
+    d = whole.cast("long")
+    rest = F.pmod(n, d)
+    q = ((n - rest) / d).cast("long")  # exact: n - rest is a multiple of d
+    twice_rest = rest * 2
+    up = (twice_rest > d) | ((twice_rest == d) & (q % 2 == 1))
+    return (q + F.when(up, 1).otherwise(0)).cast("double")
+
+
 def first_page_totals(captures: DataFrame, totals: DataFrame) -> DataFrame:
     """Per (source, region_code): the total reported by the latest usable
     capture among its listing urls with the smallest page number."""

@@ -129,3 +129,15 @@ def test_daily_outcomes_use_utc_days(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert days == [dt.date(2024, 1, 1)]
+
+
+def test_success_share_rounds_exact_halves_to_even(spark):
+    from lexcat.operators.frontier import share_in_tenths
+
+    cases = [(1, 8), (3, 8), (1, 3), (2, 3), (0, 5), (5, 5), (49, 400), (51, 400), (3, 2000), (1, 16)]
+    df = spark.createDataFrame(cases, "s long, t long")
+    got = [r.p for r in df.select((share_in_tenths(F.col("s"), F.col("t")) / 10).alias("p")).collect()]
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    want = [float((Decimal(100 * s) / Decimal(t)).quantize(Decimal("0.1"), rounding=ROUND_HALF_EVEN)) for s, t in cases]
+    assert got == want
