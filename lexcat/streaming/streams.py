@@ -45,15 +45,15 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def latest_version(spark: SparkSession, base: str) -> str | None:
-    """The newest `v=<batch>` folder under `base`, or None."""
+def latest_version(spark: SparkSession, base: str, below: int = 1 << 62) -> str | None:
+    """The newest `v=<batch>` folder under `base` older than batch `below`."""
     fs, p = _fs(spark, base)
     if not fs.exists(p):
         return None
     versions = [
         int(s.getPath().getName()[2:])
         for s in fs.listStatus(p)
-        if s.isDirectory() and s.getPath().getName().startswith("v=")
+        if s.isDirectory() and s.getPath().getName().startswith("v=") and int(s.getPath().getName()[2:]) < below
     ]
     return f"{base}/v={max(versions)}" if versions else None
 
@@ -121,7 +121,7 @@ def run_fetch_outcomes(spark: SparkSession, tables_dir: str, home: str | None =
         touched = batch.select("url").distinct()
         log = spark.read.schema(schema).parquet(log_dir).join(touched, "url", "left_semi")
         fresh = fetch.attempt_outcomes(log)
-        prev = latest_version(spark, out)
+        prev = latest_version(spark, out, batch_id)
         if prev is not None:
             kept = spark.read.parquet(prev).join(touched, "url", "left_anti")
             fresh = kept.unionByName(fresh)
@@ -157,6 +157,36 @@ def run_failure_ledger(spark: SparkSession, tables_dir: str, home: str | None =
 
 # ------------------------------------------------------------ refreshes
 
+# Hash buckets of the capture state; a micro-batch rewrites only the
+# buckets its captures fall into.
+STATE_BUCKETS = 64
+
+
+def _bucket_versions(spark: SparkSession, base: str, below: int) -> dict[int, str]:
+    """For every state bucket, the folder of its newest version older than
+    batch `below` (layout `base/v=<batch>/bucket=<n>`)."""
+    fs, p = _fs(spark, base)
+    newest: dict[int, int] = {}
+    if fs.exists(p):
+        for v in fs.listStatus(p):
+            name = v.getPath().getName()
+            if not (v.isDirectory() and name.startswith("v=")) or int(name[2:]) >= below:
+                continue
+            for b in fs.listStatus(v.getPath()):
+                bname = b.getPath().getName()
+                if b.isDirectory() and bname.startswith("bucket="):
+                    k = int(bname[7:])
+                    newest[k] = max(newest.get(k, -1), int(name[2:]))
+    return {k: f"{base}/v={v}/bucket={k}" for k, v in newest.items()}
+
+
+def read_capture_state(spark: SparkSession, base: str, below: int = 1 << 62) -> DataFrame:
+    paths = list(_bucket_versions(spark, base, below).values())
+    if not paths:
+        return spark.createDataFrame([], schemas.PAGE_CAPTURES)
+    return spark.read.schema(schemas.PAGE_CAPTURES).parquet(*paths)
+
+
 def run_capture_state(
     spark: SparkSession,
     tables_dir: str,
@@ -164,30 +194,40 @@ def run_capture_state(
     after_batch: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
     """Stream the captures into a table of the latest usable capture (with
-    its page) per (url, kind), versioned by batch id, and return the last
-    version.  A late capture with an older fetch time never replaces a
-    newer one, and the state does not depend on micro-batch boundaries.
-    `after_batch(state, batch_id)` runs on each new state version."""
+    its page) per (url, kind) and return it.
+
+    The table is split into STATE_BUCKETS hash buckets of (url, kind), each
+    versioned by batch id: a micro-batch merges its captures into the newest
+    versions of the buckets it touches and writes only those under its own
+    batch id, reading nothing written at or after it, so a replayed batch
+    rewrites the same folders.  A late capture with an older fetch time
+    never replaces a newer one, and the state does not depend on micro-batch
+    boundaries.  `after_batch(state, batch_id)` runs on each new state.
+    """
     out = f"{base}/pages"
     cols = [c for c in schemas.PAGE_CAPTURES.fieldNames()]
+    bucket = F.pmod(F.xxhash64("url", "kind"), F.lit(STATE_BUCKETS))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.filter(usable(F.col("html")))
-        prev = latest_version(spark, out)
-        rows = fresh if prev is None else spark.read.schema(schemas.PAGE_CAPTURES).parquet(prev).unionByName(fresh)
+        fresh = batch.filter(usable(F.col("html"))).select(*cols).withColumn("bucket", bucket)
+        # At most STATE_BUCKETS values: a bounded list.
+        touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
+        previous = _bucket_versions(spark, out, batch_id)
+        prev_paths = [previous[b] for b in touched if b in previous]
+        rows = fresh
+        if prev_paths:
+            prev = spark.read.schema(schemas.PAGE_CAPTURES).parquet(*prev_paths).withColumn("bucket", bucket)
+            rows = prev.unionByName(fresh)
         latest = rows.groupBy("url", "kind").agg(
-            F.max_by(F.struct(*cols), F.struct("fetched_at", "capture_id")).alias("_c")
+            F.max_by(F.struct(*cols, "bucket"), F.struct("fetched_at", "capture_id")).alias("_c")
         ).select("_c.*")
-        write_version(latest, out, batch_id)
+        latest.write.mode("overwrite").partitionBy("bucket").parquet(f"{out}/v={batch_id}")
         if after_batch is not None:
-            after_batch(spark.read.schema(schemas.PAGE_CAPTURES).parquet(f"{out}/v={batch_id}"), batch_id)
+            after_batch(read_capture_state(spark, out, batch_id + 1), batch_id)
 
     stream = read_stream(spark, tables_dir, "page_captures")
     drain(stream.writeStream.foreachBatch(per_batch), f"{base}/checkpoint")
-    path = latest_version(spark, out)
-    if path is None:
-        return spark.createDataFrame([], schemas.PAGE_CAPTURES)
-    return spark.read.schema(schemas.PAGE_CAPTURES).parquet(path)
+    return read_capture_state(spark, out)
 
 
 def run_refresh(
