@@ -21,9 +21,11 @@ DIGITS = "0123456789abcdef"
 
 SMALLEST = f"""filter(_sorted, (h, i) -> i = 0
     or shiftrightunsigned(h, {BIN_SHIFT}) != shiftrightunsigned(get(_sorted, i - 1), {BIN_SHIFT}))"""
-FILLED = f"""transform(sequence(0L, {BINS - 1}L), b -> coalesce(
-    try_element_at(_by_bin, b),
-    array_min(transform(_least, h -> struct(xxhash64(b, shiftrightunsigned(h, {BIN_SHIFT})) as turn, h as h))).h))"""
+# Each bin's number is followed by its digit.  An empty bin takes the digit of the full bin with the smallest hash.
+FULL = f"transform(_least, h -> shiftrightunsigned(h, {BIN_SHIFT}) * 16 + (h & 15L))"
+EMPTY = f"array_except(sequence(0L, {BINS - 1}L), transform(_least, h -> shiftrightunsigned(h, {BIN_SHIFT})))"
+BORROWED = f"""transform({EMPTY}, b -> b * 16 + (15L & array_min(
+    transform(_least, h -> (xxhash64(b, shiftrightunsigned(h, {BIN_SHIFT})) & -16L) | (h & 15L)))))"""
 
 
 def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -37,10 +39,9 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
         with_shingles(rows, text, "_shingles")
         .withColumn("_sorted", F.sort_array("_shingles"))
         .withColumn("_least", F.expr(SMALLEST))
-        .withColumn("_by_bin", F.expr(f"map_from_arrays(transform(_least, h -> shiftrightunsigned(h, {BIN_SHIFT})), _least)"))
-        .withColumn("_filled", F.expr(FILLED))
-        .withColumn(name, F.expr(f"array_join(transform(_filled, h -> substr('{DIGITS}', cast(h & 15L as int) + 1, 1)), '')"))
-        .drop("_shingles", "_sorted", "_least", "_by_bin", "_filled")
+        .withColumn("_digits", F.expr(f"sort_array(concat({FULL}, {BORROWED}))"))
+        .withColumn(name, F.expr(f"array_join(transform(_digits, d -> substr('{DIGITS}', cast(d & 15L as int) + 1, 1)), '')"))
+        .drop("_shingles", "_sorted", "_least", "_digits")
     )
 
 
