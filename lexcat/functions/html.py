@@ -99,24 +99,22 @@ class Element:
     def inner_html(self) -> str:
         """Serialised content, as a browser's innerHTML gives it."""
         out: list[str] = []
-        for child in self.children:
-            _serialise(child, out)
+        stack: list[tuple[Element | str, bool]] = [(c, False) for c in reversed(self.children)]
+        while stack:
+            node, ended = stack.pop()
+            if isinstance(node, str):
+                out.append(escape(node, quote=False))
+            elif ended:
+                out.append(f"</{node.tag}>")
+            else:
+                attrs = "".join(f' {k}="{escape(v, quote=True)}"' for k, v in node.attrs.items())
+                out.append(f"<{node.tag}{attrs}>")
+                if node.tag not in VOID_TAGS:
+                    stack.append((node, True))
+                    stack.extend((c, False) for c in reversed(node.children))
         return "".join(out)
 
 
-def _serialise(node: Element | str, out: list[str]) -> None:
-    if isinstance(node, str):
-        out.append(escape(node, quote=False))
-        return
-    attrs = "".join(f' {k}="{escape(v, quote=True)}"' for k, v in node.attrs.items())
-    out.append(f"<{node.tag}{attrs}>")
-    if node.tag in VOID_TAGS:
-        return
-    for child in node.children:
-        _serialise(child, out)
-    out.append(f"</{node.tag}>")
-
-
 class _TreeBuilder:
     """Builds the element tree from tokens, closing implied end tags."""
 
@@ -167,10 +165,11 @@ class _TreeBuilder:
 
 
 # Markup tokens: a start or end tag (group 1 '/', group 2 name, group 3
-# attributes), a comment, a declaration or a processing instruction.
+# attributes), a comment, a declaration or a processing instruction.  Each
+# ends at the end of the page at the latest, so the page is read once.
 _TOKEN = re.compile(
-    r"<(/?)([A-Za-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>",
+    r"<(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))?)*+)(?:>|\Z)"
+    r"|<!--.*?(?:-->|\Z)|<![^>]*(?:>|\Z)|<\?[^>]*(?:>|\Z)",
     re.S,
 )
 _ATTR = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
@@ -209,8 +208,8 @@ def parse_html(html: str) -> Element:
             builder.text(html[pos : m.start()])
         pos = m.end()
         name = m.group(2)
-        if name is None:
-            continue
+        if name is None or html[pos - 1] != ">":
+            continue  # no element, or a tag that the page's end cut off
         tag = name.lower()
         if m.group(1):
             builder.end(tag)
@@ -540,10 +539,7 @@ def extract_page(kind: str | None, html: str | None) -> dict | None:
     fn = EXTRACTORS.get(kind or "")
     if fn is None or html is None or not html.strip():
         return None
-    try:
-        return fn(parse_html(html))
-    except RecursionError:
-        return None
+    return fn(parse_html(html))
 
 
 def parse_pages(pages: DataFrame, html_col: str = "html", kind_col: str = "kind") -> DataFrame:
@@ -569,29 +565,6 @@ def parse_pages(pages: DataFrame, html_col: str = "html", kind_col: str = "kind"
     return pages.mapInArrow(run, out_schema)
 
 
-# Inputs estimated below this size are spread over all cores before parsing.
-SMALL_INPUT_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a plan; nothing is executed."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
-def spread(pages: DataFrame) -> DataFrame:
-    """Give the parse stage one partition per core when the input is small.
-
-    A small table stored as a single row group is read by one task and
-    would be parsed by it alone; below SMALL_INPUT_BYTES a round-robin
-    repartition is cheap and spreads the work.  Large inputs already arrive
-    in many splits and are never shuffled here.
-    """
-    if estimated_bytes(pages) <= SMALL_INPUT_BYTES:
-        return pages.repartition(pages.sparkSession.sparkContext.defaultParallelism)
-    return pages
-
-
 def _to_arrow(dt: T.DataType) -> pa.DataType:
     if isinstance(dt, T.StructType):
         return pa.struct([pa.field(f.name, _to_arrow(f.dataType)) for f in dt.fields])

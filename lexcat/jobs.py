@@ -124,6 +124,16 @@ def combine_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cons.combine_downloads(consolidate_downloads(spark, tables_dir))
 
 
+def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published edges without ids, for reports: numbering would sort and store the table first."""
+    return cons.relation_edges(optional_table(spark, tables_dir, "relation_rows"))
+
+
+def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published attachment links without ids, for reports."""
+    return cons.download_links(optional_table(spark, tables_dir, "download_rows"))
+
+
 # ------------------------------------------------------------ fetch and ledger
 
 def attempt_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,12 +189,12 @@ def approx_capture_size_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 
 def dangling_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cited documents missing from the published catalogue, with citation counts."""
-    return reports.dangling_relations(combine_info(spark, tables_dir), combine_relations(spark, tables_dir))
+    return reports.dangling_relations(combine_info(spark, tables_dir), _edges(spark, tables_dir))
 
 
 def orphan_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published attachment links whose law is not in the published catalogue."""
-    return reports.orphan_downloads(combine_info(spark, tables_dir), combine_downloads(spark, tables_dir))
+    return reports.orphan_downloads(combine_info(spark, tables_dir), _links(spark, tables_dir))
 
 
 def code_title_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,7 +204,7 @@ def code_title_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def relation_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published cross-reference edges per relation type."""
-    return reports.relation_type_counts(combine_relations(spark, tables_dir))
+    return reports.relation_type_counts(_edges(spark, tables_dir))
 
 
 def issuer_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,7 +219,7 @@ def effective_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attachment_format_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published attachment files per region and file format."""
-    return reports.attachment_format_mix(combine_downloads(spark, tables_dir))
+    return reports.attachment_format_mix(_links(spark, tables_dir))
 
 
 def stale_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,13 +348,13 @@ def refresh_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing pages to visit per source and region, from the reported totals."""
     captures = _captures(spark, tables_dir)
-    return fr.page_plan(fr.first_page_totals(captures, ex.listing_totals(captures)))
+    return fr.page_plan(fr.first_page_totals(captures, ex.listing_totals))
 
 
 def regional_law_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Laws each directory region's listing reports, plus the grand total."""
     captures = _captures(spark, tables_dir)
-    return fr.regional_law_count(ex.region_directory(captures), captures, ex.listing_totals(captures))
+    return fr.regional_law_count(ex.region_directory(captures), captures, ex.listing_totals)
 
 
 # ---------------------------------------------------------------- publishing
@@ -370,7 +380,14 @@ def publish_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 def publish_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of each published table and whether it was produced."""
-    return pub.publish_summary(spark, stored_catalogue(spark, tables_dir))
+    return pub.publish_summary(
+        {
+            "law_info": combine_info(spark, tables_dir),
+            "law_relation": _edges(spark, tables_dir),
+            "law_download": _links(spark, tables_dir),
+            "directive_info": consolidate_directives(spark, tables_dir),
+        }
+    )
 
 
 # ------------------------------------------------------------ harvest, refresh
@@ -422,12 +439,12 @@ def harvest_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def relation_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of published laws and the documents they cite."""
-    return graph.relation_components(combine_info(spark, tables_dir), combine_relations(spark, tables_dir))
+    return graph.relation_components(combine_info(spark, tables_dir), _edges(spark, tables_dir))
 
 
 def citation_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of documents over the published cross-reference graph."""
-    return graph.citation_rank(combine_relations(spark, tables_dir))
+    return graph.citation_rank(_edges(spark, tables_dir))
 
 
 # The relation type that marks a law replaced by the document it cites.
@@ -436,7 +453,7 @@ REPLACED_BY = "Văn bản thay thế"
 
 def replacement_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents currently in force in place of each replaced law."""
-    rel = combine_relations(spark, tables_dir)
+    rel = _edges(spark, tables_dir)
     kind = nfc(squish(F.col("relation_type")))
     edges = rel.filter(
         (kind == REPLACED_BY)
@@ -450,12 +467,12 @@ def replacement_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_citers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct citing laws per cited document."""
-    return sim.approx_distinct_citers(combine_relations(spark, tables_dir))
+    return sim.approx_distinct_citers(_edges(spark, tables_dir))
 
 
 def approx_top_cited(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 most-cited documents and their edge counts."""
-    return sim.top_cited(combine_relations(spark, tables_dir))
+    return sim.top_cited(_edges(spark, tables_dir))
 
 
 def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -541,4 +558,4 @@ def streaming_directive_refresh(spark: SparkSession, tables_dir: str) -> DataFra
 
 def attachment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region, how many published laws have (editable) attachments."""
-    return reports.attachment_coverage(combine_info(spark, tables_dir), combine_downloads(spark, tables_dir))
+    return reports.attachment_coverage(combine_info(spark, tables_dir), _links(spark, tables_dir))

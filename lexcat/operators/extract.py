@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexcat.functions.dates import directive_date, law_date, parse_dmy
-from lexcat.functions.html import parse_pages, spread
+from lexcat.functions.html import parse_pages
 from lexcat.functions.text import squish
 from lexcat.functions.urls import (
     DIRECTIVE_SITE,
@@ -274,7 +274,7 @@ def latest_parsed(captures: DataFrame, kinds: list[str]) -> DataFrame:
         w = Window.partitionBy("url", "kind").orderBy(F.col("fetched_at").desc(), F.col("capture_id").desc())
         winners = usable_pages.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
         return parse_pages(winners)
-    pages = parse_pages(spread(usable_pages))
+    pages = parse_pages(usable_pages)
     cols = ["capture_id", "fetched_at", "source", "region_code", "page_no", "page"]
     best = pages.groupBy("url", "kind").agg(
         F.max_by(F.struct(*cols), F.struct("fetched_at", "capture_id")).alias("_c")
@@ -288,7 +288,7 @@ def assemble_laws(captures: DataFrame) -> DataFrame:
     Each tab is the latest usable capture of that kind, or NULL.  The three
     tabs of a law meet in one aggregation by url, after parsing.
     """
-    pages = parse_pages(spread(captures.filter(F.col("kind").isin(LAW_KINDS) & usable(F.col("html")))))
+    pages = parse_pages(captures.filter(F.col("kind").isin(LAW_KINDS) & usable(F.col("html"))))
     order = F.struct("fetched_at", "capture_id")
     tab = F.struct("capture_id", "fetched_at", "page")
 
@@ -351,18 +351,21 @@ def law_fallback(captures: DataFrame) -> DataFrame:
     return rows.select(*_info_row(F.col("url"), fallback_fields(F.col("text.page"))))
 
 
-ATTACHMENT_PATTERN = r"downloadfile\('.*?',\s*'(.*?)'\)"
+# The page script that opens a file; its second argument is the file's path.
+DOWNLOAD_CALL = "downloadfile("
 
 
 def attachment_rows(laws: DataFrame, page: str = "page") -> DataFrame:
     """Attachment files (url, pos, download_url, priority) from parsed
     properties tabs in column `page`."""
     links = laws.select("url", F.posexplode(F.col(f"{page}.attachments")).alias("pos", "href"))
-    path = F.regexp_replace(F.regexp_extract(F.col("href"), ATTACHMENT_PATTERN, 1), r"(?U)^\s+|\s+$", "")
+    arguments = F.substring_index(F.col("href"), DOWNLOAD_CALL, -1)
+    quoted = F.regexp_extract_all(arguments, F.lit("'([^']*)'"), 1)
+    path = F.regexp_replace(F.get(quoted, F.lit(1)), r"(?U)^\s+|\s+$", "")
     ext = F.lower(F.substring_index(F.col("path"), ".", -1))
     prio = F.create_map(*[x for k, v in ATTACHMENT_PRIORITY.items() for x in (F.lit(k), F.lit(v))])
     out = (
-        links.filter(F.col("href").rlike(ATTACHMENT_PATTERN))
+        links.filter(F.col("href").contains(DOWNLOAD_CALL))
         .withColumn("path", path)
         .withColumn("priority", prio[ext])
         .filter(F.col("priority").isNotNull())

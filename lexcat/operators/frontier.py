@@ -7,6 +7,8 @@ urls that failed before.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,7 +94,16 @@ def share_in_tenths(part, whole):
     return (q + F.when(up, 1).otherwise(0)).cast("double")
 
 
-def first_page_totals(captures: DataFrame, totals: DataFrame) -> DataFrame:
+def _totals_of(captures: DataFrame, chosen: DataFrame, read_totals: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`chosen(capture_id, ...)` with `total_docs`; only the chosen pages are parsed.
+
+    There is one chosen page per listing region, so they are broadcast.
+    """
+    pages = captures.join(F.broadcast(chosen.select("capture_id")), "capture_id", "left_semi")
+    return chosen.join(read_totals(pages).select("capture_id", "total_docs"), "capture_id")
+
+
+def first_page_totals(captures: DataFrame, read_totals: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Per (source, region_code): the total reported by the latest usable
     capture among its listing urls with the smallest page number."""
     latest = latest_capture_ids(captures, ["law_list", "directive_list"])
@@ -106,7 +117,7 @@ def first_page_totals(captures: DataFrame, totals: DataFrame) -> DataFrame:
     chosen = cands.groupBy("source", "region_code").agg(
         F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id")
     )
-    return chosen.join(totals.select("capture_id", "total_docs"), "capture_id").select(
+    return _totals_of(captures, chosen, read_totals).select(
         "source", "region_code", "total_docs"
     )
 
@@ -121,7 +132,9 @@ def page_plan(first_totals: DataFrame) -> DataFrame:
     )
 
 
-def regional_law_count(directory: DataFrame, captures: DataFrame, totals: DataFrame) -> DataFrame:
+def regional_law_count(
+    directory: DataFrame, captures: DataFrame, read_totals: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Documents each directory region's listing reports, and the total."""
     regions = directory.select("region_code").distinct()
     latest = latest_capture_ids(captures, ["law_list"]).filter(F.col("region_code").isNotNull())
@@ -131,8 +144,7 @@ def regional_law_count(directory: DataFrame, captures: DataFrame, totals: DataFr
     chosen = cands.groupBy("_rc").agg(F.max_by("capture_id", F.struct("fetched_at", "capture_id")).alias("capture_id"))
     per_region = (
         regions.withColumn("_rc", F.lower("region_code"))
-        .join(chosen, "_rc")
-        .join(totals.select("capture_id", "total_docs"), "capture_id")
+        .join(_totals_of(captures, chosen, read_totals), "_rc")
         .select("region_code", "total_docs")
     )
     grand = per_region.agg(F.coalesce(F.sum("total_docs"), F.lit(0)).cast("long").alias("total_docs")).select(

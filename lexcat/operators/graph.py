@@ -10,6 +10,8 @@ map-side partial aggregation of every `groupBy`.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def _filled(c: Column) -> Column:
 
 # ------------------------------------------------------------ components
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     `nodes(item_id)` and `edges(src, dst)` (undirected).  Each round every
@@ -51,7 +53,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     labels = nodes.select("item_id").distinct().select(
         F.col("item_id"), node_order(F.col("item_id")).alias("label")
     ).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
+    while True:
         offers = und.join(labels.withColumnRenamed("item_id", "src"), "src").select(
             F.col("dst").alias("item_id"), "label"
         )
@@ -93,12 +95,12 @@ def relation_components(info: DataFrame, relations: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ PageRank
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-13, max_rounds: int = 1000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-9) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all nodes.
 
     `edges(src, dst)` distinct, no self loops.  Power iteration until the
-    largest change of any rank is below `tol` (ranks sum to 1, so this is far
-    inside a relative error of 1e-6).  Returns (item_id, rank).
+    largest relative change of any rank is below `tol`, which leaves a relative
+    error far below 1e-6 however small the ranks are.  Returns (item_id, rank).
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -111,7 +113,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-13, max
     ranks = nodes.join(outdeg.withColumnRenamed("src", "item_id"), "item_id", "left").select(
         "item_id", F.coalesce(F.col("outdeg"), F.lit(0)).alias("outdeg"), F.lit(1.0 / n).alias("rank")
     ).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         dangling = ranks.filter(F.col("outdeg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d"))
         contrib = (
             e.join(ranks.filter(F.col("outdeg") > 0).select(F.col("item_id").alias("src"), "rank", "outdeg"), "src")
@@ -131,7 +133,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-13, max
             )
             .checkpoint(eager=True)
         )
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old"))).first()[0]
         ranks = new.drop("_old")
         if delta is None or delta < tol:
             break
@@ -150,7 +152,7 @@ def citation_rank(relations: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ replacement chains
 
-def replacement_chains(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def replacement_chains(edges: DataFrame) -> DataFrame:
     """For each node, the terminal nodes (no outgoing edge) reachable from it
     in one or more steps, with the shortest number of hops.
 
@@ -163,7 +165,7 @@ def replacement_chains(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     visited = e.select(F.col("src").alias("start"), F.col("dst").alias("node"), F.lit(1).alias("hops"))
     visited = visited.checkpoint(eager=True)
     frontier = visited
-    for round_no in range(2, max_rounds + 2):
+    for round_no in count(2):
         step = frontier.join(e.withColumnRenamed("src", "node"), "node").select(
             "start", F.col("dst").alias("node"), F.lit(round_no).alias("hops")
         ).distinct()

@@ -11,7 +11,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import (
     IDF,
-    CountVectorizer,
     HashingTF,
     IndexToString,
     NGram,
@@ -20,7 +19,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexcat.functions.text import match_key, utrim
@@ -33,7 +32,6 @@ REG = 1e-3
 HELD_OUT_DIGIT = "0"
 TOPICS = 12
 TOPIC_TERMS = 8
-TOPIC_VOCABULARY = 5000
 
 
 # Leading words of a title, which usually name its document type.
@@ -89,6 +87,18 @@ def doc_type_classifier(info: DataFrame) -> DataFrame:
     return scored.select("region_id", "item_id", "predicted_type")
 
 
+def _telling_words(titles: DataFrame) -> DataFrame:
+    """(topic, topic_terms): the TOPIC_TERMS words that are most over-represented in each topic's titles."""
+    uses = titles.select("topic", F.explode("_words").alias("term")).groupBy("topic", "term").agg(F.count(F.lit(1)).alias("n"))
+    totals = uses.groupBy("term").agg(F.sum("n").alias("all"))
+    weight = F.col("n") * F.col("n") / F.col("all")
+    rank = F.row_number().over(Window.partitionBy("topic").orderBy(weight.desc(), "term"))
+    top = uses.join(totals, "term").withColumn("rank", rank).filter(F.col("rank") <= TOPIC_TERMS)
+    return top.groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("_t")).select(
+        "topic", F.transform("_t", lambda x: x["term"]).alias("topic_terms")
+    )
+
+
 def title_topic_clusters(info: DataFrame, k: int = TOPICS) -> DataFrame:
     """Topic of every law title, from an LDA model over title words.
 
@@ -99,29 +109,18 @@ def title_topic_clusters(info: DataFrame, k: int = TOPICS) -> DataFrame:
         F.col("_key").isNotNull()
     )
     tok = Tokenizer(inputCol="_key", outputCol="_words")
-    cv = CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=TOPIC_VOCABULARY, minDF=2.0)
+    counts = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=FEATURES)
     idf = IDF(inputCol="_counts", outputCol="_features")
-    lda = LDA(k=k, maxIter=20, seed=7, optimizer="online", featuresCol="_features", topicDistributionCol="_dist")
-    model = Pipeline(stages=[tok, cv, idf, lda]).fit(base)
-    vocab = model.stages[1].vocabulary
-    spark = info.sparkSession
-    # The vocabulary is capped at TOPIC_VOCABULARY words, so it may be broadcast.
-    words = spark.createDataFrame(list(enumerate(vocab)), "term_index int, term string")
-    topics = model.stages[-1].describeTopics(TOPIC_TERMS).select(
-        F.col("topic").cast("int").alias("topic"), F.posexplode("termIndices").alias("rank", "term_index")
-    )
-    terms = (
-        topics.join(F.broadcast(words), "term_index")
-        .groupBy("topic")
-        .agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("_t"))
-        .select("topic", F.transform("_t", lambda x: x["term"]).alias("topic_terms"))
-    )
+    # Every round fits on all titles.
+    lda = LDA(k=k, maxIter=20, seed=7, optimizer="online", subsamplingRate=1.0, featuresCol="_features",
+              topicDistributionCol="_dist")
+    model = Pipeline(stages=[tok, counts, idf, lda]).fit(base)
     scored = model.transform(base).withColumn("_p", vector_to_array(F.col("_dist")))
     best = scored.select(
-        "region_id", "item_id", "title",
+        "region_id", "item_id", "title", "_words",
         (F.array_position(F.col("_p"), F.array_max(F.col("_p"))) - 1).cast("int").alias("topic"),
         F.array_max("_p").alias("topic_weight"),
     )
-    return best.join(F.broadcast(terms), "topic", "left").select(
+    return best.join(F.broadcast(_telling_words(best)), "topic", "left").select(
         "region_id", "item_id", "title", "topic", "topic_weight", "topic_terms"
     )

@@ -15,7 +15,7 @@ from lexcat.functions import sqltext as _q
 from lexcat.functions.text import file_name, null_if_missing
 from lexcat.operators.dedup import best_record, item_key, keep_last
 from lexcat.operators.ids import serial_ids
-from lexcat.schemas import DIRECTIVE_FIELDS, DOWNLOAD_FIELDS, LAW_FIELDS, RELATION_FIELDS
+from lexcat.schemas import DIRECTIVE_FIELDS, DOWNLOAD_FIELDS, LAW_FIELDS, RELATION_FIELDS, RELATION_KEY
 
 MERGED_OUTPUT = "merged_result.csv"
 ORDER = ["batch_seq", "row_seq"]
@@ -51,17 +51,38 @@ def consolidate_laws(law_rows: DataFrame) -> DataFrame:
     return consolidate_laws_ordered(law_rows).select("mode", *LAW_FIELDS)
 
 
+def last_relations(relation_rows: DataFrame) -> DataFrame:
+    """Last edge per (mode, region, item, target, type), not numbered."""
+    last = keep_last(chunk_rows(relation_rows), ["mode", *RELATION_KEY], ORDER)
+    return last.select("mode", *RELATION_FIELDS, *ORDER)
+
+
+def last_downloads(download_rows: DataFrame) -> DataFrame:
+    """Last link per (mode, item, link), not numbered."""
+    last = keep_last(chunk_rows(download_rows), ["mode", "item_id", "download_url"], ORDER)
+    return last.select("mode", *DOWNLOAD_FIELDS, *ORDER)
+
+
+def relation_edges(relation_rows: DataFrame) -> DataFrame:
+    """The edges of both modes for reports that need no ids."""
+    return _nullify(last_relations(relation_rows), RELATION_FIELDS).select(*RELATION_FIELDS)
+
+
+def download_links(download_rows: DataFrame) -> DataFrame:
+    """The attachment links of both modes, last per (region, item, link), for reports that need no ids."""
+    links = _nullify(last_downloads(download_rows), DOWNLOAD_FIELDS).withColumn("_mode_rank", mode_rank())
+    return keep_last(links, ["region_id", "item_id", "download_url"], ["_mode_rank", *ORDER]).select(*DOWNLOAD_FIELDS)
+
+
 def consolidate_relations(relation_rows: DataFrame) -> DataFrame:
     """Last edge per (mode, region, item, target, type); ids 1..N per mode."""
-    last = keep_last(chunk_rows(relation_rows), ["mode", *RELATION_FIELDS], ORDER)
-    numbered = serial_ids(last.select("mode", *RELATION_FIELDS, *ORDER), ORDER, group=["mode"])
+    numbered = serial_ids(last_relations(relation_rows), ORDER, group=["mode"])
     return _nullify(numbered.select("mode", "id", *RELATION_FIELDS), RELATION_FIELDS)
 
 
 def consolidate_downloads(download_rows: DataFrame) -> DataFrame:
     """Last link per (mode, item, link); ids 1..N per mode."""
-    last = keep_last(chunk_rows(download_rows), ["mode", "item_id", "download_url"], ORDER)
-    numbered = serial_ids(last.select("mode", *DOWNLOAD_FIELDS, *ORDER), ORDER, group=["mode"])
+    numbered = serial_ids(last_downloads(download_rows), ORDER, group=["mode"])
     return _nullify(numbered.select("mode", "id", *DOWNLOAD_FIELDS), DOWNLOAD_FIELDS)
 
 
@@ -167,7 +188,7 @@ _REL = "region_id, item_id, new_doc_code, relation_item_id, relation_type"
 CONSOLIDATE_RELATIONS_SQL = f"""
 WITH last AS (
   SELECT * FROM relation_rows WHERE {_NOT_MERGED}
-  QUALIFY row_number() OVER (PARTITION BY mode, {_REL} ORDER BY batch_seq DESC, row_seq DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY mode, region_id, item_id, relation_item_id, relation_type ORDER BY batch_seq DESC, row_seq DESC) = 1
 )
 SELECT mode, row_number() OVER (PARTITION BY mode ORDER BY batch_seq, row_seq) AS id,
        {_q.nullified(_REL.split(', '))}

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lexcat.operators import extract as ex
 from lexcat.operators.dedup import best_record, item_key, keep_last
 from lexcat.operators.ids import serial_ids
-from lexcat.schemas import DIRECTIVE_FIELDS, DOWNLOAD_FIELDS, LAW_FIELDS, RELATION_FIELDS
+from lexcat.schemas import DIRECTIVE_FIELDS, DOWNLOAD_FIELDS, LAW_FIELDS, RELATION_FIELDS, RELATION_KEY
 from lexcat.session import checkpoint_dir
 from lexcat.sources.tables import read_table
 
@@ -100,7 +100,7 @@ class LawHarvest:
     def relations(self) -> DataFrame:
         """Edges of accepted targets, last per edge key, ids 1..N."""
         edges = self.details.relations().join(self._first_seen(), "url")
-        edges = keep_last(edges, RELATION_FIELDS, ["_o", "pos"]).select("_o", "pos", *RELATION_FIELDS)
+        edges = keep_last(edges, RELATION_KEY, ["_o", "pos"]).select("_o", "pos", *RELATION_FIELDS)
         return serial_ids(edges, ["_o", "pos"]).select("id", *RELATION_FIELDS)
 
     def downloads(self) -> DataFrame:

@@ -16,6 +16,8 @@ from lexcat.schemas import DIRECTIVE_FIELDS, DOWNLOAD_FIELDS, LAW_FIELDS, RELATI
 
 # The value written for a missing field in published files.
 MISSING = "-"
+# Values are written as they are: edge spaces stay, and quotes are doubled as in other CSV tools.
+FAITHFUL = {"emptyValue": "", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 TABLE_NAMES = ["law_info", "law_relation", "law_download", "directive_info"]
 
 
@@ -67,18 +69,18 @@ def write_catalogue(catalogue: Catalogue, out_dir: str, mode: str = "overwrite")
             .write.mode(mode)
             .option("header", True)
             .option("encoding", "UTF-8")
-            .option("emptyValue", "")
+            .options(**FAITHFUL)
             .csv(path)
         )
         paths[name] = path
     return paths
 
 
-def publish_summary(spark: SparkSession, catalogue: Catalogue) -> DataFrame:
-    """Row count of each published table and whether it was produced."""
+def publish_summary(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row count of each table by name, and whether it was produced."""
     parts = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-        for name, df in catalogue.tables().items()
+        for name, df in tables.items()
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -88,4 +90,5 @@ def publish_summary(spark: SparkSession, catalogue: Catalogue) -> DataFrame:
 
 def read_published(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a published table back with its schema ('-' stays text)."""
-    return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
+    reader = spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").option("multiLine", True)
+    return reader.options(**FAITHFUL).csv(path)

@@ -30,6 +30,8 @@ DIRECTIVE_FIELDS = [
     "signer", "title", "download_url", "url",
 ]
 RELATION_FIELDS = ["region_id", "item_id", "new_doc_code", "relation_item_id", "relation_type"]
+# An edge keeps its identity when its law's code changes.
+RELATION_KEY = ["region_id", "item_id", "relation_item_id", "relation_type"]
 DOWNLOAD_FIELDS = ["region_id", "item_id", "doc_code", "download_url"]
 
 PAGE_KINDS = [

@@ -26,8 +26,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs that must cut lineage (gapless ids, iterative graph jobs, streams)
-    write there.  It is read from the session; the library never invents a
-    machine-local folder.
+    write there.  It is read from the session; if none is set, a folder under
+    the warehouse is used, which the cluster shares as well.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
@@ -37,17 +37,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    if sc.master.startswith("local"):
-        # A single-machine session has no shared folder; a fresh private
-        # folder is as durable as its executors.
-        import tempfile
-
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="lexcat-checkpoints-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError(
-        "no checkpoint folder: set spark.checkpoint.dir (or call "
-        "SparkContext.setCheckpointDir) to a folder shared by the cluster"
-    )
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
