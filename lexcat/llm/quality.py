@@ -34,24 +34,19 @@ def with_statistics(docs: DataFrame) -> tuple[DataFrame, list[str]]:
     All are defined for every text: a null text counts as empty, and shares of
     an empty text are 0.
     """
-    words = F.filter(F.split(F.coalesce("text", F.lit("")), r"\s+"), lambda w: w != "")
-    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line != "")
     text = F.coalesce("text", F.lit(""))
+    # ASCII classes: the expressions run over every character of the corpus.
     counted = docs.withColumns({
-        "_words": words,
-        "_lines": lines,
+        "_words": F.filter(F.split(text, r"\s+"), lambda w: w != ""),
         "_chars": F.length(text),
-        "_upper": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "_digit": F.regexp_count(text, F.lit(r"\p{Nd}")),
-        "_odd": F.regexp_count(text, F.lit(r"[^\p{L}\p{Nd}\s.,;:'\"()-]")),
-        "_ends": F.regexp_count(text, F.lit(r"[.!?](?=\s|$)")),
+        "_upper": F.regexp_count(text, F.lit("[A-Z]")),
+        "_digit": F.regexp_count(text, F.lit("[0-9]")),
+        "_odd": F.regexp_count(text, F.lit(r"[#$%&*!|~^_=+<>@/\\{}\[\]]")),
     })
     counted = counted.withColumns({
         "_n_words": F.size("_words"),
-        "_n_lines": F.size("_lines"),
         "_kinds": F.size(F.array_distinct("_words")),
-        "_line_kinds": F.size(F.array_distinct("_lines")),
-    }).drop("_words", "_lines")
+    }).drop("_words")
 
     def share(part: str, whole: str) -> Column:
         return F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(0.0)
@@ -59,13 +54,10 @@ def with_statistics(docs: DataFrame) -> tuple[DataFrame, list[str]]:
     statistics = {
         "s_words": F.log1p("_n_words"),
         "s_word_length": share("_chars", "_n_words"),
-        "s_line_words": share("_n_words", "_n_lines"),
         "s_distinct_words": share("_kinds", "_n_words"),
-        "s_distinct_lines": share("_line_kinds", "_n_lines"),
         "s_upper": share("_upper", "_chars"),
         "s_digit": share("_digit", "_chars"),
         "s_symbol": share("_odd", "_chars"),
-        "s_sentence_ends": share("_ends", "_n_words"),
     }
     helpers = [c for c in counted.columns if c.startswith("_") and c not in docs.columns]
     return counted.withColumns(statistics).drop(*helpers), list(statistics)
@@ -125,7 +117,7 @@ def fit_rules(labelled: DataFrame, names: list[str]) -> RuleModel:
         return RuleModel(0.0, ())
     held = labelled.select("label", *[rule.holds().alias(f"r{i}") for i, rule in enumerate(rules)])
     held = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="features").transform(held)
-    lasso = LogisticRegression(regParam=LASSO, elasticNetParam=1.0, standardization=False, maxIter=60, tol=1e-4).fit(held)
+    lasso = LogisticRegression(regParam=LASSO, elasticNetParam=1.0, standardization=False, maxIter=30, tol=1e-4).fit(held)
     kept = [(rule, float(w)) for rule, w in zip(rules, lasso.coefficients.toArray()) if w]
     return RuleModel(float(lasso.intercept), tuple(kept))
 
@@ -151,7 +143,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> RuleModel:
     """Learn from `labels(doc_id, label)`, where 1 marks a good document."""
     checkpoint_dir(docs.sparkSession)
     measured, names = with_statistics(labelled_sample(docs, labels))
-    return fit_rules(measured.select("label", *names).coalesce(2).checkpoint(), names)
+    return fit_rules(measured.select("label", *names).checkpoint().coalesce(2), names)
 
 
 def score_quality(docs: DataFrame, model: RuleModel) -> DataFrame:
