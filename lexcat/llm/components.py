@@ -8,32 +8,44 @@ from pyspark.sql import functions as F
 from lexcat.session import checkpoint_dir
 
 
+def _to_roots(parents: DataFrame) -> DataFrame:
+    """Let every node of `parents(node, component)` name the root of its tree.
+
+    Each round doubles the distance that a node looks ahead.
+    """
+    while True:
+        above = parents.select(F.col("node").alias("via"), F.col("component").alias("next"))
+        step = parents.join(above, F.col("component") == F.col("via")).select("node", "component", "next").checkpoint()
+        parents = step.select("node", F.col("next").alias("component"))
+        if step.filter("component != next").isEmpty():
+            return parents
+
+
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of `edges(a, b)` can reach.
 
-    Every round a node adopts the smallest label among its own and its
-    neighbours', then the label of the node which that label names, so long
-    chains shrink fast.  The loop ends when a round changes nothing.  Each
-    round is a checkpoint in the shared folder, so a lost executor repeats one
-    round at most.  Returns (node, component), one row per node; nodes without
-    an edge are absent, and an empty graph gives an empty table.
+    Every node first names the smallest among itself and its neighbours.  The
+    trees that this forms shrink to their roots, edges inside a tree go, and
+    the rest is done again between the roots, so that a dense group's many
+    edges are read once.  Each step is a checkpoint in the shared folder.
+    Returns (node, component), one row per node; nodes without an edge to
+    another node are absent, and an empty graph gives an empty table.
     """
     checkpoint_dir(edges.sparkSession)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.filter(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
-    labels = labels.select("node", F.least("node", "component").alias("component")).checkpoint()
-    while True:
-        offers = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("offer"))
-        best = labels.join(offers, F.col("node") == F.col("a")).select(
-            "node", F.col("component").alias("old"), F.least("component", "offer").alias("best")
-        )
-        named = labels.select(F.col("node").alias("via"), F.col("component").alias("jump"))
-        step = (
-            best.join(named, F.col("best") == F.col("via"))
-            .select("node", "old", F.least("best", "jump").alias("component"))
-            .checkpoint()
-        )
-        labels = step.select("node", "component")
-        if step.filter("component != old").isEmpty():
-            return labels
+    found = None
+    rest = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct().checkpoint()
+    while found is None or not rest.isEmpty():
+        both = rest.unionByName(rest.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        nearest = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("smallest"))
+        roots = _to_roots(nearest.select("node", F.least("node", "smallest").alias("component")).checkpoint())
+        above = roots.select(F.col("node").alias("via"), F.col("component").alias("root"))
+        if found is None:
+            found = roots
+        else:
+            found = found.join(above, F.col("component") == F.col("via"), "left").select(
+                "node", F.coalesce("root", "component").alias("component")
+            ).checkpoint()
+        ends = rest.join(above, F.col("a") == F.col("via")).select(F.col("root").alias("a"), "b")
+        ends = ends.join(above, F.col("b") == F.col("via")).select("a", F.col("root").alias("b"))
+        rest = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct().checkpoint()
+    return found

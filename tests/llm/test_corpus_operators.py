@@ -37,6 +37,18 @@ def test_fingerprint_of_a_text():
     assert simhash.text_fingerprint(None, 4) == simhash.text_fingerprint(" \n", 4) == 0
 
 
+def test_components_of_a_random_graph(spark):
+    rng = random.Random(5)
+    pairs = [(rng.randrange(300), rng.randrange(300)) for _ in range(200)]
+    groups = {n: {n} for pair in pairs for n in pair if pair[0] != pair[1]}
+    for a, b in pairs:
+        if a != b:
+            joined = groups[a] | groups[b]
+            groups.update(dict.fromkeys(joined, joined))
+    got = components.smallest_reachable(spark.createDataFrame(pairs, "a long, b long")).collect()
+    assert {r["node"]: r["component"] for r in got} == {n: min(g) for n, g in groups.items()}
+
+
 @pytest.mark.parametrize("distance", [0, 1, 4, 7])
 def test_linked_pairs_equal_all_pairs(spark, distance):
     rng = random.Random(distance)
