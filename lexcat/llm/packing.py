@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
+from string import punctuation as PUNCTUATION
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Characters of the different words whose ids a task keeps at once.
-CACHED_CHARS = 4_000_000
+CACHED_CHARS = 6_000_000
+# Characters of the texts whose new words are looked for together, and new words that are encoded in one call.
+GROUP_CHARS, JOINED_WORDS = 1_000_000, 512
 # Bins that a packing task keeps open.
 OPEN_BINS = 1024
 
@@ -25,28 +29,70 @@ OPEN_BINS = 1024
 class WordIds:
     """Token ids of texts, as little-endian 32-bit integers, with a cache by word.
 
-    For tokenizers whose tokens never cross a space or line break, and that
-    drop white space: a text then has the ids of its words, one after another.
+    For tokenizers whose tokens never cross a space or line break, nor go from
+    a letter or digit to punctuation, and that drop white space: a text then has
+    the ids of its words, one after another, and a word those of its parts.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
+        special = [t for t in self.tokenizer.get_added_tokens_decoder().items() if t[1].special]
+        self.break_id, self.break_text = (special[-1][0], special[-1][1].content) if special else (None, "")
+        self.special = tuple(t.content for _, t in special)
         self.known, self.held = {"": b""}, 0
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words without special tokens; many are encoded in one call, with a special token after each."""
+        if self.break_id is None:
+            return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        found = []
+        for at in range(0, len(words), JOINED_WORDS):
+            joined = self.break_text.join([*words[at : at + JOINED_WORDS], ""])
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            data, ends = ids.tobytes(), (np.flatnonzero(ids == self.break_id) * 4).tolist()
+            found += [data[start:end] for start, end in zip([0, *(e + 4 for e in ends)], ends)]
+        return found
+
+    def _learn(self, words: set[str]) -> None:
+        whole, parts = {w for w in words if any(s in w for s in self.special)}, {}
+        for word in words - whole:
+            if (core := word.rstrip(PUNCTUATION)) != word and core[-1:].lower().isalnum():
+                parts[word] = core, word[len(core) :]
+        needed = {part for pair in parts.values() for part in pair}.union(words.difference(parts, whole)).difference(self.known)
+        new = list(needed)
+        self.known.update(zip(new, self._encode_words(new)))
+        for word in whole:
+            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        for word, (core, tail) in parts.items():
+            self.known[word] = self.known[core] + self.known[tail]
+        self.held += sum(map(len, needed)) + sum(map(len, parts)) + sum(map(len, whole))
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
+        group, size = [], 0
         for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            new = list(set(words).difference(self.known))
-            if new:
-                if self.held > CACHED_CHARS:
-                    self.known, self.held, new = {"": b""}, 0, list(set(words) - {""})
-                self.held += sum(map(len, new))
-                found = self.tokenizer.encode_batch(new, add_special_tokens=False)
-                self.known.update(zip(new, [np.array(e.ids, "<u4").tobytes() for e in found]))
+            group.append(text.replace("\n", " ").split(" "))
+            size += len(text)
+            if size >= GROUP_CHARS:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[list[str]]) -> Iterator[bytes]:
+        used = set().union(*texts)
+        if self.held > CACHED_CHARS:
+            self.known, self.held = {"": b""}, 0
+        self._learn(used.difference(self.known))
+        for words in texts:
             yield b"".join(map(self.known.__getitem__, words))
 
 
+@cache
+def word_ids(path: str) -> WordIds:
+    """One per Python worker, so that its next tasks know the words already."""
+    return WordIds(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id: int = 1) -> DataFrame:
     """Cut the tokens of every document into pieces of at most `length`.
 
@@ -58,7 +104,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_i
     """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_path)
+        words = word_ids(tokenizer_path)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             # A slice at a time: the ids of a batch of long texts would need several times its memory.

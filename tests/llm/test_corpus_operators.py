@@ -112,6 +112,16 @@ def test_pieces_equal_the_tokenizer(spark):
         assert [r["start"] for r in own] == list(range(0, len(ids), 4096)) and all(r["length"] == 4096 for r in own[:-1])
 
 
+def test_cached_words_equal_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words, tokenizer = packing.WordIds(path), Tokenizer.from_file(path)
+    # Odd words made up for the test: special tokens, letters that lower-case to two characters, joined punctuation.
+    texts = ["a<|endoftext|>b c.. <|startoftext|>.", "don't. it's!! x's' 'ere'", "é. a≠ b….. 12,3. ²!", "ΑΣ. ΣΑΣ İ. \u0301a", "<|endoftext| \t\r\n", ""]
+    for _ in range(2):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(texts)]
+        assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_is_gapless_and_tight(spark):
     rng = random.Random(1)
     lengths = [rng.choice([rng.randint(1, 300), rng.randint(300, 1000), 1000]) for _ in range(3000)]
