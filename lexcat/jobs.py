@@ -28,7 +28,7 @@ from lexcat.plans import refresh as rf
 from lexcat import schemas
 from lexcat.schemas import DIRECTIVE_FIELDS, LAW_FIELDS
 from lexcat.session import checkpoint_dir
-from lexcat.sources.tables import optional_table, read_table
+from lexcat.sources.tables import optional_table, read_table, table_path
 from lexcat.streaming import streams as st
 
 LAW_ROW_COLS = ["row_seq", "batch_seq", "chunk", "mode", *LAW_FIELDS]
@@ -207,6 +207,20 @@ def relation_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.relation_type_counts(_edges(spark, tables_dir))
 
 
+def relation_reciprocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-references whose opposite edge is missing."""
+    edges = _edges(spark, tables_dir).unionByName(
+        spark.read.parquet(table_path(tables_dir, "relation_rereads")), allowMissingColumns=True
+    )
+    return reports.relation_reciprocity(edges, combine_info(spark, tables_dir))
+
+
+def region_refresh_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between a region's newest listing capture and the newest batch that added one of its laws."""
+    batches = spark.read.parquet(table_path(tables_dir, "batches"))
+    return reports.region_refresh_lag(_captures(spark, tables_dir), chunk_scan(spark, tables_dir), batches)
+
+
 def issuer_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published laws per issuing body and year of issue."""
     return reports.issuer_year_counts(combine_info(spark, tables_dir))
@@ -420,6 +434,18 @@ def law_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rf.law_refresh(rf.Inputs.read(spark, tables_dir)).catalogue.select("mode", *LAW_FIELDS)
 
 
+def relation_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored cross-reference edges with those of every law that the refresh extracts."""
+    inp = rf.Inputs.read(spark, tables_dir)
+    return rf.relation_refresh(inp, rf.law_refresh(inp)).catalogue
+
+
+def attachment_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored attachment links with those of every law that the refresh extracts."""
+    inp = rf.Inputs.read(spark, tables_dir)
+    return rf.attachment_refresh(inp, rf.law_refresh(inp)).catalogue
+
+
 def directive_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The directive table refreshed from the newest pages and the failed ledger."""
     return rf.directive_refresh(rf.Inputs.read(spark, tables_dir)).catalogue

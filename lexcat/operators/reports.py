@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexcat.functions.dates import iso_date
 from lexcat.functions import sqltext as _q
-from lexcat.functions.text import match_key, squish, utrim
+from lexcat.functions.text import is_missing, match_key, nfc, squish, utrim
 
 
 def dangling_relations(info: DataFrame, relations: DataFrame) -> DataFrame:
@@ -114,6 +114,68 @@ def stale_documents(info: DataFrame, captures: DataFrame, days: int = 90) -> Dat
     )
 
 
+# Relation types and their opposites: an edge of one type is answered by one of the other.
+OPPOSITE_TYPES = {
+    "Văn bản thay thế": "Văn bản bị thay thế",
+    "Văn bản sửa đổi bổ sung": "Văn bản bị sửa đổi bổ sung",
+    "Văn bản hướng dẫn": "Văn bản được hướng dẫn",
+    "Văn bản liên quan cùng nội dung": "Văn bản liên quan cùng nội dung",
+}
+
+
+def relation_reciprocity(edges: DataFrame, info: DataFrame) -> DataFrame:
+    """Distinct edges without an edge of the opposite type in the other direction.
+
+    `target_published` tells whether the cited law is in `info`.  Edges of
+    other types or with a missing end are ignored.
+    """
+    pairs = {**OPPOSITE_TYPES, **{b: a for a, b in OPPOSITE_TYPES.items()}}
+    # There are few spellings of a type: normalise each once.
+    kinds = edges.select(F.col("relation_type").alias("_written")).distinct().withColumn("_type", nfc(squish(F.col("_written"))))
+    opposite = F.create_map(*[F.lit(x) for pair in pairs.items() for x in pair])
+    known = kinds.withColumn("_opposite", opposite[F.col("_type")]).filter("_opposite is not null")
+    typed = (
+        edges.filter(~is_missing(F.col("item_id")) & ~is_missing(F.col("relation_item_id")))
+        .join(known, F.col("relation_type") == F.col("_written"))
+        .select("item_id", "relation_item_id", F.col("_type").alias("relation_type"), F.col("_opposite").alias("missing_type"))
+        .distinct()
+    )
+    answers = typed.select(
+        F.col("relation_item_id").alias("item_id"), F.col("item_id").alias("relation_item_id"),
+        F.col("missing_type").alias("relation_type"),
+    )
+    published = info.select(F.col("item_id").alias("relation_item_id"), F.lit(True).alias("_published")).distinct()
+    return (
+        typed.join(answers, ["item_id", "relation_item_id", "relation_type"], "left_anti")
+        .join(published, "relation_item_id", "left")
+        .select("item_id", "relation_item_id", "relation_type", "missing_type", F.coalesce("_published", F.lit(False)).alias("target_published"))
+    )
+
+
+def region_refresh_lag(captures: DataFrame, law_rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per region, its newest listing capture, the newest batch that added a law, and the days between.
+
+    A law is added by the first batch that holds it; later revisions add nothing.
+    """
+    from lexcat.operators.captures import usable
+
+    listed = (
+        captures.filter((F.col("kind") == "law_list") & usable(F.col("html")))
+        .select(F.lower(utrim(F.col("region_code"))).alias("region_code"), "fetched_at")
+        .groupBy("region_code").agg(F.max("fetched_at").alias("last_listed"))
+    )
+    added = (
+        law_rows.select(F.lower(utrim(F.col("region_id"))).alias("region_code"), F.coalesce("item_id", F.lit("")).alias("item_id"), "batch_seq")
+        .groupBy("region_code", "item_id").agg(F.min("batch_seq").alias("batch_seq"))
+        .groupBy("region_code").agg(F.max("batch_seq").alias("last_added_batch"))
+    )
+    both = listed.join(added, "region_code", "full").filter(~is_missing(F.col("region_code")))
+    started = batches.select(F.col("batch_seq").alias("last_added_batch"), "started_at")
+    return both.join(started, "last_added_batch", "left").select(
+        "region_code", "last_listed", "last_added_batch", F.datediff("last_listed", "started_at").alias("lag_days")
+    )
+
+
 # ------------------------------------------------------------------ result SQL
 
 def _with_tables() -> str:

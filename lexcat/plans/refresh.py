@@ -11,6 +11,7 @@ only the pages of frontier urls reach the Arrow stage.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,9 @@ from lexcat.operators import extract as ex
 from lexcat.operators import frontier as fr
 from lexcat.operators.ids import serial_ids
 from lexcat.plans import consolidate as cons
-from lexcat.schemas import DIRECTIVE_FIELDS, LAW_FIELDS, LAW_ROWS
+from lexcat.schemas import DIRECTIVE_FIELDS, DOWNLOAD_FIELDS, LAW_FIELDS, LAW_ROWS, RELATION_FIELDS, TABLES
 from lexcat.session import checkpoint_dir
-from lexcat.sources.tables import optional_table, read_table
+from lexcat.sources.tables import optional_table, path_exists, read_table
 
 DELTA_CHUNK = "updated_result.csv"
 FRONTIER_ORDER = ["_listed", "_page_no", "_pos", "_list_url", "url"]
@@ -38,17 +39,45 @@ class Inputs:
     # stored rows given are a reduced state rather than everything stored.
     law_base: DataFrame | None = None
     directive_base: DataFrame | None = None
+    relation_rows: DataFrame | None = None
+    download_rows: DataFrame | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, tables_dir: str) -> Inputs:
+    def read(cls, spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_seq: int | None = None) -> Inputs:
+        """The stored tables; with `out_dir`, also what earlier refreshes wrote there.
+
+        Deltas of earlier batches count as stored rows, and the last ledger
+        takes the place of `failed_links`.  Nothing of `batch_seq` or a later
+        batch is read, so that a repeated batch starts from the same state.
+        """
+
+        def stored(name: str) -> DataFrame:
+            rows = optional_table(spark, tables_dir, name)
+            return rows if out_dir is None else rows.unionByName(written_before(spark, f"{out_dir}/{name}_delta", name, batch_seq))
+
+        failed = optional_table(spark, tables_dir, "failed_links")
+        if out_dir is not None:
+            ledgers = written_before(spark, f"{out_dir}/failed_links", "failed_links", batch_seq)
+            last = ledgers.groupBy("source").agg(F.max("batch_seq").alias("batch_seq"))
+            failed = failed.join(last, "source", "left_anti").unionByName(ledgers.join(last, ["source", "batch_seq"], "left_semi"))
         return cls(
             captures=read_table(spark, tables_dir, "page_captures"),
-            law_rows=optional_table(spark, tables_dir, "law_rows"),
-            directive_rows=optional_table(spark, tables_dir, "directive_rows"),
-            failed_links=optional_table(spark, tables_dir, "failed_links"),
+            law_rows=stored("law_rows"),
+            directive_rows=stored("directive_rows"),
+            failed_links=failed,
+            relation_rows=stored("relation_rows"),
+            download_rows=stored("download_rows"),
         )
 
 
+def written_before(spark: SparkSession, path: str, name: str, batch_seq: int | None) -> DataFrame:
+    """Rows that earlier refreshes wrote to `path`, a table like `name` partitioned by batch."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], TABLES[name])
+    rows = spark.read.schema(TABLES[name]).parquet(path).select(*TABLES[name].fieldNames())
+    return rows if batch_seq is None else rows.filter(F.col("batch_seq") < batch_seq)
+
+
 def order_base(stored: DataFrame) -> DataFrame:
     """One row: the largest stored batch_seq (0 when none) and row_seq."""
     return stored.agg(
@@ -79,6 +108,9 @@ class LawRefresh:
     catalogue: DataFrame
     failed: DataFrame
     accepted: DataFrame
+    details: ex.LawDetails
+    # One row with the delta's batch_seq.
+    batch: DataFrame
 
 
 def _listing(captures: DataFrame) -> DataFrame:
@@ -98,15 +130,16 @@ def law_refresh(inp: Inputs, modes: tuple[str, ...] = ("central", "local"), batc
     frontier = ordered_frontier(new, inp.failed_links, list(modes)).checkpoint(eager=True)
 
     wanted = frontier.select("url").distinct()
-    details = ex.LawDetails(None, ex.assemble_laws(inp.captures.join(wanted, "url", "left_semi")))
+    # Read by the info rows, edges, attachments and the ledger: parse the pages once.
+    details = ex.LawDetails(None, ex.assemble_laws(inp.captures.join(wanted, "url", "left_semi")).checkpoint())
     accepted = details.accepted()
     rows = frontier.join(details.info(), "url").select(
-        F.col("source").alias("mode"), *FRONTIER_ORDER, *[f for f in LAW_FIELDS if f != "url"]
+        F.col("source").alias("mode"), *LAW_FIELDS
     )
     base = inp.law_base if inp.law_base is not None else order_base(inp.law_rows)
-    # Delta rows continue the stored row numbering, modes one after another.
+    # Delta rows continue the stored row numbering by url, modes one after another.
     numbered = serial_ids(rows.withColumn("_m", F.array_position(F.array(*[F.lit(m) for m in modes]), F.col("mode"))),
-                          ["_m", *FRONTIER_ORDER], name="_n")
+                          ["_m", "url"], name="_n")
     batch = F.col("_max_batch") + 1 if batch_seq is None else F.lit(batch_seq).cast("long")
     delta = numbered.crossJoin(F.broadcast(base)).select(
         (F.col("_max_row") + F.col("_n")).cast("long").alias("row_seq"),
@@ -118,7 +151,46 @@ def law_refresh(inp: Inputs, modes: tuple[str, ...] = ("central", "local"), batc
     mode_rows = inp.law_rows.filter(F.col("mode").isin(list(modes))).select(*LAW_ROWS.fieldNames())
     catalogue = cons.consolidate_laws_ordered(mode_rows.unionByName(delta))
     failed = frontier.select("source", "url").join(accepted, "url", "left_anti")
-    return LawRefresh(frontier=frontier, delta=delta, catalogue=catalogue, failed=failed, accepted=accepted)
+    return LawRefresh(
+        frontier=frontier, delta=delta, catalogue=catalogue, failed=failed, accepted=accepted,
+        details=details, batch=base.select(batch.alias("batch_seq")),
+    )
+
+
+@dataclass
+class LinkRefresh:
+    delta: DataFrame
+    catalogue: DataFrame
+
+
+# Stands for the delta's batch where rows are ordered: the delta counts as written last.
+LAST_BATCH = (1 << 63) - 1
+
+
+def _link_delta(laws: LawRefresh, rows: DataFrame, stored: DataFrame, fields: list[str]) -> DataFrame:
+    """`rows(url, pos, ...)` of the accepted laws as a delta after the `stored` rows, per mode by url and place."""
+    modes = laws.frontier.select(F.col("source").alias("mode"), "url").distinct()
+    new = modes.join(laws.accepted, "url", "left_semi").join(rows, "url")
+    numbered = serial_ids(new.select("mode", "url", "pos", *fields), ["mode", "url", "pos"])
+    return numbered.crossJoin(F.broadcast(order_base(stored).select("_max_row"))).crossJoin(F.broadcast(laws.batch)).select(
+        (F.col("_max_row") + F.col("id")).alias("row_seq"), "batch_seq",
+        F.concat("mode", F.lit(f"/{DELTA_CHUNK}")).alias("chunk"), "mode", "id", *fields,
+    )
+
+
+def relation_refresh(inp: Inputs, laws: LawRefresh) -> LinkRefresh:
+    """Add the edges of the laws that a refresh accepted; stored edges stay."""
+    delta = _link_delta(laws, laws.details.relations(), inp.relation_rows, RELATION_FIELDS)
+    written = inp.relation_rows.unionByName(delta.withColumn("batch_seq", F.lit(LAST_BATCH)))
+    return LinkRefresh(delta, cons.consolidate_relations(written))
+
+
+def attachment_refresh(inp: Inputs, laws: LawRefresh) -> LinkRefresh:
+    """Add the best attachments of the laws that a refresh accepted; stored links stay."""
+    links = laws.details.downloads().join(laws.details.info().select("url", "region_id", "item_id", "doc_code"), "url")
+    delta = _link_delta(laws, links, inp.download_rows, DOWNLOAD_FIELDS)
+    written = inp.download_rows.unionByName(delta.withColumn("batch_seq", F.lit(LAST_BATCH)))
+    return LinkRefresh(delta, cons.consolidate_downloads(written))
 
 
 @dataclass
@@ -128,6 +200,8 @@ class DirectiveRefresh:
     catalogue: DataFrame
     failed: DataFrame
     extracted: DataFrame
+    # One row with the delta's batch_seq.
+    batch: DataFrame
 
 
 def directive_refresh(inp: Inputs, batch_seq: int | None = None) -> DirectiveRefresh:
@@ -150,7 +224,10 @@ def directive_refresh(inp: Inputs, batch_seq: int | None = None) -> DirectiveRef
     )
     catalogue = cons.consolidate_directives(inp.directive_rows.unionByName(delta))
     failed = frontier.select("url").join(extracted.select("url"), "url", "left_anti")
-    return DirectiveRefresh(frontier=frontier, delta=delta, catalogue=catalogue, failed=failed, extracted=extracted)
+    return DirectiveRefresh(
+        frontier=frontier, delta=delta, catalogue=catalogue, failed=failed, extracted=extracted,
+        batch=base.select(batch.cast("long").alias("batch_seq")),
+    )
 
 
 def refresh_all_info(laws: LawRefresh) -> DataFrame:
@@ -163,7 +240,7 @@ def refresh_all_info(laws: LawRefresh) -> DataFrame:
 
 # ---------------------------------------------------------------- write path
 
-def write_delta(delta: DataFrame, path: str) -> None:
+def write_delta(delta: DataFrame, path: str, partitions: Sequence[str] = ("batch_seq",)) -> None:
     """Append a refresh delta under its batch id.
 
     The write replaces only the batch partition it produces, so rerunning
@@ -173,7 +250,7 @@ def write_delta(delta: DataFrame, path: str) -> None:
     (
         delta.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_seq")
+        .partitionBy(*partitions)
         .parquet(path)
     )
 
@@ -190,31 +267,47 @@ def replace_ledger(failed: DataFrame, previous: DataFrame) -> DataFrame:
     return now.unionByName(kept)
 
 
+def write_ledger(failed: DataFrame, previous: DataFrame, source: str, batch: DataFrame, path: str) -> None:
+    """Write a source's ledger after a run under the run's batch id."""
+    urls = replace_ledger(failed, previous.filter(F.col("source") == source))
+    rows = urls.withColumns({"source": F.lit(source), "recorded_at": F.current_timestamp()}).crossJoin(F.broadcast(batch))
+    write_delta(rows, path, ["batch_seq", "source"])
+
+
 def run_law_refresh(spark: SparkSession, tables_dir: str, out_dir: str, batch_seq: int | None = None) -> LawRefresh:
-    """Refresh both law modes and write the delta, ledgers and stats.
+    """Refresh both law modes on top of all earlier refreshes written to `out_dir`.
 
-    The delta goes under its batch id (rerunning the same batch replaces
-    it); each mode's failed ledger is replaced by this run's failures, or
-    kept when nothing failed; the catalogue of each mode is rewritten.
+    Writes the new info rows, edges and attachments under their batch id
+    (rerunning a batch replaces them), each mode's ledger of failed urls under
+    the same id, the refreshed tables, and the success report.
     """
-    inp = Inputs.read(spark, tables_dir)
-    r = law_refresh(inp, batch_seq=batch_seq)
     base = out_dir.rstrip("/")
-    write_delta(r.delta, f"{base}/law_delta")
+    inp = Inputs.read(spark, tables_dir, base, batch_seq)
+    r = law_refresh(inp, batch_seq=batch_seq)
+    relations, attachments = relation_refresh(inp, r), attachment_refresh(inp, r)
     r.catalogue.select("mode", *LAW_FIELDS).write.mode("overwrite").partitionBy("mode").parquet(f"{base}/law_info")
+    relations.catalogue.write.mode("overwrite").partitionBy("mode").parquet(f"{base}/law_relation")
+    attachments.catalogue.write.mode("overwrite").partitionBy("mode").parquet(f"{base}/law_download")
+    successes = r.frontier.join(r.accepted, "url", "left_semi").select("source", "url")
+    fr.refresh_stats(r.frontier.select("source", "url"), successes, spark).filter(F.col("source") != "directive").write.mode(
+        "overwrite").parquet(f"{base}/law_refresh_stats")
     for mode in ("central", "local"):
-        old = inp.failed_links.filter(F.col("source") == mode)
-        ledger = replace_ledger(r.failed.filter(F.col("source") == mode), old)
-        ledger.write.mode("overwrite").parquet(f"{base}/failed_urls/{mode}")
+        write_ledger(r.failed.filter(F.col("source") == mode), inp.failed_links, mode, r.batch, f"{base}/failed_links")
+    write_delta(relations.delta, f"{base}/relation_rows_delta")
+    write_delta(attachments.delta, f"{base}/download_rows_delta")
+    write_delta(r.delta, f"{base}/law_rows_delta")
     return r
 
 
 def run_directive_refresh(spark: SparkSession, tables_dir: str, out_dir: str, batch_seq: int | None = None) -> DirectiveRefresh:
-    inp = Inputs.read(spark, tables_dir)
-    r = directive_refresh(inp, batch_seq=batch_seq)
+    """Refresh the directives on top of all earlier refreshes written to `out_dir`."""
     base = out_dir.rstrip("/")
-    write_delta(r.delta, f"{base}/directive_delta")
+    inp = Inputs.read(spark, tables_dir, base, batch_seq)
+    r = directive_refresh(inp, batch_seq=batch_seq)
     r.catalogue.write.mode("overwrite").parquet(f"{base}/directive_info")
-    old = inp.failed_links.filter(F.col("source") == "directive")
-    replace_ledger(r.failed, old).write.mode("overwrite").parquet(f"{base}/failed_urls/directive")
+    successes = r.extracted.select(F.lit("directive").alias("source"), "url")
+    fr.refresh_stats(r.frontier.select("source", "url"), successes, spark).filter("source = 'directive'").write.mode(
+        "overwrite").parquet(f"{base}/directive_refresh_stats")
+    write_ledger(r.failed, inp.failed_links, "directive", r.batch, f"{base}/failed_links")
+    write_delta(r.delta, f"{base}/directive_rows_delta")
     return r

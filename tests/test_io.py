@@ -37,9 +37,9 @@ def test_refresh_writes_are_idempotent(spark, data_dir, scratch):
     tables = os.path.join(data_dir, "sf0.001")
     out = os.path.join(scratch, "refresh")
     first = rf.run_law_refresh(spark, tables, out, batch_seq=41)
-    n = spark.read.parquet(os.path.join(out, "law_delta")).count()
+    n = spark.read.parquet(os.path.join(out, "law_rows_delta")).count()
     rf.run_law_refresh(spark, tables, out, batch_seq=41)
-    again = spark.read.parquet(os.path.join(out, "law_delta"))
+    again = spark.read.parquet(os.path.join(out, "law_rows_delta"))
     assert again.count() == n == first.delta.count()
     assert {r.batch_seq for r in again.select("batch_seq").distinct().collect()} <= {41}
 
