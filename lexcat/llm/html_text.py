@@ -10,6 +10,7 @@ that marks its article nothing outside it does.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -38,34 +39,71 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ASIDE = frozenset("nav header footer aside form menu dialog button select".split())
 MAIN = frozenset(("article", "main"))
+# Elements that hold the page's text whatever they are called.
+FRAMES = MAIN | {"html", "body"}
+# Elements that end a paragraph left open before them.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 "
+    "h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+# Elements whose end tag may be missing: each ends those listed that are open right before it.
+CELLS = frozenset(("td", "th"))
+ROWS = CELLS | {"tr"}
+GROUPS = ROWS | {"thead", "tbody", "tfoot"}
+ENDS_SIBLING = {
+    "li": frozenset(("li",)), "dt": frozenset(("dt", "dd")), "dd": frozenset(("dt", "dd")),
+    "td": CELLS, "th": CELLS, "tr": ROWS, "thead": GROUPS, "tbody": GROUPS, "tfoot": GROUPS,
+}
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+# A name like has-sidebar tells what an element holds, not what it is.
 NOT_CONTENT = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|widget|header|footer|"
+    r"(?:^|\s|(?<!\bhas)(?<!\bwith)(?<!\bno)[_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|widget|header|footer|"
     r"comments?|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|search|login)(?:$|[\s_-])",
     re.IGNORECASE,
 )
 
 
-def _excluded(tag: str, attributes: str) -> bool:
-    return tag in ASIDE or any(NOT_CONTENT.search("".join(m)) for m in NAMES.findall(attributes))
+def _named_aside(tag: str, attributes: str) -> bool:
+    return tag not in FRAMES and any(NOT_CONTENT.search("".join(m)) for m in NAMES.findall(attributes))
 
 
 def text_lines(html: str) -> list[tuple[str, bool, bool]]:
-    """(text, can be content, is in a marked article) for every block of text, in page order."""
-    lines: list[tuple[str, bool, bool]] = []
+    """(text, can be content, is in a marked article) for every block of text, in page order.
+
+    Elements are excluded by their tag or by their name.  A name does not count
+    if the element holds the page's article, the marked one with the most text,
+    or if names would exclude all text of the page.
+    """
+    blocks: list[tuple[str, bool, int, int]] = []  # text, is a menu, innermost exclusion, article
     parts: list[str] = []
-    linked = inside = 0
-    hidden: list[str] = []  # open elements from the outermost one that is not content
+    linked = 0
+    opened: list[str] = []  # open blocks, and excluded elements within lines
+    number: Counter[str] = Counter()  # of each tag in `opened`
+    # Excluded elements by number, 0 for none: the one around each, and whether its tag excludes it.
+    outer, by_tag = [0], [False]
+    hidden = articles = inside = 0
+    begins: list[tuple[int, int]] = []  # where the exclusions in force begin in `opened`, and the articles open there
+    around = [0]  # innermost exclusion around each outermost article
     in_link, at = False, 0
 
     def end_line() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            lines.append((text, not hidden and (inside > 0 or linked < LINKED * len(text)), inside > 0))
+            blocks.append((text, linked >= LINKED * len(text), hidden, articles if inside else 0))
         parts.clear()
         linked = 0
 
+    def end_last() -> str:
+        nonlocal hidden, inside
+        tag = opened.pop()
+        number[tag] -= 1
+        if begins and begins[-1][0] == len(opened):
+            end_line()
+            inside = begins.pop()[1]
+            hidden = outer[hidden]
+        return tag
+
     for token in TOKEN.finditer(html):
         text = html[at : token.start()]
         parts.append(text)
@@ -78,22 +116,69 @@ def text_lines(html: str) -> list[tuple[str, bool, bool]]:
             parts.append(" ")
         elif tag == "a":
             in_link = not closing
-        if tag not in INLINE:
+        inline = tag in INLINE
+        if not inline:
             end_line()
-        if hidden:
-            if closing and tag in hidden:
-                while hidden.pop() != tag:
+        if closing:
+            if tag in MAIN and not by_tag[hidden]:
+                inside = max(0, inside - 1)
+            if inline:
+                if opened and opened[-1] == tag:
+                    end_last()
+            elif number[tag]:
+                while end_last() != tag:
                     pass
-            elif not closing and tag not in VOID and tag not in INLINE and tag not in ("p", "li"):
-                hidden.append(tag)
-        elif not closing and tag not in VOID and _excluded(tag, token[4]):
+            continue
+        if number["p"] and tag in ENDS_PARAGRAPH:
+            while end_last() != "p":
+                pass
+        if tag in ENDS_SIBLING:
+            while opened and (opened[-1] in ENDS_SIBLING[tag] or opened[-1] in INLINE):
+                end_last()
+        if tag in VOID:
+            continue
+        # Within an element excluded by its tag nothing can be content, so only its end is looked for.
+        aside = tag in ASIDE
+        excluded = not by_tag[hidden] and (aside or _named_aside(tag, token[4]))
+        if excluded:
             end_line()
-            hidden.append(tag)
-        elif tag in MAIN:
-            inside = max(0, inside - 1) if closing else inside + 1
+            outer.append(hidden)
+            by_tag.append(aside)
+            hidden = len(outer) - 1
+            begins.append((len(opened), inside))
+        elif tag in MAIN and not by_tag[hidden]:
+            if not inside:
+                articles += 1
+                around.append(hidden)
+            inside += 1
+        if excluded or not inline or (hidden and opened[-1] == tag):
+            opened.append(tag)
+            number[tag] += 1
     parts.append(html[at:])
     end_line()
-    return lines
+
+    sizes: Counter[int] = Counter()
+    for text, _, exclusion, article in blocks:
+        if article and exclusion == around[article]:
+            sizes[article] += len(text)
+    void = {0}
+    if sizes:
+        exclusion = around[max(sizes, key=sizes.__getitem__)]
+        while exclusion:
+            void.add(exclusion)
+            exclusion = outer[exclusion]
+    elif all(exclusion for _, _, exclusion, _ in blocks):
+        outermost = list(range(len(outer)))
+        for i in outermost:
+            outermost[i] = outermost[outer[i]] or i
+        for text, _, exclusion, _ in blocks:
+            if not by_tag[exclusion] and not by_tag[outermost[exclusion]]:
+                sizes[outermost[exclusion]] += len(text)
+        void.update(sorted(sizes, key=sizes.__getitem__)[-1:])
+    shown = [True]
+    for i in range(1, len(outer)):
+        shown.append(i in void and shown[outer[i]])
+    return [(text, shown[exclusion] and (article > 0 or not menu), article > 0) for text, menu, exclusion, article in blocks]
 
 
 def main_text(html: str | None) -> str:
