@@ -3,8 +3,9 @@
 Markup is stripped to one line of text per block.  The lengths of the lines are
 summed over a sliding window: where the sums surge the main text begins, where
 they dive it ends, and all text between is kept.  Lines count only if they can
-be content.  Navigation, adverts, comments and the like never do, and on a page
-that marks its article nothing outside it does.
+be content; navigation, adverts, comments and the like never do.  If the text
+surges within a marked article, the main text reaches to the ends of what is
+marked, and text outside belongs to it only where that surges by itself.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 # Lines that a window covers.
 WINDOW = 3
-# Without a marked article, the share of the largest window sum at which text surges or dives.
+# The share of the largest window sum at which text surges or dives.
 SURGE = 0.2
 # Text in a line with at least this share of link text is taken for a menu.
 LINKED = 0.5
@@ -181,17 +182,28 @@ def text_lines(html: str) -> list[tuple[str, bool, bool]]:
     return [(text, shown[exclusion] and (article > 0 or not menu), article > 0) for text, menu, exclusion, article in blocks]
 
 
+def _window_sums(lengths: list[int]) -> list[int]:
+    return [sum(lengths[i : i + WINDOW]) for i in range(len(lengths))]
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page, one block per line; empty if there is none."""
     lines = text_lines(html or "")
-    marked = any(article and content for _, content, article in lines)
-    lengths = [len(text) if content and article >= marked else 0 for text, content, article in lines]
-    sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lengths))]
-    least = 1 if marked else SURGE * max(sums, default=0)
-    dense = [i for i, total in enumerate(sums) if total >= max(least, 1)]
-    if not dense:
+    lengths = [len(text) if content else 0 for text, content, _ in lines]
+    least = max(1, SURGE * max(_window_sums(lengths), default=0))
+    marked = [n if article else 0 for n, (_, _, article) in zip(lengths, lines)]
+    inside: list[int] = []
+    if max(_window_sums(marked), default=0) >= least:
+        inside = [i for i, n in enumerate(marked) if n]
+        lengths_outside = [n - m for n, m in zip(lengths, marked)]
+    else:
+        lengths_outside = lengths
+    dense = [i for i, total in enumerate(_window_sums(lengths_outside)) if total >= least]
+    if not dense and not inside:
         return ""
-    return "\n".join(lines[i][0] for i in range(dense[0], min(dense[-1] + WINDOW, len(lines))) if lengths[i])
+    first = min(dense[:1] + inside[:1])
+    end = max([i + WINDOW for i in dense[-1:]] + [i + 1 for i in inside[-1:]])
+    return "\n".join(text for (text, _, _), n in zip(lines[first:end], lengths[first:end]) if n)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
