@@ -25,8 +25,8 @@ from lexcat.session import checkpoint_dir
 ACCEPT_SCORE = 0.7
 # Labelled documents that the model is fitted on; a hash of their ids chooses them when there are more.
 SAMPLE_ROWS = 20_000
-# Words most associated with the label that the regression chooses from.
-CANDIDATES = 300
+# The regression chooses from all words whose toxic documents differ from their expected number by so many standard deviations.
+EXCESS = 2.0
 PENALTY = 0.000001
 # Lengths of a longer word's beginnings that count as features of their own, for insults that share a stem.
 STEMS = (4, 6)
@@ -169,13 +169,13 @@ class ToxicityModel:
 
 
 def labelled_words(docs: DataFrame, labels: DataFrame, characters: np.ndarray) -> DataFrame:
-    """(label, words) of at most SAMPLE_ROWS documents of `labels(doc_id, label)`."""
+    """(label, words) of the different texts of at most SAMPLE_ROWS documents of `labels(doc_id, label)`."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(characters.tolist())
         for batch in batches:
             words = [sorted(reader.words(t.as_py())) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.string()))], ["label", "words"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.string())), batch.column(2)], ["label", "words", "digest"])
 
     chosen = (
         labels.filter("doc_id is not null and label is not null")
@@ -185,13 +185,16 @@ def labelled_words(docs: DataFrame, labels: DataFrame, characters: np.ndarray) -
         .limit(SAMPLE_ROWS)
     )
     rows = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
-    return rows.select("label", "text").mapInArrow(each, "label double, words array<string>")
+    read = rows.select("label", "text", F.xxhash64("text")).mapInArrow(each, "label double, words array<string>, digest long")
+    return read.groupBy("digest", "words").agg((F.avg("label") >= 0.5).cast("double").alias("label")).select("label", "words")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from `labels(doc_id, label)`, where 1 marks a toxic document of `docs(doc_id, text)`.
 
-    With one class only, or no labelled document, the score is the same for all texts.
+    Equal texts count once, with the label that most of them have, so that
+    copies lend their words no weight.  With one class only, or no
+    labelled document, the score is the same for all texts.
     """
     checkpoint_dir(docs.sparkSession)
     characters = character_model(docs)
@@ -202,12 +205,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     used = rows.select("label", F.explode("words").alias("word")).groupBy("word").agg(
         F.sum(F.col("label")).alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
     )
-    # How far a word's toxic documents exceed their expected number, in standard deviations.
     share = sizes[1.0] / (sizes[0.0] + sizes[1.0])
     expected = (F.col("toxic") + F.col("clean")) * share
     excess = (F.col("toxic") - expected) / F.sqrt(expected * (1 - share) + 1)
-    ranked = used.orderBy(F.desc(excess), "word").limit(CANDIDATES)
-    vocabulary = [row["word"] for row in ranked.collect()]
+    vocabulary = sorted(row["word"] for row in used.filter(F.abs(excess) >= EXCESS).select("word").collect())
     if not vocabulary:
         return ToxicityModel(characters, float(np.log(sizes[1.0] / sizes[0.0])), {})
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features", minTF=1.0)
