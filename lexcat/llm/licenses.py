@@ -5,7 +5,8 @@ places it has in short license templates.  Each match votes for the diagonal
 "position in the document minus position in the template".  A phrase that
 stands in the text word for word puts all its votes on one diagonal; words put
 in or left out move the rest to a diagonal close by, so neighbouring diagonals
-are merged before a notice's share of matched pairs is judged.
+are merged before a notice's share of matched pairs is judged.  A pair of the
+template counts once, however often the text repeats it.
 """
 
 from __future__ import annotations
@@ -79,7 +80,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     )
     document = ["row", "doc_id", "n_words"]
     votes = hits.groupBy(*document, "template", "label", "exact", "pairs", (F.col("at") - 1 - F.col("place")).alias("diagonal")).agg(
-        F.count(F.lit(1)).alias("votes")
+        F.count(F.lit(1)).alias("votes"), F.collect_set("place").alias("places")
     )
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > SLACK, F.lit(True))
@@ -89,13 +90,13 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         .withColumn("spot", F.sum("begins").over(along))
         .groupBy(*document, "template", "label", "exact", "pairs", "spot")
         .agg(
-            F.sum("votes").alias("votes"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("matched"),
             F.sum(base.cast("long")).alias("n_base"),
             F.min(F.when(base, F.col("diagonal"))).alias("first"),
             F.max(F.when(base, F.col("diagonal"))).alias("last"),
         )
         .withColumn("share", F.when(F.col("exact"), (F.col("n_base") > 0).cast("double")).otherwise(
-            F.when(F.col("pairs") > 0, F.least(F.col("votes") / F.col("pairs"), F.lit(1.0))).otherwise(0.0)
+            F.when(F.col("pairs") > 0, F.col("matched") / F.col("pairs")).otherwise(0.0)
         ))
     )
 
