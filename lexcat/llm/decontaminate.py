@@ -79,7 +79,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
         .agg(F.collect_set("window").alias("windows"))
         .checkpoint()
     )
-    suspects = with_shingles(texts.join(_bounded(windows, windows.count()), "doc_id"), "text", "all")
+    # A row holds all windows of a document, of which there may be thousands.
+    n_windows = windows.agg(F.coalesce(F.sum(F.size("windows")), F.lit(0))).first()[0]
+    suspects = with_shingles(texts.join(_bounded(windows, n_windows), "doc_id"), "text", "all")
     prints = (
         suspects.select("doc_id", F.expr("explode_outer(transform(windows, x -> struct(x.n, x.start, slice(all, x.start + 1, x.n) as w))) as x"))
         .select("doc_id", "x.*")

@@ -87,6 +87,17 @@ def test_benchmark_matches(spark):
     assert decontaminate.benchmark_matches(spark.createDataFrame([], DOCS), benchmark).count() == 0
 
 
+def test_many_windows_of_one_document_are_not_broadcast(spark, monkeypatch):
+    sizes = {}
+    bounded = decontaminate._bounded
+    monkeypatch.setattr(decontaminate, "_bounded", lambda table, rows: sizes.update({tuple(table.columns): rows}) or bounded(table, rows))
+    item = " ".join(words(3, 10))
+    docs = spark.createDataFrame([(1, f"{item} " * 50)], DOCS)
+    found = decontaminate.benchmark_matches(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [(r["doc_id"], r["item_id"]) for r in found.collect()] == [(1, 1)]
+    assert sizes["doc_id", "windows"] >= 50
+
+
 def test_fingerprints_estimate_likeness(spark):
     base = words(6, 2000)
     rows = [(i, " ".join(base), " ".join(base[:keep] + words(7 + i, 2000 - keep))) for i, keep in enumerate((2000, 1800, 1000, 0))]
