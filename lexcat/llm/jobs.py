@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of tables.
 
 Each takes a SparkSession and the folder that holds `documents`, `labels`,
-`pages` and `benchmark` as Parquet, applies one operator to a whole table and
+`pages`, `benchmark` and `embeddings` as Parquet, applies one operator to a whole table and
 returns a DataFrame.
 """
 
@@ -12,10 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexcat.llm import decontaminate, html_text, licenses, packing, quality, secrets, simhash, toxicity
+from lexcat.llm import collocations, decontaminate, html_text, licenses, packing, pieces, quality, secrets, simhash, toxicity, whitening
 from lexcat.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,3 +94,29 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     texts = html_text.extract_text(spark.read.parquet(table_path(tables_dir, "pages")))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together best, of those that stand 100 times or more."""
+    return collocations.collocations(spark.read.parquet(table_path(tables_dir, "documents")))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 16 uncorrelated directions of most variance."""
+    points = whitening.whole_numbers(spark.read.parquet(table_path(tables_dir, "embeddings")))
+    return whitening.whiten(points, whitening.fit_whitening(points))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's sentencepiece ids and of the text that they decode to.
+
+    The model lies in the folder that TOKENIZER_DIR names.  `text_bytes` is where the last piece ends.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    encoded = pieces.encode_pieces(_documents(spark, tables_dir), model)
+    ended = encoded.select("doc_id", "ids", F.coalesce(F.get("ends", F.size("ends") - 1), F.lit(0)).cast("long").alias("text_bytes"))
+    return pieces.decode_pieces(ended, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), "text_bytes",
+    )
