@@ -22,6 +22,8 @@ BREAKS, BREAK = r"[.,;:!?\x0A-\x0D]+", "."
 UNKNOWN_LANGUAGE = "und"
 # Lets tables that are bucketed by text be joined on text and place without a shuffle.
 BY_TEXT = "spark.sql.requireAllClusterKeysForCoPartition"
+# Bytes of frequent phrases that may go to every executor.
+BROADCAST_BYTES = 64 << 20
 
 
 def text_words(text: str) -> Column:
@@ -44,9 +46,11 @@ class Occurrences:
         writer.format("parquet").saveAsTable(name)
         return self.spark.table(name)
 
-    def drop(self) -> None:
-        for name in self.names:
+    def drop(self, *names: str) -> None:
+        """Drop the tables of these names, or all that are left."""
+        for name in [f"{n}_{self.run}" for n in names] or list(self.names):
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.names.remove(name)
 
     @contextmanager
     def joined_by_text(self) -> Iterator[None]:
@@ -58,6 +62,16 @@ class Occurrences:
             self.spark.conf.set(BY_TEXT, before)
 
 
+def _sent_if_small(phrases: DataFrame) -> DataFrame:
+    """`phrases`, to be sent to every executor if it is small.
+
+    Adaptive execution learns that only after it has shuffled the occurrences,
+    which are the larger side by far.  Beyond BROADCAST_BYTES they are shuffled.
+    """
+    size = sum((F.octet_length(F.col(c).cast("string")) + 16 for c in phrases.columns), F.lit(0))
+    return F.broadcast(phrases) if (phrases.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES else phrases
+
+
 def _neighbours(places: DataFrame) -> DataFrame:
     """Every two phrases of `places(text_id, place, phrase_id)` of which the second begins one word later."""
     first, rest = places.alias("first"), places.alias("rest").hint("merge")
@@ -91,8 +105,9 @@ def frequent_phrases(docs: DataFrame, tables: Occurrences, min_count: int, max_w
         F.col("word").alias("phrase"), "count", none.alias("first"), none.alias("rest"),
     ), "phrases_1")
     found = frequent
-    known = frequent.select("lang", F.col("phrase").alias("word"), "phrase_id")
+    known = _sent_if_small(frequent.select("lang", F.col("phrase").alias("word"), "phrase_id"))
     places = tables.store(places.join(known, ["lang", "word"]).select("text_id", "place", "phrase_id"), "places_1", bucketed=True)
+    tables.drop("word_places")
     for size in range(2, max_words + 1):
         with tables.joined_by_text():
             # The longer phrases are joined twice, not stored: most are rare, and they would fill more than all other tables.
@@ -108,9 +123,11 @@ def frequent_phrases(docs: DataFrame, tables: Occurrences, min_count: int, max_w
         frequent = named.select(*columns)
         found = found.unionByName(frequent)
         if size < max_words:
+            known = _sent_if_small(named.select("first_id", "rest_id", "phrase_id"))
             with tables.joined_by_text():
-                longer = _neighbours(places).join(named.select("first_id", "rest_id", "phrase_id"), ["first_id", "rest_id"])
-                places = tables.store(longer.select("text_id", "place", "phrase_id"), f"places_{size}", bucketed=True)
+                longer = _neighbours(places).join(known, ["first_id", "rest_id"]).select("text_id", "place", "phrase_id")
+                places = tables.store(longer, f"places_{size}", bucketed=True)
+            tables.drop(f"places_{size - 1}")
     return totals, found.drop("phrase_id")
 
 
