@@ -547,7 +547,10 @@ def parse_pages(pages: DataFrame, html_col: str = "html", kind_col: str = "kind"
 
     Runs as one `mapInArrow` stage: rows stay in their partitions, Arrow
     batches cross into Python once, and the html never leaves the task.
+    Pages that have a `page` already keep it.
     """
+    if "page" in pages.columns:
+        return pages.drop(html_col)
     keep = [f for f in pages.schema.fields if f.name != html_col]
     out_schema = T.StructType(keep + [T.StructField("page", PAGE_STRUCT)])
     arrow_type = _to_arrow(PAGE_STRUCT)

@@ -8,6 +8,9 @@ The jobs compose the operators in `lexcat.operators` and the plans in
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +28,12 @@ from lexcat.plans import coverage as cov
 from lexcat.plans import harvest as hv
 from lexcat.plans import publish as pub
 from lexcat.plans import refresh as rf
+from lexcat.plans import replay, runs
 from lexcat import schemas
 from lexcat.schemas import DIRECTIVE_FIELDS, LAW_FIELDS
 from lexcat.session import checkpoint_dir
-from lexcat.sources.tables import optional_table, read_table, table_path
+from lexcat.sources.chunks import read_stored_chunks
+from lexcat.sources.tables import optional_table, read_table, table_path, written_once
 from lexcat.streaming import streams as st
 
 LAW_ROW_COLS = ["row_seq", "batch_seq", "chunk", "mode", *LAW_FIELDS]
@@ -170,9 +175,12 @@ def latest_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cap.latest_capture_ids(read_table(spark, tables_dir, "page_captures"))
 
 
-def quarantine_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Captures no extraction job can use, with the reason."""
-    return cap.quarantine_captures(read_table(spark, tables_dir, "page_captures"))
+def quarantine_captures(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Captures no extraction job can use, with the reason; written to a table of their own in `out_dir`."""
+    set_aside = cap.quarantine_captures(read_table(spark, tables_dir, "page_captures"))
+    path = table_path(out_dir or _run_folder(spark, "quarantine"), "quarantined_captures")
+    set_aside.write.mode("overwrite").parquet(path)
+    return spark.read.schema(set_aside.schema).parquet(path)
 
 
 def duplicate_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -392,6 +400,16 @@ def publish_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return pub.as_published(catalogue.law_info.select(*LAW_FIELDS))
 
 
+def publish_chunks(spark: SparkSession, chunks_dir: str, out_dir: str) -> DataFrame:
+    """The published law table from folders of CSV chunk files; all four tables are published in `out_dir`.
+
+    `sources.chunks.read_stored_chunks` says where the files lie.
+    """
+    stored = [read_stored_chunks(spark, chunks_dir, t) for t in ("law_rows", "relation_rows", "download_rows", "directive_rows")]
+    pub.publish(spark, pub.from_stored(*stored), out_dir)
+    return pub.read_current(spark, out_dir, "law_info")
+
+
 def publish_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of each published table and whether it was produced."""
     return pub.publish_summary(
@@ -421,12 +439,19 @@ def directive_harvest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hv.directive_harvest(_captures(spark, tables_dir)).info.select(*DIRECTIVE_FIELDS)
 
 
-def harvest_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The published law table after a full harvest of both modes."""
-    captures = _captures(spark, tables_dir)
-    central = hv.central_law_harvest(captures).info()
-    local = hv.local_law_harvest(captures).info()
-    return pub.as_published(hv.harvest_all_info(central, local))
+def _run_folder(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def harvest_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The published law table after a full harvest of laws and directives.
+
+    All tables, ledgers and the published version are written to `out_dir`, by
+    default a new folder beside the checkpoints.
+    """
+    out_dir = out_dir or _run_folder(spark, "harvest")
+    runs.harvest_all(spark, tables_dir, out_dir)
+    return pub.read_current(spark, out_dir, "law_info")
 
 
 def law_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -451,9 +476,16 @@ def directive_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rf.directive_refresh(rf.Inputs.read(spark, tables_dir)).catalogue
 
 
-def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The published law table after refreshing both modes."""
-    return rf.refresh_all_info(rf.law_refresh(rf.Inputs.read(spark, tables_dir)))
+def refresh_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_seq: int | None = None) -> DataFrame:
+    """The published law table after refreshing laws and directives.
+
+    All deltas, tables, ledgers, reports and the published version are written
+    to `out_dir`, by default a new folder beside the checkpoints; refreshes in
+    the same folder build on each other.
+    """
+    out_dir = out_dir or _run_folder(spark, "refresh")
+    runs.refresh_all(spark, tables_dir, out_dir, batch_seq)
+    return pub.read_current(spark, out_dir, "law_info")
 
 
 def harvest_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -518,68 +550,83 @@ def title_topic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-def streaming_latest_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_latest_captures(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
     """latest_captures maintained by a stream over arriving captures."""
-    return st.run_latest_captures(spark, tables_dir)
+    return st.run_latest_captures(spark, tables_dir, home)
 
 
-def streaming_fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_fetch_outcomes(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
     """attempt_outcomes maintained by a stream over arriving fetch attempts."""
-    return st.run_fetch_outcomes(spark, tables_dir)
+    return st.run_fetch_outcomes(spark, tables_dir, home)
 
 
-def streaming_failure_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_failure_ledger(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
     """The accumulated failed-url ledger maintained by a stream."""
-    return st.run_failure_ledger(spark, tables_dir)
+    return st.run_failure_ledger(spark, tables_dir, home)
 
 
-def _stream_inputs(spark: SparkSession, tables_dir: str) -> rf.Inputs:
+def _stream_inputs(spark: SparkSession, tables_dir: str, home: str) -> rf.Inputs:
     """Stored rows reduced to the keep-last stage, kept as a stream's state.
 
     keep_last is idempotent, so consolidating the survivors plus a delta
     equals consolidating everything stored plus that delta; the order base
-    still comes from all stored rows.
+    still comes from all stored rows.  The state is written on the first start
+    and read again on later ones.
     """
-    checkpoint_dir(spark)
     stored = rf.Inputs.read(spark, tables_dir)
-    survivors = cons.law_survivors(stored.law_rows).select(*stored.law_rows.columns).checkpoint(eager=True)
-    directives = cons.keep_last(
-        cons.chunk_rows(stored.directive_rows), ["doc_id"], cons.ORDER
-    ).checkpoint(eager=True)
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        return written_once(df, f"{home}/start/{name}")
+
     return rf.Inputs(
-        stored.captures, survivors, directives, stored.failed_links,
-        law_base=rf.order_base(stored.law_rows).checkpoint(eager=True),
-        directive_base=rf.order_base(stored.directive_rows).checkpoint(eager=True),
+        stored.captures,
+        kept(cons.law_survivors(stored.law_rows).select(*stored.law_rows.columns), "law_rows"),
+        kept(cons.keep_last(cons.chunk_rows(stored.directive_rows), ["doc_id"], cons.ORDER), "directive_rows"),
+        kept(stored.failed_links, "failed_links"),
+        law_base=kept(rf.order_base(stored.law_rows), "law_base"),
+        directive_base=kept(rf.order_base(stored.directive_rows), "directive_base"),
     )
 
 
-def streaming_law_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """law_refresh maintained by a stream over arriving captures."""
-    state = _stream_inputs(spark, tables_dir)
+def streaming_law_refresh(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
+    """law_refresh maintained by a stream over arriving captures.
+
+    Starting it again with the same `home` goes on where it stopped.
+    """
+    home = st.stream_home(spark, "law_refresh", home)
+    state = _stream_inputs(spark, tables_dir, home)
 
     def refresh(captures: DataFrame, batch_id: int, home: str) -> None:
-        inp = rf.Inputs(captures, state.law_rows, state.directive_rows, state.failed_links,
-                        law_base=state.law_base, directive_base=state.directive_base)
-        r = rf.law_refresh(inp)
-        r.delta.write.mode("overwrite").parquet(f"{home}/delta/batch={batch_id}")
+        r = rf.law_refresh(replace(state, captures=captures))
+        st.write_version(r.delta, f"{home}/delta", batch_id)
+        st.write_version(rf.refreshed_ledger(r, state.failed_links), f"{home}/failed_links", batch_id)
         st.write_version(r.catalogue.select("mode", *LAW_FIELDS), f"{home}/catalogue", batch_id)
 
     schema = "mode string, " + ", ".join(f"{f} string" for f in LAW_FIELDS)
-    return st.run_refresh(spark, tables_dir, "law_refresh", refresh, schema)
+    return st.run_refresh(spark, tables_dir, "law_refresh", refresh, schema, home)
+
 
+def streaming_directive_refresh(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
+    """directive_refresh maintained by a stream over arriving captures.
 
-def streaming_directive_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """directive_refresh maintained by a stream over arriving captures."""
-    state = _stream_inputs(spark, tables_dir)
+    Starting it again with the same `home` goes on where it stopped.
+    """
+    home = st.stream_home(spark, "directive_refresh", home)
+    state = _stream_inputs(spark, tables_dir, home)
+    previous = state.failed_links.filter("source = 'directive'")
 
     def refresh(captures: DataFrame, batch_id: int, home: str) -> None:
-        inp = rf.Inputs(captures, state.law_rows, state.directive_rows, state.failed_links,
-                        law_base=state.law_base, directive_base=state.directive_base)
-        r = rf.directive_refresh(inp)
-        r.delta.write.mode("overwrite").parquet(f"{home}/delta/batch={batch_id}")
+        r = rf.directive_refresh(replace(state, captures=captures))
+        st.write_version(r.delta, f"{home}/delta", batch_id)
+        st.write_version(rf.replace_ledger(r.failed, previous).distinct(), f"{home}/failed_links", batch_id)
         st.write_version(r.catalogue, f"{home}/catalogue", batch_id)
 
-    return st.run_refresh(spark, tables_dir, "directive_refresh", refresh, schemas.DIRECTIVE_INFO)
+    return st.run_refresh(spark, tables_dir, "directive_refresh", refresh, schemas.DIRECTIVE_INFO, home)
+
+
+def refresh_replay(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The law catalogue after replaying every refresh since the full harvest, each building on those before."""
+    return replay.replay_refreshes(spark, tables_dir, out_dir or _run_folder(spark, "replay"))
 
 
 def attachment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

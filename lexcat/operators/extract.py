@@ -8,6 +8,8 @@ is a narrow map over pages plus, where a law's tabs meet, a join on url.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from lexcat.functions.urls import (
     url_path,
 )
 from lexcat.operators.captures import usable
-from lexcat.schemas import LAW_FIELDS, LAW_KINDS
+from lexcat.schemas import LAW_FIELDS, LAW_KINDS, PAGE_KINDS
 
 # Property-table labels of a law, matched as substrings of the NFC label
 # text, in the order they are tried: the first that matches claims the cell.
@@ -66,6 +68,16 @@ def parsed(captures: DataFrame, kinds: list[str]) -> DataFrame:
     return latest_parsed(captures, kinds)
 
 
+def parse_captures(captures: DataFrame) -> DataFrame:
+    """All usable captures, parsed once and without their html.
+
+    Every function here takes them in place of captures.  Jobs that read the
+    same pages many times keep this table, which is far smaller.
+    """
+    pages = parse_pages(captures.filter(F.col("kind").isin(PAGE_KINDS) & usable(F.col("html"))))
+    return pages.withColumn("html", F.lit("parsed"))
+
+
 def after_first_colon(c: Column) -> Column:
     """Text after the first ': ' (trimmed), or the whole text without one."""
     pos = F.instr(c, ": ")
@@ -80,7 +92,7 @@ def region_directory(captures: DataFrame) -> DataFrame:
     newest = homes.agg(F.max_by(F.struct(*homes.columns), F.struct("fetched_at", "capture_id")).alias("_c"))
     page = parse_pages(newest.select("_c.*"))
     links = page.select("url", F.posexplode("page.region_links").alias("pos", "href"))
-    resolved = links.filter(F.col("href").isNotNull()).withColumn("region_url", resolve(F.col("url"), F.col("href")))
+    resolved = links.filter(F.col("href") != "").withColumn("region_url", resolve(F.col("url"), F.col("href")))
     code = F.regexp_replace(url_path(F.col("region_url")), r"^/+|/+$", "")
     out = resolved.withColumn("region_code", code)
     return out.filter((F.col("region_code") != "") & (F.lower("region_code") != "tw")).select(
@@ -105,14 +117,18 @@ def listing_totals(captures: DataFrame) -> DataFrame:
 
 def law_listing_links(captures: DataFrame) -> DataFrame:
     """Law urls each latest law listing page links to, in page order."""
-    pages = parsed(captures, ["law_list"])
+    return law_links(parsed(captures, ["law_list"]))
+
+
+def law_links(pages: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+    """The links of parsed law listing pages, with the pages' columns `kept`."""
     links = pages.select(
-        F.col("url").alias("list_url"), "source", "region_code", "page_no",
+        F.col("url").alias("list_url"), "source", "region_code", "page_no", *kept,
         F.posexplode("page.item_links").alias("pos", "href"),
     )
     return links.filter(F.col("href").isNotNull()).select(
         "list_url", "source", "region_code", "page_no", F.col("pos").cast("int").alias("pos"),
-        resolve(F.col("list_url"), F.col("href")).alias("url"),
+        resolve(F.col("list_url"), F.col("href")).alias("url"), *kept,
     )
 
 
@@ -282,8 +298,8 @@ def latest_parsed(captures: DataFrame, kinds: list[str]) -> DataFrame:
     return best.select("url", "kind", *[F.col(f"_c.{c}").alias(c) for c in cols])
 
 
-def assemble_laws(captures: DataFrame) -> DataFrame:
-    """One row per law url with its latest parsed tabs: `text`, `props`, `rel`.
+def assemble_laws(captures: DataFrame, keys: Sequence[str] = ("url",)) -> DataFrame:
+    """One row per law url (or other `keys`) with its latest parsed tabs: `text`, `props`, `rel`.
 
     Each tab is the latest usable capture of that kind, or NULL.  The three
     tabs of a law meet in one aggregation by url, after parsing.
@@ -297,7 +313,7 @@ def assemble_laws(captures: DataFrame) -> DataFrame:
             {"law_text": "text", "law_props": "props", "law_relations": "rel"}[kind]
         )
 
-    return pages.groupBy("url").agg(latest("law_text"), latest("law_props"), latest("law_relations"))
+    return pages.groupBy(*keys).agg(latest("law_text"), latest("law_props"), latest("law_relations"))
 
 
 def is_accepted(text: Column) -> Column:
@@ -316,15 +332,17 @@ def with_law_info(laws: DataFrame) -> DataFrame:
     """Assembled laws with their info row fields, `accepted` and `has_row`.
 
     The info row comes from the property table when the properties tab has
-    one, else from the full-text tab; a law with neither has no row.
+    one, else from the full-text tab; a law with neither has no row.  Other
+    columns stay.
     """
+    others = [c for c in laws.columns if c not in ("url", "text", "props", "rel")]
     has_table = F.coalesce(F.col("props.page.has_props"), F.lit(False))
     staged = with_cells(laws, "props.page").withColumn("_has_table", has_table)
     props = property_fields(F.col("props.page"))
     fallback = fallback_fields(F.col("text.page"))
     fields = {f: F.when(F.col("_has_table"), props[f]).otherwise(fallback[f]) for f in props}
     return staged.select(
-        "text", "props", "rel",
+        "text", "props", "rel", *others,
         *_info_row(F.col("url"), fields),
         is_accepted(F.col("text")).alias("accepted"),
         (F.col("_has_table") | F.col("text").isNotNull()).alias("has_row"),
@@ -355,10 +373,10 @@ def law_fallback(captures: DataFrame) -> DataFrame:
 DOWNLOAD_CALL = "downloadfile("
 
 
-def attachment_rows(laws: DataFrame, page: str = "page") -> DataFrame:
+def attachment_rows(laws: DataFrame, page: str = "page", kept: Sequence[str] = ()) -> DataFrame:
     """Attachment files (url, pos, download_url, priority) from parsed
-    properties tabs in column `page`."""
-    links = laws.select("url", F.posexplode(F.col(f"{page}.attachments")).alias("pos", "href"))
+    properties tabs in column `page`, with the columns `kept`."""
+    links = laws.select("url", *kept, F.posexplode(F.col(f"{page}.attachments")).alias("pos", "href"))
     arguments = F.substring_index(F.col("href"), DOWNLOAD_CALL, -1)
     quoted = F.regexp_extract_all(arguments, F.lit("'([^']*)'"), 1)
     path = F.regexp_replace(F.get(quoted, F.lit(1)), r"(?U)^\s+|\s+$", "")
@@ -373,7 +391,7 @@ def attachment_rows(laws: DataFrame, page: str = "page") -> DataFrame:
     return out.select(
         "url", F.col("pos").cast("int").alias("pos"),
         resolve_against(LAW_SITE, F.col("path")).alias("download_url"),
-        F.col("priority").cast("int").alias("priority"),
+        F.col("priority").cast("int").alias("priority"), *kept,
     )
 
 
@@ -382,25 +400,25 @@ def attachment_links(captures: DataFrame) -> DataFrame:
     return attachment_rows(latest_parsed(captures, ["law_props"]))
 
 
-def best_attachment_tier(links: DataFrame) -> DataFrame:
-    """All links of each law's best available format, in page order.
+def best_attachment_tier(links: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+    """All links of each law's best available format, in page order; of each law and `kept`, if given.
 
     A law has a handful of links, so the per-url window is small and the
     url key is never hot.
     """
-    w = Window.partitionBy("url")
+    w = Window.partitionBy("url", *kept)
     best = links.withColumn("_best", F.min("priority").over(w))
-    return best.filter(F.col("priority") == F.col("_best")).select("url", "pos", "download_url", "priority")
+    return best.filter(F.col("priority") == F.col("_best")).select("url", "pos", "download_url", "priority", *kept)
 
 
-def edge_rows(laws: DataFrame, page: str, code: Column) -> DataFrame:
+def edge_rows(laws: DataFrame, page: str, code: Column, kept: Sequence[str] = ()) -> DataFrame:
     """Typed edges (url, pos, region_id, item_id, new_doc_code,
-    relation_item_id, relation_type) from parsed relations tabs."""
+    relation_item_id, relation_type) from parsed relations tabs, with the columns `kept`."""
     two = F.filter(F.col(f"{page}.relation_rows"), lambda r: r["n_td"] == 2)
     flat = F.flatten(
         F.transform(two, lambda r: F.transform(r["links"], lambda h: F.struct(r["type_text"].alias("t"), h.alias("h"))))
     )
-    edges = laws.select("url", code.alias("_code"), F.posexplode(flat).alias("pos", "e"))
+    edges = laws.select("url", *kept, code.alias("_code"), F.posexplode(flat).alias("pos", "e"))
     target = F.when(F.col("e.h").isNull(), F.lit("-")).otherwise(
         relation_target_key(resolve_against(LAW_SITE, F.col("e.h")))
     )
@@ -410,7 +428,7 @@ def edge_rows(laws: DataFrame, page: str, code: Column) -> DataFrame:
         law_item_key(F.col("url")).alias("item_id"),
         new_doc_code(F.col("_code")).alias("new_doc_code"),
         target.alias("relation_item_id"),
-        squish(F.col("e.t")).alias("relation_type"),
+        squish(F.col("e.t")).alias("relation_type"), *kept,
     )
 
 

@@ -8,6 +8,8 @@ chunk files and refresh deltas already hold.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,14 +95,14 @@ def consolidate_directives(directive_rows: DataFrame) -> DataFrame:
     return _nullify(last.select(*DIRECTIVE_FIELDS), fields)
 
 
-def combine_info(laws_ordered: DataFrame) -> DataFrame:
+def combine_info(laws_ordered: DataFrame, order: Sequence[str] = ORDER) -> DataFrame:
     """Central then local rows; last per (region_id, item_id), so local wins.
 
-    `laws_ordered` holds consolidated rows of both modes with their
-    (batch_seq, row_seq), which order rows within a mode.
+    `laws_ordered` holds consolidated rows of both modes with the columns of
+    `order`, which order rows within a mode.
     """
     ranked = laws_ordered.withColumn("_mode_rank", mode_rank())
-    last = keep_last(ranked, ["region_id", "item_id"], ["_mode_rank", *ORDER])
+    last = keep_last(ranked, ["region_id", "item_id"], ["_mode_rank", *order])
     return last.select(*LAW_FIELDS)
 
 

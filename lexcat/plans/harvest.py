@@ -148,12 +148,6 @@ def directive_harvest(captures: DataFrame) -> DirectiveHarvest:
     return DirectiveHarvest(raw_info=raw, info=last.select(*DIRECTIVE_FIELDS, *TARGET_ORDER), failed=failed)
 
 
-def harvest_all_info(central: DataFrame, local: DataFrame) -> DataFrame:
-    """Central then local harvest rows, last per (region_id, item_id)."""
-    both = central.withColumn("_mode_rank", F.lit(0)).unionByName(local.withColumn("_mode_rank", F.lit(1)))
-    return keep_last(both, ["region_id", "item_id"], ["_mode_rank", *TARGET_ORDER]).select(*LAW_FIELDS)
-
-
 # ---------------------------------------------------------------- write path
 
 def _chunk_col() -> F.Column:

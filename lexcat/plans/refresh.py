@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,24 +51,26 @@ class Inputs:
         takes the place of `failed_links`.  Nothing of `batch_seq` or a later
         batch is read, so that a repeated batch starts from the same state.
         """
+        names = ["law_rows", "directive_rows", "relation_rows", "download_rows", "failed_links"]
+        tables = {name: optional_table(spark, tables_dir, name) for name in names}
+        if out_dir is not None:
+            tables = with_earlier_runs(spark, tables, out_dir, batch_seq)
+        return cls(captures=read_table(spark, tables_dir, "page_captures"), **tables)
 
-        def stored(name: str) -> DataFrame:
-            rows = optional_table(spark, tables_dir, name)
-            return rows if out_dir is None else rows.unionByName(written_before(spark, f"{out_dir}/{name}_delta", name, batch_seq))
 
-        failed = optional_table(spark, tables_dir, "failed_links")
-        if out_dir is not None:
-            ledgers = written_before(spark, f"{out_dir}/failed_links", "failed_links", batch_seq)
-            last = ledgers.groupBy("source").agg(F.max("batch_seq").alias("batch_seq"))
-            failed = failed.join(last, "source", "left_anti").unionByName(ledgers.join(last, ["source", "batch_seq"], "left_semi"))
-        return cls(
-            captures=read_table(spark, tables_dir, "page_captures"),
-            law_rows=stored("law_rows"),
-            directive_rows=stored("directive_rows"),
-            failed_links=failed,
-            relation_rows=stored("relation_rows"),
-            download_rows=stored("download_rows"),
-        )
+def with_earlier_runs(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, batch_seq: int | None) -> dict[str, DataFrame]:
+    """Stored `tables` with the deltas that refreshes before `batch_seq` wrote to `out_dir`.
+
+    Each source's last ledger there takes the place of its `failed_links`.
+    """
+    found = {
+        name: rows.unionByName(written_before(spark, f"{out_dir}/{name}_delta", name, batch_seq))
+        for name, rows in tables.items() if name != "failed_links"
+    }
+    ledgers = written_before(spark, f"{out_dir}/failed_links", "failed_links", batch_seq)
+    last = ledgers.groupBy("source").agg(F.max("batch_seq").alias("batch_seq"))
+    kept = tables["failed_links"].join(last, "source", "left_anti")
+    return found | {"failed_links": kept.unionByName(ledgers.join(last, ["source", "batch_seq"], "left_semi"))}
 
 
 def written_before(spark: SparkSession, path: str, name: str, batch_seq: int | None) -> DataFrame:
@@ -86,6 +89,11 @@ def order_base(stored: DataFrame) -> DataFrame:
     )
 
 
+def next_batch(inp: Inputs) -> int:
+    """The batch id after all stored ones, of laws and of directives."""
+    return 1 + max(order_base(rows).first()["_max_batch"] for rows in (inp.law_rows, inp.directive_rows))
+
+
 def ordered_frontier(new: DataFrame, failed_links: DataFrame, sources: list[str]) -> DataFrame:
     """The frontier of the given sources with a deterministic order: listed
     urls in listing order first, then failed urls that were not listed, by url."""
@@ -230,14 +238,6 @@ def directive_refresh(inp: Inputs, batch_seq: int | None = None) -> DirectiveRef
     )
 
 
-def refresh_all_info(laws: LawRefresh) -> DataFrame:
-    """The published law table after a refresh: central then local, last per
-    (region_id, item_id), every NULL written as '-'."""
-    from lexcat.plans.publish import as_published
-
-    return as_published(cons.combine_info(laws.catalogue))
-
-
 # ---------------------------------------------------------------- write path
 
 def write_delta(delta: DataFrame, path: str, partitions: Sequence[str] = ("batch_seq",)) -> None:
@@ -267,6 +267,15 @@ def replace_ledger(failed: DataFrame, previous: DataFrame) -> DataFrame:
     return now.unionByName(kept)
 
 
+def refreshed_ledger(laws: LawRefresh, previous: DataFrame, modes: Sequence[str] = ("central", "local")) -> DataFrame:
+    """The (source, url) ledger of the law modes after a refresh."""
+    parts = [
+        replace_ledger(laws.failed.filter(F.col("source") == m), previous.filter(F.col("source") == m)).select(F.lit(m).alias("source"), "url")
+        for m in modes
+    ]
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
 def write_ledger(failed: DataFrame, previous: DataFrame, source: str, batch: DataFrame, path: str) -> None:
     """Write a source's ledger after a run under the run's batch id."""
     urls = replace_ledger(failed, previous.filter(F.col("source") == source))
@@ -288,15 +297,23 @@ def run_law_refresh(spark: SparkSession, tables_dir: str, out_dir: str, batch_se
     r.catalogue.select("mode", *LAW_FIELDS).write.mode("overwrite").partitionBy("mode").parquet(f"{base}/law_info")
     relations.catalogue.write.mode("overwrite").partitionBy("mode").parquet(f"{base}/law_relation")
     attachments.catalogue.write.mode("overwrite").partitionBy("mode").parquet(f"{base}/law_download")
+    write_law_run(inp, r, relations.delta, attachments.delta, base)
+    return r
+
+
+def write_law_run(inp: Inputs, r: LawRefresh, relations: DataFrame, attachments: DataFrame, base: str) -> None:
+    """Write a refresh's success report, ledgers and deltas below `base`, all under its batch id.
+
+    The law delta comes last: it marks the batch as done.
+    """
     successes = r.frontier.join(r.accepted, "url", "left_semi").select("source", "url")
-    fr.refresh_stats(r.frontier.select("source", "url"), successes, spark).filter(F.col("source") != "directive").write.mode(
-        "overwrite").parquet(f"{base}/law_refresh_stats")
-    for mode in ("central", "local"):
-        write_ledger(r.failed.filter(F.col("source") == mode), inp.failed_links, mode, r.batch, f"{base}/failed_links")
-    write_delta(relations.delta, f"{base}/relation_rows_delta")
-    write_delta(attachments.delta, f"{base}/download_rows_delta")
+    stats = fr.refresh_stats(r.frontier.select("source", "url"), successes, inp.captures.sparkSession).filter("source != 'directive'")
+    write_delta(stats.crossJoin(F.broadcast(r.batch)), f"{base}/law_refresh_stats")
+    ledger = refreshed_ledger(r, inp.failed_links).withColumn("recorded_at", F.current_timestamp())
+    write_delta(ledger.crossJoin(F.broadcast(r.batch)), f"{base}/failed_links", ["batch_seq", "source"])
+    write_delta(relations, f"{base}/relation_rows_delta")
+    write_delta(attachments, f"{base}/download_rows_delta")
     write_delta(r.delta, f"{base}/law_rows_delta")
-    return r
 
 
 def run_directive_refresh(spark: SparkSession, tables_dir: str, out_dir: str, batch_seq: int | None = None) -> DirectiveRefresh:

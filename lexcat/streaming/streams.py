@@ -12,6 +12,7 @@ from lexcat import schemas
 from lexcat.functions.text import utrim
 from lexcat.operators import fetch
 from lexcat.operators.captures import CAPTURE_COLS, usable
+from lexcat.operators.extract import parse_captures
 from lexcat.session import checkpoint_dir
 
 # Files per micro-batch when a table folder is read as a stream.
@@ -91,10 +92,10 @@ def run_latest_captures(spark: SparkSession, tables_dir: str, home: str | None =
         agg.writeStream.outputMode("complete").foreachBatch(lambda df, bid: write_version(df, out, bid)),
         f"{base}/checkpoint",
     )
-    return _read_latest(spark, out, agg.schema)
+    return read_latest(spark, out, agg.schema)
 
 
-def _read_latest(spark: SparkSession, base: str, schema) -> DataFrame:
+def read_latest(spark: SparkSession, base: str, schema) -> DataFrame:
     path = latest_version(spark, base)
     if path is None:
         return spark.createDataFrame([], schema)
@@ -181,10 +182,9 @@ def _bucket_versions(spark: SparkSession, base: str, below: int) -> dict[int, st
 
 
 def read_capture_state(spark: SparkSession, base: str, below: int = 1 << 62) -> DataFrame:
+    schema = parse_captures(spark.createDataFrame([], schemas.PAGE_CAPTURES)).schema
     paths = list(_bucket_versions(spark, base, below).values())
-    if not paths:
-        return spark.createDataFrame([], schemas.PAGE_CAPTURES)
-    return spark.read.schema(schemas.PAGE_CAPTURES).parquet(*paths)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def run_capture_state(
@@ -193,8 +193,8 @@ def run_capture_state(
     base: str,
     after_batch: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
-    """Stream the captures into a table of the latest usable capture (with
-    its page) per (url, kind) and return it.
+    """Stream the captures into a table of the latest usable capture per
+    (url, kind), parsed and without its html, and return it.
 
     The table is split into STATE_BUCKETS hash buckets of (url, kind), each
     versioned by batch id: a micro-batch merges its captures into the newest
@@ -205,18 +205,20 @@ def run_capture_state(
     boundaries.  `after_batch(state, batch_id)` runs on each new state.
     """
     out = f"{base}/pages"
-    cols = [c for c in schemas.PAGE_CAPTURES.fieldNames()]
+    schema = read_capture_state(spark, out, -1).schema
+    cols = schema.fieldNames()
     bucket = F.pmod(F.xxhash64("url", "kind"), F.lit(STATE_BUCKETS))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.filter(usable(F.col("html"))).select(*cols).withColumn("bucket", bucket)
+        # Parsed once here: the rows are read for their buckets and again for the merge.
+        fresh = parse_captures(batch).select(*cols).withColumn("bucket", bucket).checkpoint()
         # At most STATE_BUCKETS values: a bounded list.
         touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
         previous = _bucket_versions(spark, out, batch_id)
         prev_paths = [previous[b] for b in touched if b in previous]
         rows = fresh
         if prev_paths:
-            prev = spark.read.schema(schemas.PAGE_CAPTURES).parquet(*prev_paths).withColumn("bucket", bucket)
+            prev = spark.read.schema(schema).parquet(*prev_paths).withColumn("bucket", bucket)
             rows = prev.unionByName(fresh)
         latest = rows.groupBy("url", "kind").agg(
             F.max_by(F.struct(*cols, "bucket"), F.struct("fetched_at", "capture_id")).alias("_c")
@@ -241,11 +243,13 @@ def run_refresh(
     """Refresh after every micro-batch over the capture state so far.
 
     `refresh(state, batch_id, home)` writes that batch's delta under its
-    batch id and the catalogue as version `batch_id` under `home/catalogue`.
+    batch id, and the catalogue and the ledger as version `batch_id` under
+    `home/catalogue` and `home/failed_links`.  A stopped stream goes on when it
+    is started again with the same `home`.
     A refresh reads only the latest usable capture of each (url, kind), so
     the version written after the last batch equals a refresh over the whole
     capture table.
     """
     base = stream_home(spark, name, home)
     run_capture_state(spark, tables_dir, base, lambda state, bid: refresh(state, bid, base))
-    return _read_latest(spark, f"{base}/catalogue", result_schema)
+    return read_latest(spark, f"{base}/catalogue", result_schema)

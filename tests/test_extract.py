@@ -248,13 +248,13 @@ def test_latest_capture_ignores_late_and_blank_rows(spark):
 def test_region_directory(spark):
     home = (
         '<html><div class="list-diaphuong"><div class="container"><table><tr><td>x</td></tr><tr><td><ul>'
-        '<li><a href="/TW">TW</a></li><li><a href="/hanoi/">Hà Nội</a></li><li>none</li>'
+        '<li><a href="/TW">TW</a></li><li><a href="/hanoi/">Hà Nội</a></li><li>none</li><li><a href="">empty</a></li>'
         '<li><a href="https://vanban.example/">root</a></li><li><a href="/Hue">Huế</a></li>'
         "</ul></td></tr></table></div></div></html>"
     )
     df = captures(spark, [(1, "https://vanban.example/TW/Pages/home.aspx", "home", home)])
     got = sorted((r.pos, r.region_code, r.region_url) for r in ex.region_directory(df).collect())
-    assert got == [(1, "hanoi", "https://vanban.example/hanoi/"), (4, "Hue", "https://vanban.example/Hue")]
+    assert got == [(1, "hanoi", "https://vanban.example/hanoi/"), (5, "Hue", "https://vanban.example/Hue")]
 
 
 @pytest.mark.parametrize(
