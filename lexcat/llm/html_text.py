@@ -28,8 +28,11 @@ LINKED = 0.5
 
 # Elements whose content is not markup: it ends at their own end tag only.
 RAW = "script|style|textarea|title|noscript|template|iframe"
+# A quotation begins after an equals sign only.
+ATTRIBUTES = r"""(?:[^>=]|=\s*(?:"[^"]*"|'[^']*')?)*+"""
+# Every token ends at the end of the page at the latest, so a page is read once whatever it leaves open.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*(?:>|\Z)|<[a-z][^<]*\Z",
+    rf"<!--.*?(?:-->|\Z)|<({RAW})\b{ATTRIBUTES}(?:>.*?(?:</\1\s*>|\Z)|\Z)|<(/?)([a-z][a-z0-9]*)({ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 # Elements that are part of a line; all others begin a new one.
@@ -56,32 +59,42 @@ ENDS_SIBLING = {
     "td": CELLS, "th": CELLS, "tr": ROWS, "thead": GROUPS, "tbody": GROUPS, "tfoot": GROUPS,
 }
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
-# A name like has-sidebar tells what an element holds, not what it is.
-NOT_CONTENT = re.compile(
-    r"(?:^|\s|(?<!\bhas)(?<!\bwith)(?<!\bno)[_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|widget|header|footer|"
-    r"comments?|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|search|login)(?:$|[\s_-])",
-    re.IGNORECASE,
+# Words that name what is not content, and words that may stand beside them.  One other word, as in
+# share-enabled or has-sidebar, makes the name tell something else.
+NOT_CONTENT = (
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|widget|header|footer|comments?|cookies?|consent|notice|"
+    r"popup|modal|newsletter|subscribe|share|sharing|social|related|search|login)"
 )
+BESIDE = (
+    r"(?:site|page|main|global|top|bottom|left|right|inner|outer|box|bar|block|area|section|wrap|wrapper|container|content|list|items?|slot|unit|"
+    r"links?|buttons?|form|panel|text|title|icons?|signup|articles?|stories|posts?|news|more|user|reader|\d+)"
+)
+ASIDE_NAME = re.compile(rf"(?:^|\s)(?:{BESIDE}[_-]+)*{NOT_CONTENT}(?:[_-]+(?:{BESIDE}|{NOT_CONTENT}))*(?=\s|$)", re.IGNORECASE)
+COMMENTS = re.compile("comment", re.IGNORECASE)
 
 
-def _named_aside(tag: str, attributes: str) -> bool:
-    return tag not in FRAMES and any(NOT_CONTENT.search("".join(m)) for m in NAMES.findall(attributes))
+def _aside_name(tag: str, attributes: str) -> str:
+    """The name that says an element is not content; empty if none does."""
+    found = [m[0] for names in NAMES.findall(attributes) if (m := ASIDE_NAME.search("".join(names)))] if tag not in FRAMES else []
+    return " ".join(found)
 
 
 def text_lines(html: str) -> list[tuple[str, bool, bool]]:
     """(text, can be content, is in a marked article) for every block of text, in page order.
 
     Elements are excluded by their tag or by their name.  A name does not count
-    if the element holds the page's article, the marked one with the most text,
-    or if names would exclude all text of the page.
+    if the element holds the page's article, the marked one with the most text.
+    Without an article, it does not count for the element with the most text if
+    that is more than all text outside such elements; comments are left out of
+    this unless there is nothing else.
     """
     blocks: list[tuple[str, bool, int, int]] = []  # text, is a menu, innermost exclusion, article
     parts: list[str] = []
     linked = 0
     opened: list[str] = []  # open blocks, and excluded elements within lines
     number: Counter[str] = Counter()  # of each tag in `opened`
-    # Excluded elements by number, 0 for none: the one around each, and whether its tag excludes it.
-    outer, by_tag = [0], [False]
+    # Excluded elements by number, 0 for none: the one around each, whether its tag excludes it, and if it holds comments.
+    outer, by_tag, comments = [0], [False], [False]
     hidden = articles = inside = 0
     begins: list[tuple[int, int]] = []  # where the exclusions in force begin in `opened`, and the articles open there
     around = [0]  # innermost exclusion around each outermost article
@@ -140,11 +153,13 @@ def text_lines(html: str) -> list[tuple[str, bool, bool]]:
             continue
         # Within an element excluded by its tag nothing can be content, so only its end is looked for.
         aside = tag in ASIDE
-        excluded = not by_tag[hidden] and (aside or _named_aside(tag, token[4]))
+        name = "" if aside or by_tag[hidden] else _aside_name(tag, token[4])
+        excluded = not by_tag[hidden] and (aside or name != "")
         if excluded:
             end_line()
             outer.append(hidden)
             by_tag.append(aside)
+            comments.append(COMMENTS.search(name) is not None)
             hidden = len(outer) - 1
             begins.append((len(opened), inside))
         elif tag in MAIN and not by_tag[hidden]:
@@ -168,14 +183,18 @@ def text_lines(html: str) -> list[tuple[str, bool, bool]]:
         while exclusion:
             void.add(exclusion)
             exclusion = outer[exclusion]
-    elif all(exclusion for _, _, exclusion, _ in blocks):
+    else:
         outermost = list(range(len(outer)))
         for i in outermost:
             outermost[i] = outermost[outer[i]] or i
-        for text, _, exclusion, _ in blocks:
-            if not by_tag[exclusion] and not by_tag[outermost[exclusion]]:
+        for text, menu, exclusion, _ in blocks:
+            if not by_tag[exclusion] and not by_tag[outermost[exclusion]] and not (menu and not exclusion):
                 sizes[outermost[exclusion]] += len(text)
-        void.update(sorted(sizes, key=sizes.__getitem__)[-1:])
+        plain = sizes.pop(0, 0)
+        named = [i for i in sizes if not comments[i]] or list(sizes)
+        largest = max(named, key=lambda i: (sizes[i], i), default=0)
+        if largest and (sizes[largest] > plain if not comments[largest] else not plain):
+            void.add(largest)
     shown = [True]
     for i in range(1, len(outer)):
         shown.append(i in void and shown[outer[i]])
