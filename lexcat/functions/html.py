@@ -364,6 +364,10 @@ def extract_law_text(root: Element) -> dict:
     }
 
 
+def extract_paragraphs(root: Element) -> dict:
+    return {"paragraphs": [nfc(p.text()) for p in select(root, [d(tag_is("p"))])]}
+
+
 def extract_law_props(root: Element) -> dict:
     tables = select(root, [d(tag_is("div", "vbProperties")), d(tag_is("table"))])
     cells: list[dict] = []
@@ -470,6 +474,8 @@ EXTRACTORS: dict[str, Callable[[Element], dict]] = {
     "law_relations": extract_law_relations,
     "directive_list": extract_directive_list,
     "directive_detail": extract_directive_detail,
+    # The whole text of a page, for jobs that read more than its fields.
+    "paragraphs": extract_paragraphs,
 }
 
 _S = T.StringType()
@@ -484,6 +490,7 @@ PAGE_STRUCT = T.StructType(
             "tabs", T.ArrayType(T.StructType([T.StructField("text", _S), T.StructField("inner", _S)]))
         ),
         T.StructField("so_text", _S),
+        T.StructField("paragraphs", _STRS),
         T.StructField("info_items", _STRS),
         T.StructField("has_props", T.BooleanType()),
         T.StructField("title", _S),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexcat.operators import captures as cap
-from lexcat.operators import cleanse, fetch, history, ledger, reports
+from lexcat.operators import changes, cleanse, fetch, history, ledger, reports
 from lexcat.functions.text import nfc, squish
 from lexcat.operators import extract as ex
 from lexcat.operators import graph, learn
@@ -327,6 +327,11 @@ def law_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.LawDetails(_captures(spark, tables_dir)).info()
 
 
+def law_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The numbered articles of every law's full text."""
+    return ex.law_articles(_captures(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ frontier
 
 def _listing_links(captures: DataFrame) -> DataFrame:
@@ -373,6 +378,11 @@ def page_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fr.page_plan(fr.first_page_totals(captures, ex.listing_totals))
 
 
+def listing_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranges of planned listing pages that no run has captured."""
+    return fr.listing_gaps(page_plan(spark, tables_dir), _captures(spark, tables_dir))
+
+
 def regional_law_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Laws each directory region's listing reports, plus the grand total."""
     captures = _captures(spark, tables_dir)
@@ -488,6 +498,33 @@ def refresh_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return pub.read_current(spark, out_dir, "law_info")
 
 
+def catalogue_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published laws and directives that a refresh adds, removes or changes, with the changed fields."""
+    inp = rf.Inputs.read(spark, tables_dir)
+    laws = changes.table_changes(
+        pub.as_published(combine_info(spark, tables_dir)), pub.as_published(cons.combine_info(rf.law_refresh(inp).catalogue)), ["region_id", "item_id"]
+    )
+    directives = changes.table_changes(
+        pub.as_published(consolidate_directives(spark, tables_dir)), pub.as_published(rf.directive_refresh(inp).catalogue), ["doc_id"]
+    )
+    found = ["change", "changed_fields"]
+    return laws.select(F.lit("law_info").alias("table_name"), "region_id", F.col("item_id").alias("document_id"), *found).unionByName(
+        directives.select(F.lit("directive_info").alias("table_name"), F.lit(None).cast("string").alias("region_id"), F.col("doc_id").alias("document_id"), *found)
+    )
+
+
+def law_documents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every published law with its cross-references and attachments; with `out_dir`, written there as JSON lines."""
+    law = ["region_id", "item_id"]
+    laws = changes.with_children(
+        combine_info(spark, tables_dir), combine_relations(spark, tables_dir), law, "relations", ["relation_type", "relation_item_id"]
+    )
+    documents = changes.with_children(laws, combine_downloads(spark, tables_dir), law, "attachments", ["download_url"])
+    if out_dir is not None:
+        documents.write.mode("overwrite").option("ignoreNullFields", False).json(out_dir)
+    return documents
+
+
 def harvest_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed, captured, accepted and stored laws per source and region."""
     return cov.harvest_coverage(_captures(spark, tables_dir), consolidate_laws(spark, tables_dir))

@@ -27,7 +27,7 @@ from lexcat.functions.urls import (
     resolve_against,
     url_path,
 )
-from lexcat.operators.captures import usable
+from lexcat.operators.captures import latest_pages, usable
 from lexcat.schemas import LAW_FIELDS, LAW_KINDS, PAGE_KINDS
 
 # Property-table labels of a law, matched as substrings of the NFC label
@@ -369,6 +369,28 @@ def law_fallback(captures: DataFrame) -> DataFrame:
     return rows.select(*_info_row(F.col("url"), fallback_fields(F.col("text.page"))))
 
 
+# The heading of an article: the word in any case, a space and the number with a full stop.
+ARTICLE = r"(?iu)^Điều ([0-9]+)\."
+
+
+def law_articles(captures: DataFrame) -> DataFrame:
+    """The numbered articles of each law's latest full text, one row per article.
+
+    An article reaches from the paragraph that opens it to the one before the
+    next; repeated numbers stay separate.  Text before the first article gives no row.
+    """
+    pages = parse_pages(latest_pages(captures, ["law_text"]).withColumn("kind", F.lit("paragraphs")))
+    texts = pages.select("url", F.transform("page.paragraphs", lambda p: squish(F.coalesce(p, F.lit("")))).alias("texts"))
+    opened = F.filter(F.transform("texts", lambda p, i: F.when(p.rlike(ARTICLE), i)), lambda i: i.isNotNull())
+    articles = texts.withColumn("opened", opened).select("url", "texts", "opened", F.posexplode("opened").alias("pos", "first"))
+    end = F.coalesce(F.get("opened", F.col("pos") + 1), F.size("texts"))
+    within = F.filter(F.slice("texts", F.col("first") + 1, end - F.col("first")), lambda p: p != "")
+    return articles.select(
+        "url", "pos", region_of(F.col("url")).alias("region_id"), law_item_key(F.col("url")).alias("item_id"),
+        F.regexp_extract(F.get("texts", F.col("first")), ARTICLE, 1).alias("article_no"), F.array_join(within, "\n").alias("text"),
+    )
+
+
 # The page script that opens a file; its second argument is the file's path.
 DOWNLOAD_CALL = "downloadfile("
 

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexcat.functions.text import utrim
-from lexcat.operators.captures import latest_capture_ids
+from lexcat.operators.captures import latest_capture_ids, usable
 from lexcat.operators.extract import PAGE_SIZE
 
 # A refresh looks at this many of the newest listing pages.
@@ -132,6 +132,21 @@ def page_plan(first_totals: DataFrame) -> DataFrame:
     )
 
 
+def listing_gaps(planned: DataFrame, captures: DataFrame) -> DataFrame:
+    """Unbroken runs of planned listing pages (`page_plan`) that were never captured, per source and region."""
+    kind = F.when(F.col("source") == "directive", "directive_list").otherwise("law_list")
+    seen = captures.filter((F.col("kind") == kind) & usable(F.col("html"))).select("source", "region_code", "page_no").distinct()
+    missing = planned.alias("p").join(
+        seen.alias("s"),
+        (F.col("p.source") == F.col("s.source")) & F.col("p.region_code").eqNullSafe(F.col("s.region_code")) & (F.col("p.page_no") == F.col("s.page_no")),
+        "left_anti",
+    )
+    # Within a run, page numbers rise as fast as their places do.
+    place = F.row_number().over(Window.partitionBy("source", "region_code").orderBy("page_no"))
+    runs = missing.select("source", "region_code", "page_no", (F.col("page_no") - place).alias("run")).groupBy("source", "region_code", "run")
+    return runs.agg(F.min("page_no").alias("first_page"), F.max("page_no").alias("last_page")).drop("run")
+
+
 def regional_law_count(
     directory: DataFrame, captures: DataFrame, read_totals: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
