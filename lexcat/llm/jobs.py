@@ -113,10 +113,9 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     The model lies in the folder that TOKENIZER_DIR names.  `text_bytes` is where the last piece ends.
     """
     model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-    encoded = pieces.encode_pieces(_documents(spark, tables_dir), model)
-    ended = encoded.select("doc_id", "ids", F.coalesce(F.get("ends", F.size("ends") - 1), F.lit(0)).cast("long").alias("text_bytes"))
-    return pieces.decode_pieces(ended, model).select(
+    return pieces.encode_pieces(_documents(spark, tables_dir), model, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"), "text_bytes",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.coalesce(F.get("ends", F.size("ends") - 1), F.lit(0)).cast("long").alias("text_bytes"),
     )

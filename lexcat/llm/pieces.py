@@ -26,11 +26,7 @@ SPACE_AS_SUFFIX = 24
 UNKNOWN, USER_DEFINED, BYTE = 2, 4, 6
 SPACE_MARK = "▁".encode()
 # Characters whose pieces a task holds at once; one longer text is held alone.
-GROUP_CHARS = 4_000_000
-# A word with the spaces before it.
-WORD = re.compile("▁*[^▁]+|▁+")
-# Characters of the different words whose ids a task keeps at once.
-CACHED_CHARS = 6_000_000
+GROUP_CHARS = 1_000_000
 
 
 def message_fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -113,14 +109,12 @@ class PieceEncoder:
         with open(path, "rb") as file:
             model = file.read()
         spec, suffix, lengths, own = {DUMMY_PREFIX: 1, REMOVE_EXTRA_SPACES: 1, ESCAPE_SPACES: 1}, 0, [], []
-        words, mark = True, SPACE_MARK.decode()
         for field, value in message_fields(model):
             if field == PIECES:
                 piece = dict(message_fields(value))
                 kind, text = piece.get(PIECE_TYPE, 1), piece.get(PIECE_TEXT, b"")
                 lengths.append(1 if kind == BYTE else -1 if kind == UNKNOWN else len(text))
                 own += [text] if kind == USER_DEFINED else []
-                words &= mark not in text.decode().lstrip(mark)
             elif field == TRAINER:
                 suffix = dict(message_fields(value)).get(SPACE_AS_SUFFIX, 0)
             elif field == NORMALIZER:
@@ -136,10 +130,6 @@ class PieceEncoder:
         # The same pieces for texts that are normalised already: a later value of a field takes its place.
         plain = text_field(CHARACTER_MAP, b"") + bytes([DUMMY_PREFIX << 3, 0, REMOVE_EXTRA_SPACES << 3, 0, ESCAPE_SPACES << 3, 0])
         self.cutter = SentencePieceProcessor(model_proto=model + text_field(NORMALIZER, plain))
-        # If no piece goes on after a word, a text's ids are those of its words.
-        self.by_word = words and not self.cutter.is_unknown(self.cutter.piece_to_id(mark))
-        self.cached: dict[str, bytes] = {}
-        self.cached_chars = 0
 
     def _changes(self, data: bytes) -> Iterator[tuple[int, int, bytes]]:
         """Start, end and replacement of every string that the model changes or keeps whole, in order."""
@@ -192,27 +182,20 @@ class PieceEncoder:
             result, origin = result + mark, np.append(origin, np.full(len(mark), origin[-1]))
         return result, origin
 
-    def _cut(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """Piece ids of normalised texts; every different word is cut once."""
-        words = [WORD.findall(text) if self.by_word else [text] for text in texts]
-        if self.cached_chars > CACHED_CHARS:
-            self.cached, self.cached_chars = {}, 0
-        new = list(set().union(*words).difference(self.cached))
-        for word, ids in zip(new, self.cutter.encode(new, return_type="numpy", num_threads=1) if new else []):
-            self.cached[word] = ids.astype("<i4").tobytes()
-        self.cached_chars += sum(map(len, new))
-        for text in words:
-            yield np.frombuffer(b"".join(map(self.cached.__getitem__, text)), "<i4")
-
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Ids, first bytes and end bytes of the pieces of every text."""
         normalized = [self.normalize(text) for text in texts]
-        for (data, origin), ids in zip(normalized, self._cut([data.decode() for data, _ in normalized])):
+        cut = self.cutter.encode([data.decode() for data, _ in normalized], return_type="numpy", num_threads=1)
+        for (data, origin), ids in zip(normalized, cut):
+            ids = ids.astype(np.int32)
             size = self.lengths[ids]
             ends = self._known_ends(data) if (size < 0).any() else np.cumsum(size)
             bounds = origin[np.concatenate([[0], ends]).astype(np.int64)].astype(np.int32)
             yield ids, bounds[:-1], bounds[1:]
 
+    def decode(self, ids: np.ndarray) -> str:
+        return self.original.decode(ids.tolist())
+
     def _known_ends(self, data: bytes) -> np.ndarray:
         """Where pieces end in a normalised text with unknown ones, whose length their id does not tell."""
         text = data.decode()
@@ -226,23 +209,25 @@ def piece_encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
-def _groups(texts: list[str]) -> Iterator[slice]:
-    """Consecutive texts of at most GROUP_CHARS together, or one longer text."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > GROUP_CHARS:
-            yield slice(start, i)
-            start, size = i, 0
+def _groups(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """First row and texts of consecutive rows with at most GROUP_CHARS characters, or one longer text."""
+    start, size, texts = 0, 0, []
+    for i, value in enumerate(column):
+        text = value.as_py() or ""
+        if texts and size + len(text) > GROUP_CHARS:
+            yield start, texts
+            start, size, texts = i, 0, []
+        texts.append(text)
         size += len(text)
     if texts:
-        yield slice(start, len(texts))
+        yield start, texts
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)]).astype(np.int32), np.concatenate(arrays))
 
 
-def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, decoded: bool = False) -> DataFrame:
     """Piece ids of every text of `docs(doc_id, text)`, equal to the library's, and where they stand.
 
     `model_path` is a sentencepiece model that every executor can read.  Piece i
@@ -250,23 +235,24 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     from 0; of a character that is cut into single bytes, the last piece has the
     span and the others are empty at its start.  Begin and end ids are left out.
     A null text is an empty one and has no pieces; repeated rows stay repeated;
-    other columns are dropped.  Returns doc_id, ids, starts and ends.
+    other columns are dropped.  Returns doc_id, ids, starts and ends, and if
+    asked for, `decoded`: the text that the library makes of the ids.
     """
+    names = ["doc_id", "ids", "starts", "ends"] + ["decoded"] * decoded
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model_path)
         for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            for group in _groups(texts):
-                columns = [_lists(list(c)) for c in zip(*encoder.encode(texts[group]))]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[group], *columns], ["doc_id", "ids", "starts", "ends"]
-                )
+            for start, texts in _groups(batch.column(1)):
+                ids, starts, ends = zip(*encoder.encode(texts))
+                columns = [batch.column(0).slice(start, len(texts)), _lists(ids), _lists(starts), _lists(ends)]
+                if decoded:
+                    columns.append(pa.array([encoder.decode(i) for i in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        each, f"doc_id {kind}, ids array<int>, starts array<int>, ends array<int>"
-    )
+    fields = f"doc_id {kind}, ids array<int>, starts array<int>, ends array<int>" + ", decoded string" * decoded
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(each, fields)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -278,9 +264,9 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     at = rows.columns.index("ids")
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = piece_encoder(model_path).original.decode
+        encoder = piece_encoder(model_path)
         for batch in batches:
-            texts = [decode(ids.as_py() or []) for ids in batch.column(at)]
+            texts = [encoder.decode(np.array(ids.as_py() or [], np.int32)) for ids in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     fields = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
