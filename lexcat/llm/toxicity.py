@@ -40,7 +40,8 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 # Log-probability of a replaced letter, and of a letter that only repeats the one before.
 REPLACED, REPEATED = -1.0, -3.0
 
-EDGES = re.compile(r"^[^\w$@|+]+|[^\w$@|+]+$|(?<=\w)([$@|+])\1{2,}$|(?<=\w)[^\w]*([^\w])\2{2,}$")
+# Punctuation that stands for no letter, and anything but letters, digits and underscores.
+PUNCTUATION, SYMBOLS = re.compile(r"[^\w$@|+]*"), re.compile(r"\W*")
 DISGUISED = re.compile(r"(?=.*[^\W\d_])(?:.*[0-9@$!|+]|.*(.)\1\1)", re.DOTALL)
 SEPARATED = re.compile(r"(?:\w[^\w\s]){2,}\w")
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
@@ -81,18 +82,28 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
+def trimmed(token: str) -> str:
+    """The token without punctuation around it, nor symbols after a word that end in the same one three times."""
+    back = token[::-1]
+    symbols = SYMBOLS.match(back).end()
+    exclaimed = 3 <= symbols < len(token) and back[:3] == back[0] * 3
+    end = len(token) - (symbols if exclaimed else PUNCTUATION.match(back).end())
+    return token[PUNCTUATION.match(token).end() : end]
+
+
 def decode(observed: str, model: list, breaks: bool = False) -> str:
     """The likeliest reading of a disguised word; with `breaks`, of several words.
 
-    A state is the last two letters of a reading, and keeps the best one.
+    A state is the last two letters of a reading, and keeps the best one, as its
+    last step and the reading before that.
     """
-    states = {(0, 0): (0.0, "")}
+    states: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     before = None
     for c in observed:
         options = [(c, 0.0)] if c.isalpha() else [(o, REPLACED) for o in LOOKALIKES.get(c, "")]
-        following: dict[tuple[int, int], tuple[float, str]] = {}
+        following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
 
-        def offer(state: tuple[int, int], score: float, reading: str) -> None:
+        def offer(state: tuple[int, int], score: float, reading: tuple | None) -> None:
             if state not in following or following[state][0] < score:
                 following[state] = (score, reading)
 
@@ -101,11 +112,16 @@ def decode(observed: str, model: list, breaks: bool = False) -> str:
                 offer((a, b), score + REPEATED, reading)
             for option, cost in options:
                 k = letter(option)
-                offer((b, k), score + cost + model[a][b][k], reading + option)
+                offer((b, k), score + cost + model[a][b][k], (reading, option))
                 if breaks and reading:
-                    offer((0, k), score + cost + model[a][b][0] + model[b][0][k], f"{reading} {option}")
+                    offer((0, k), score + cost + model[a][b][0] + model[b][0][k], (reading, f" {option}"))
         states, before = following, c
-    return max((score + model[a][b][0], reading) for (a, b), (score, reading) in states.items())[1]
+    reading = max(((score + model[a][b][0], reading) for (a, b), (score, reading) in states.items()), key=lambda end: end[0])[1]
+    steps = []
+    while reading:
+        reading, step = reading
+        steps.append(step)
+    return "".join(reversed(steps))
 
 
 def squeezed(word: str) -> str:
@@ -127,7 +143,7 @@ class Reader:
     known: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
     def read(self, token: str) -> tuple[str, ...]:
-        core = EDGES.sub("", token)
+        core = trimmed(token)
         if core.isalpha() and not DISGUISED.match(core):
             return features(core)
         if SEPARATED.fullmatch(core):
