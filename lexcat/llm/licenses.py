@@ -4,15 +4,18 @@ Every pair of neighbouring words in a document is joined by its hash with the
 places it has in short license templates.  Each match votes for the diagonal
 "position in the document minus position in the template".  A phrase that
 stands in the text word for word puts all its votes on one diagonal; words put
-in or left out move the rest to a diagonal close by, so neighbouring diagonals
-are merged before a notice's share of matched pairs is judged.  A pair of the
-template counts once, however often the text repeats it.
+in or left out move the rest to a diagonal close by, so the votes of
+neighbouring diagonals are added up.  They only nominate a span: its words are
+then compared with the template's, one by one.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from lexcat.llm.shingles import words_of
 
@@ -25,23 +28,60 @@ NOTICES = {
     "gnu general public license version 3": "gpl-3.0",
     "gnu general public license version 2": "gpl-2.0",
     "gnu lesser general public license": "lgpl",
+    "gnu affero general public license": "agpl",
     "apache license version 2 0": "apache-2.0",
     "cc by 4 0": "cc-by-4.0",
     "cc by sa 4 0": "cc-by-sa-4.0",
     "cc by nc 4 0": "cc-by-nc-4.0",
-    "creative commons attribution 4 0 international license": "cc-by-4.0",
+    "creative commons attribution 4 0": "cc-by-4.0",
+    "creative commons attribution sharealike 4 0": "cc-by-sa-4.0",
+    "creative commons attribution noncommercial 4 0": "cc-by-nc-4.0",
     "mozilla public license version 2 0": "mpl-2.0",
     "bsd 3 clause license": "bsd-3-clause",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
 }
-SHARE = 0.85
-# Diagonals at most this far apart belong to one place.
-SLACK = 2
+# Words that tell one license from another, as numbers do: none may be put in or left out.
+DECIDING = {"license", "lesser", "library", "affero", "by", "sa", "nc", "nd", "sharealike", "noncommercial", "noderivatives"}
 # Stands before every document's pairs and is matched once, so that documents without a license stay.
 ALWAYS = 0
 
 
+def allowed_departures(n_words: int) -> int:
+    """How many words may be put into a notice of `n_words` words or left out of it: one, and one more for every eight."""
+    return 1 + n_words // 8
+
+
+# Departures move a notice's votes by at most so many diagonals.
+SLACK = max(allowed_departures(len(text.split())) for text in NOTICES)
+
+
+def departures(template: list[str], words: list[str]) -> int | None:
+    """The fewest words put in or left out where `template` stands in `words`.
+
+    Its first and last word must stand, and all words that decide.  None if
+    it stands nowhere.
+    """
+
+    def cost(word: str) -> float:
+        return math.inf if word in DECIDING or word.isdigit() else 1
+
+    best = math.inf
+    # standing[i]: the fewest departures with which the template's first i + 1 words end at the current word or before.
+    standing = [math.inf] * len(template)
+    for word in words:
+        following = [held + cost(word) for held in standing]
+        for i, expected in enumerate(template):
+            if word == expected:
+                following[i] = min(following[i], standing[i - 1] if i else 0)
+        if word == template[-1]:
+            best = min(best, following[-1])
+        for i in range(1, len(template) - 1):
+            following[i] = min(following[i], following[i - 1] + cost(template[i]))
+        standing = following
+    return None if best == math.inf else int(best)
+
+
 def _pairs(words: str) -> Column:
     return F.transform(
         F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), lambda w, i: F.xxhash64(w, F.get(words, i + 1))
@@ -49,65 +89,74 @@ def _pairs(words: str) -> Column:
 
 
 def template_places(spark: SparkSession) -> DataFrame:
-    """(pair, template, label, exact, place, pairs): where each word pair stands in the templates."""
-    rows = [(text, label, True) for text, label in PHRASES.items()] + [(text, label, False) for text, label in NOTICES.items()]
-    templates = spark.createDataFrame(rows, "template string, label string, exact boolean")
-    split = templates.withColumn("words", F.split("template", " "))
-    placed = split.select("template", "label", "exact", F.posexplode_outer(_pairs("words")).alias("place", "pair"), (F.size("words") - 1).alias("pairs"))
+    """(pair, template, label, exact, place, pairs, needed): where each word pair stands in the templates.
+
+    `needed` is the number of pairs that stand however the allowed departures
+    fall: a word left out breaks two pairs, a word put in breaks one.
+    """
+    rows = [(text, label, True, 0) for text, label in PHRASES.items()]
+    rows += [(text, label, False, allowed_departures(len(text.split()))) for text, label in NOTICES.items()]
+    templates = spark.createDataFrame(rows, "template string, label string, exact boolean, allowed int")
+    split = templates.withColumn("words", F.split("template", " ")).withColumn("pairs", F.size("words") - 1)
+    needed = F.greatest(F.col("pairs") - 2 * F.col("allowed"), F.lit(1))
+    placed = split.select("template", "label", "exact", F.posexplode_outer(_pairs("words")).alias("place", "pair"), "pairs", needed.alias("needed"))
     always = spark.range(1).select(
         F.lit("").alias("template"), F.lit(None).cast("string").alias("label"), F.lit(False).alias("exact"),
-        F.lit(0).alias("place"), F.lit(ALWAYS).cast("long").alias("pair"), F.lit(0).alias("pairs"),
+        F.lit(0).alias("place"), F.lit(ALWAYS).cast("long").alias("pair"), F.lit(0).alias("pairs"), F.lit(2).alias("needed"),
     )
     return placed.unionByName(always)
 
 
+@F.udf(DoubleType(), useArrow=True)
+def _verified(template: str, span: list[str] | None) -> float | None:
+    """The share of a notice's words that stand as they should; null where it has too many departures or no span is given."""
+    if span is None:
+        return None
+    wanted = template.split()
+    found = departures(wanted, list(span))
+    return None if found is None or found > allowed_departures(len(wanted)) else 1 - found / len(wanted)
+
+
 def find_licenses(docs: DataFrame) -> DataFrame:
     """License mentions of every row of `docs(doc_id, text, ...)`.
 
     Returns doc_id, n_words, n_base (places of a phrase of PHRASES), first_word
     and last_word (the smallest and largest word number at which one starts,
     from 0; null without one), base_labels, labels (with those of NOTICES; both
-    distinct, sorted and joined by commas) and score, the largest share of a
-    template that was matched.  A null text counts as empty; repeated rows are
-    reported each; other columns are ignored.
+    distinct, sorted and joined by commas) and score, the largest share of the
+    words of a phrase or notice that stand: 0 if there is none.  A null text
+    counts as empty; repeated rows are reported each; an empty table gives no
+    rows; other columns are ignored.
     """
     spark = docs.sparkSession
     # Lower-casing all of Unicode instead of ASCII changes no word's extent and no match: the templates have no k.
     words = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words_of("text", BETWEEN).alias("words"))
-    pairs = words.select("row", "doc_id", F.size("words").alias("n_words"), F.concat(F.array(F.lit(ALWAYS).cast("long")), _pairs("words")).alias("pairs"))
-    hits = pairs.select("row", "doc_id", "n_words", F.posexplode_outer("pairs").alias("at", "pair")).join(
-        F.broadcast(template_places(spark)), "pair"
+    pairs = words.select("*", F.size("words").alias("n_words"), F.concat(F.array(F.lit(ALWAYS).cast("long")), _pairs("words")).alias("pairs"))
+    hits = (
+        pairs.select("row", "doc_id", "n_words", "words", F.posexplode_outer("pairs").alias("at", "pair"))
+        .join(F.broadcast(template_places(spark)), "pair")
+        .withColumn("diagonal", F.col("at") - 1 - F.col("place"))
     )
+    # The words around a diagonal, wide enough for a notice that other votes of the span begin or end.
+    begin = F.greatest(F.col("diagonal") - SLACK, F.lit(0))
+    around = F.when(~F.col("exact") & (F.col("pairs") > 0), F.slice("words", begin + 1, F.col("pairs") + 1 + 3 * SLACK))
     document = ["row", "doc_id", "n_words"]
-    votes = hits.groupBy(*document, "template", "label", "exact", "pairs", (F.col("at") - 1 - F.col("place")).alias("diagonal")).agg(
-        F.count(F.lit(1)).alias("votes"), F.collect_set("place").alias("places")
+    votes = hits.groupBy(*document, "template", "label", "exact", "pairs", "needed", "diagonal", around.alias("around")).agg(
+        F.count(F.lit(1)).alias("votes")
     )
-    along = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > SLACK, F.lit(True))
+    close = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(-SLACK, SLACK)
+    nominated = F.when(F.sum("votes").over(close) >= F.col("needed"), F.col("around"))
     base = F.col("exact") & (F.col("votes") == F.col("pairs"))
-    merged = (
-        votes.withColumn("begins", apart.cast("int"))
-        .withColumn("spot", F.sum("begins").over(along))
-        .groupBy(*document, "template", "label", "exact", "pairs", "spot")
-        .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("matched"),
-            F.sum(base.cast("long")).alias("n_base"),
-            F.min(F.when(base, F.col("diagonal"))).alias("first"),
-            F.max(F.when(base, F.col("diagonal"))).alias("last"),
-        )
-        .withColumn("share", F.when(F.col("exact"), (F.col("n_base") > 0).cast("double")).otherwise(
-            F.when(F.col("pairs") > 0, F.col("matched") / F.col("pairs")).otherwise(0.0)
-        ))
-    )
+    spans = votes.withColumn("span", nominated).withColumn("share", F.coalesce(_verified("template", "span"), base.cast("double")))
 
     def joined(held: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(F.when(held, F.col("label")))), ",")
 
-    return merged.groupBy(*document).agg(
-        F.sum("n_base").alias("n_base"),
-        F.min("first").cast("long").alias("first_word"),
-        F.max("last").cast("long").alias("last_word"),
-        joined(F.col("n_base") > 0).alias("base_labels"),
-        joined(F.col("share") >= SHARE).alias("labels"),
+    return spans.groupBy(*document).agg(
+        F.sum(base.cast("long")).alias("n_base"),
+        F.min(F.when(base, F.col("diagonal"))).cast("long").alias("first_word"),
+        F.max(F.when(base, F.col("diagonal"))).cast("long").alias("last_word"),
+        joined(base).alias("base_labels"),
+        joined(F.col("share") > 0).alias("labels"),
         F.max("share").alias("score"),
     ).drop("row").withColumn("n_words", F.col("n_words").cast("long"))
