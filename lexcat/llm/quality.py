@@ -10,6 +10,7 @@ that scoring a corpus is a projection without a shuffle.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -28,39 +29,46 @@ LASSO = 0.002
 SEED = 7
 
 
-def with_statistics(docs: DataFrame) -> tuple[DataFrame, list[str]]:
-    """`docs(text, ...)` with one column per text statistic, and their names.
+STATISTICS = ("words", "word_length", "distinct_words", "upper", "digit", "symbol")
+
+
+def unused_name(columns: list[str], name: str) -> str:
+    """`name`, with as many underscores behind it as make it new among `columns`."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_statistics(docs: DataFrame, name: str) -> DataFrame:
+    """`docs(text, ...)` with a struct `name` of the text's STATISTICS.
 
     All are defined for every text: a null text counts as empty, and shares of
-    an empty text are 0.
+    an empty text are 0.  `name` must be new; other columns stay as they are.
     """
     text = F.coalesce("text", F.lit(""))
     # ASCII classes: the expressions run over every character of the corpus.
-    counted = docs.withColumns({
-        "_words": F.filter(F.split(text, r"\s+"), lambda w: w != ""),
-        "_chars": F.length(text),
-        "_upper": F.regexp_count(text, F.lit("[A-Z]")),
-        "_digit": F.regexp_count(text, F.lit("[0-9]")),
-        "_odd": F.regexp_count(text, F.lit(r"[#$%&*!|~^_=+<>@/\\{}\[\]]")),
-    })
-    counted = counted.withColumns({
-        "_n_words": F.size("_words"),
-        "_kinds": F.size(F.array_distinct("_words")),
-    }).drop("_words")
-
-    def share(part: str, whole: str) -> Column:
-        return F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(0.0)
-
-    statistics = {
-        "s_words": F.log1p("_n_words"),
-        "s_word_length": share("_chars", "_n_words"),
-        "s_distinct_words": share("_kinds", "_n_words"),
-        "s_upper": share("_upper", "_chars"),
-        "s_digit": share("_digit", "_chars"),
-        "s_symbol": share("_odd", "_chars"),
-    }
-    helpers = [c for c in counted.columns if c.startswith("_") and c not in docs.columns]
-    return counted.withColumns(statistics).drop(*helpers), list(statistics)
+    counted = docs.withColumn(name, F.struct(
+        F.filter(F.split(text, r"\s+"), lambda w: w != "").alias("words"),
+        F.length(text).alias("chars"),
+        F.regexp_count(text, F.lit("[A-Z]")).alias("upper"),
+        F.regexp_count(text, F.lit("[0-9]")).alias("digit"),
+        F.regexp_count(text, F.lit(r"[#$%&*!|~^_=+<>@/\\{}\[\]]")).alias("odd"),
+    ))
+    n_words, chars = F.size(f"{name}.words"), F.col(f"{name}.chars")
+
+    def share(part: Column, whole: Column) -> Column:
+        return F.when(whole > 0, part / whole).otherwise(0.0)
+
+    statistics = F.struct(
+        F.log1p(n_words).alias("words"),
+        share(chars, n_words).alias("word_length"),
+        share(F.size(F.array_distinct(f"{name}.words")), n_words).alias("distinct_words"),
+        *[share(F.col(f"{name}.{part}"), chars).alias(to) for part, to in (("upper", "upper"), ("digit", "digit"), ("odd", "symbol"))],
+    )
+    # A filter on the score moves below a projection, which would count anew for every rule, but not below a generator.
+    others = [F.col(f"`{c.replace('`', '``')}`") for c in docs.columns]
+    return counted.select(*others, F.explode_outer(F.array(statistics)).alias(name))
 
 
 @dataclass(frozen=True)
@@ -69,31 +77,34 @@ class Rule:
 
     conditions: tuple[tuple[str, bool, float], ...]
 
-    def holds(self) -> Column:
+    def holds(self, statistics: str) -> Column:
+        """Whether it holds for the struct column `statistics`, as 0 or 1."""
         held = F.lit(True)
         for name, below, threshold in self.conditions:
-            held = held & ((F.col(name) <= threshold) if below else (F.col(name) > threshold))
+            value = F.col(f"{statistics}.{name}")
+            held = held & ((value <= threshold) if below else (value > threshold))
         return held.cast("double")
 
 
 @dataclass(frozen=True)
 class RuleModel:
-    """Weighted rules; `score` is a column over the statistics."""
+    """Weighted rules over text statistics."""
 
     intercept: float
     weights: tuple[tuple[Rule, float], ...]
 
-    def score(self) -> Column:
+    def score(self, statistics: str) -> Column:
+        """The score, from 0 to 1, as an expression over the struct column `statistics`."""
         total = F.lit(self.intercept)
         for rule, weight in self.weights:
-            total = total + rule.holds() * weight
+            total = total + rule.holds(statistics) * weight
         return 1 / (1 + F.exp(-total))
 
 
 CONDITION = re.compile(r"^( *)(?:If|Else) \(feature (\d+) (<=|>) ([-\d.Ee]+)\)")
 
 
-def tree_rules(description: str, names: list[str]) -> list[Rule]:
+def tree_rules(description: str, names: Sequence[str]) -> list[Rule]:
     """All paths from a root to another node in the printed form of a tree ensemble."""
     rules, path = {}, []
     for line in description.splitlines():
@@ -105,17 +116,17 @@ def tree_rules(description: str, names: list[str]) -> list[Rule]:
     return list(rules)
 
 
-def fit_rules(labelled: DataFrame, names: list[str]) -> RuleModel:
-    """Fit on `labelled(label double, <names>)`.  With one class or no rows, the score is constant."""
+def fit_rules(labelled: DataFrame) -> RuleModel:
+    """Fit on `labelled(label double, statistics struct)`.  With one class or no rows, the score is constant."""
     counts = {row["label"]: row["count"] for row in labelled.groupBy("label").count().collect()}
     if len(counts) < 2:
         return RuleModel(30.0 if counts.get(1.0) else -30.0 if counts else 0.0, ())
-    inputs = VectorAssembler(inputCols=names, outputCol="features").transform(labelled)
+    inputs = VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(labelled.select("label", "statistics.*"))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED, minInstancesPerNode=5).fit(inputs)
-    rules = tree_rules(forest.toDebugString, names)
+    rules = tree_rules(forest.toDebugString, STATISTICS)
     if not rules:
         return RuleModel(0.0, ())
-    held = labelled.select("label", *[rule.holds().alias(f"r{i}") for i, rule in enumerate(rules)])
+    held = labelled.select("label", *[rule.holds("statistics").alias(f"r{i}") for i, rule in enumerate(rules)])
     held = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="features").transform(held)
     lasso = LogisticRegression(regParam=LASSO, elasticNetParam=1.0, standardization=False, maxIter=30, tol=1e-4).fit(held)
     kept = [(rule, float(w)) for rule, w in zip(rules, lasso.coefficients.toArray()) if w]
@@ -142,16 +153,23 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
 def fit_quality(docs: DataFrame, labels: DataFrame) -> RuleModel:
     """Learn from `labels(doc_id, label)`, where 1 marks a good document."""
     checkpoint_dir(docs.sparkSession)
-    measured, names = with_statistics(labelled_sample(docs, labels))
-    return fit_rules(measured.select("label", *names).checkpoint().coalesce(2), names)
+    measured = with_statistics(labelled_sample(docs, labels), "statistics")
+    return fit_rules(measured.select("label", "statistics").checkpoint().coalesce(2))
 
 
 def score_quality(docs: DataFrame, model: RuleModel) -> DataFrame:
     """`docs` with `score`, from 0 to 1 and higher for better documents.
 
-    Every row gets a score, also null and empty texts; a column named `score`
-    is replaced.
+    Every row gets a score, also null and empty texts and repeated rows; an
+    empty table stays empty.  A column named `score` is replaced, and all
+    others stay.
     """
-    keep = [c for c in docs.columns if c != "score"]
-    measured, names = with_statistics(docs.select(*keep))
-    return measured.withColumn("score", model.score()).drop(*names)
+    keep = [c for c in docs.columns if c.lower() != "score"]
+    name = unused_name(docs.columns, "statistics")
+    return with_statistics(docs.select(*[f"`{c}`" for c in keep]), name).withColumn("score", model.score(name)).drop(name)
+
+
+def accepted(docs: DataFrame, model: RuleModel, score: float = ACCEPT_SCORE) -> DataFrame:
+    """The rows of `docs` that reach `score`, with the columns that they had."""
+    name = unused_name(docs.columns, "statistics")
+    return with_statistics(docs, name).filter(model.score(name) >= score).drop(name)

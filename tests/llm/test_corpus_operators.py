@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -98,6 +99,37 @@ def test_many_windows_of_one_document_are_not_broadcast(spark, monkeypatch):
     assert sizes["doc_id", "windows"] >= 50
 
 
+def test_benchmark_matches_equal_all_windows(spark):
+    rng = np.random.default_rng(8)
+    items = {i: [f"w{k}" for k in rng.integers(0, 400, 20 + 10 * i)] for i in range(4)}
+    texts = {}
+    for doc_id in range(40):
+        part = [str(w) for w in items[doc_id % 4]]
+        for at in rng.integers(0, len(part), doc_id // 10):
+            part[at] = "changed"
+        around = [f"w{k}" for k in rng.integers(0, 400, 60)]
+        texts[doc_id] = around[:25] + part * (1 + doc_id % 2) + around[25:]
+
+    def counted(found: list[str]) -> Counter:
+        return Counter(tuple(found[i : i + 5]) for i in range(len(found) - 4))
+
+    expected = {}
+    for doc_id, found in texts.items():
+        for item_id, item in items.items():
+            whole = counted(item)
+            for start in range(len(found) - len(item) + 1):
+                part = counted(found[start : start + len(item)])
+                alike = (whole & part).total() / (whole | part).total()
+                if alike >= 0.8 and alike > expected.get((doc_id, item_id), (0, 0))[0]:
+                    expected[doc_id, item_id] = (alike, start)
+    rows = decontaminate.benchmark_matches(
+        spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], DOCS),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string"),
+    ).collect()
+    got = {(r["doc_id"], r["item_id"]): (r["similarity"], r["start"]) for r in rows}
+    assert len(expected) > 10 and got == expected
+
+
 def test_fingerprints_estimate_likeness(spark):
     base = words(6, 2000)
     rows = [(i, " ".join(base), " ".join(base[:keep] + words(7 + i, 2000 - keep))) for i, keep in enumerate((2000, 1800, 1000, 0))]
