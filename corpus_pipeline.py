@@ -20,10 +20,13 @@ from lexcat.sources.tables import table_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects; `labels` teaches it."""
+    """Drop the documents that the quality classifier rejects; `labels` teaches it.
+
+    A null text is judged as an empty one; repeated rows are judged alike.
+    """
     labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
     model = quality.fit_quality(docs, labels)
-    return quality.score_quality(docs, model).filter(F.col("score") >= quality.ACCEPT_SCORE).select(*docs.columns)
+    return quality.accepted(docs, model)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,13 +40,17 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of `benchmark`."""
+    """Drop the documents that contain an item of `benchmark`.
+
+    All rows that share the id of such a document go; null texts and rows
+    without an id stay.
+    """
     leaks = decontaminate.benchmark_matches(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace the secrets in all texts by a mark; every document stays."""
+    """Replace the secrets in all texts by a mark; every row stays, also null texts."""
     return secrets.redact_secrets(docs)
 
 
@@ -69,10 +76,14 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each stage's result is written to a new folder under the shared checkpoint
     folder and read again, so that a lost executor repeats one stage at most.
+    A stage's result is removed once the next one is written; the last stays.
     """
     home = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, tables_dir).write.parquet(f"{home}/{i}")
+        if i:
+            done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{home}/{i - 1}")
+            done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(done, True)
         docs = spark.read.parquet(f"{home}/{i}")
     return docs
