@@ -12,12 +12,14 @@ then compared with the template's, one by one.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
 from lexcat.llm.shingles import words_of
+from lexcat.session import checkpoint_dir
 
 # ASCII characters other than digits and letters end a word.
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -45,6 +47,9 @@ NOTICES = {
 DECIDING = {"license", "lesser", "library", "affero", "by", "sa", "nc", "nd", "sharealike", "noncommercial", "noderivatives"}
 # Stands before every document's pairs and is matched once, so that documents without a license stay.
 ALWAYS = 0
+# Up to this number, nominated spans are sent to all executors; beyond it, texts and spans are shuffled.
+BROADCAST_SPANS = 500_000
+FOUND = StructType().add("labels", ArrayType(StringType())).add("share", DoubleType())
 
 
 def allowed_departures(n_words: int) -> int:
@@ -56,7 +61,7 @@ def allowed_departures(n_words: int) -> int:
 SLACK = max(allowed_departures(len(text.split())) for text in NOTICES)
 
 
-def departures(template: list[str], words: list[str]) -> int | None:
+def departures(template: Sequence[str], words: Sequence[str]) -> int | None:
     """The fewest words put in or left out where `template` stands in `words`.
 
     Its first and last word must stand, and all words that decide.  None if
@@ -107,14 +112,22 @@ def template_places(spark: SparkSession) -> DataFrame:
     return placed.unionByName(always)
 
 
-@F.udf(DoubleType(), useArrow=True)
-def _verified(template: str, span: list[str] | None) -> float | None:
-    """The share of a notice's words that stand as they should; null where it has too many departures or no span is given."""
-    if span is None:
-        return None
-    wanted = template.split()
-    found = departures(wanted, list(span))
-    return None if found is None or found > allowed_departures(len(wanted)) else 1 - found / len(wanted)
+@F.udf(FOUND, useArrow=True)
+def _standing(words: list[str], spans: list[tuple[str, int]]) -> tuple[list[str], float]:
+    """The labels of the notices that stand in the nominated spans, and the largest share of a notice's words."""
+    labels, share, seen = set(), 0.0, set()
+    for template, diagonal in spans:
+        wanted = template.split()
+        # Wide enough for a notice that other votes of the span begin or end.
+        span = tuple(words[max(diagonal - SLACK, 0) : diagonal + len(wanted) + 2 * SLACK])
+        if (template, span) in seen:
+            continue
+        seen.add((template, span))
+        found = departures(wanted, span)
+        if found is not None and found <= allowed_departures(len(wanted)):
+            labels.add(NOTICES[template])
+            share = max(share, 1 - found / len(wanted))
+    return sorted(labels), share
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -129,34 +142,43 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     rows; other columns are ignored.
     """
     spark = docs.sparkSession
+    checkpoint_dir(spark)
     # Lower-casing all of Unicode instead of ASCII changes no word's extent and no match: the templates have no k.
-    words = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words_of("text", BETWEEN).alias("words"))
-    pairs = words.select("*", F.size("words").alias("n_words"), F.concat(F.array(F.lit(ALWAYS).cast("long")), _pairs("words")).alias("pairs"))
-    hits = (
-        pairs.select("row", "doc_id", "n_words", "words", F.posexplode_outer("pairs").alias("at", "pair"))
-        .join(F.broadcast(template_places(spark)), "pair")
-        .withColumn("diagonal", F.col("at") - 1 - F.col("place"))
+    words = words_of("text", BETWEEN)
+    digest = F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("digest")
+    pairs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", digest, words.alias("words")).select(
+        "row", "doc_id", "digest", F.size("words").alias("n_words"), F.concat(F.array(F.lit(ALWAYS).cast("long")), _pairs("words")).alias("pairs")
     )
-    # The words around a diagonal, wide enough for a notice that other votes of the span begin or end.
-    begin = F.greatest(F.col("diagonal") - SLACK, F.lit(0))
-    around = F.when(~F.col("exact") & (F.col("pairs") > 0), F.slice("words", begin + 1, F.col("pairs") + 1 + 3 * SLACK))
-    document = ["row", "doc_id", "n_words"]
-    votes = hits.groupBy(*document, "template", "label", "exact", "pairs", "needed", "diagonal", around.alias("around")).agg(
+    document = ["row", "doc_id", "digest", "n_words"]
+    hits = pairs.select(*document, F.posexplode_outer("pairs").alias("at", "pair")).join(F.broadcast(template_places(spark)), "pair")
+    votes = hits.groupBy(*document, "template", "label", "exact", "pairs", "needed", (F.col("at") - 1 - F.col("place")).alias("diagonal")).agg(
         F.count(F.lit(1)).alias("votes")
-    )
-    close = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(-SLACK, SLACK)
-    nominated = F.when(F.sum("votes").over(close) >= F.col("needed"), F.col("around"))
-    base = F.col("exact") & (F.col("votes") == F.col("pairs"))
-    spans = votes.withColumn("span", nominated).withColumn("share", F.coalesce(_verified("template", "span"), base.cast("double")))
+    ).checkpoint()
 
-    def joined(held: Column) -> Column:
-        return F.array_join(F.sort_array(F.collect_set(F.when(held, F.col("label")))), ",")
+    close = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(-SLACK, SLACK)
+    nominated = (
+        votes.filter(~F.col("exact") & (F.col("pairs") > 0))
+        .withColumn("support", F.sum("votes").over(close))
+        .filter("support >= needed")
+        .groupBy("digest")
+        .agg(F.collect_set(F.struct("template", "diagonal")).alias("spans"))
+        .checkpoint()
+    )
+    n_spans = nominated.agg(F.coalesce(F.sum(F.size("spans")), F.lit(0))).first()[0]
+    texts = docs.select(digest, "text").join(F.broadcast(nominated) if n_spans <= BROADCAST_SPANS else nominated, "digest")
+    verified = texts.select("digest", _standing(words, "spans").alias("found")).groupBy("digest").agg(F.first("found").alias("found"))
 
-    return spans.groupBy(*document).agg(
+    base = F.col("exact") & (F.col("votes") == F.col("pairs"))
+    phrases = votes.groupBy(*document).agg(
         F.sum(base.cast("long")).alias("n_base"),
         F.min(F.when(base, F.col("diagonal"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("diagonal"))).cast("long").alias("last_word"),
-        joined(base).alias("base_labels"),
-        joined(F.col("share") > 0).alias("labels"),
-        F.max("share").alias("score"),
-    ).drop("row").withColumn("n_words", F.col("n_words").cast("long"))
+        F.collect_set(F.when(base, F.col("label"))).alias("families"),
+    )
+    labels = F.array_union("families", F.coalesce("found.labels", F.array().cast("array<string>")))
+    return phrases.join(verified, "digest", "left").select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), "n_base", "first_word", "last_word",
+        F.array_join(F.sort_array("families"), ",").alias("base_labels"),
+        F.array_join(F.sort_array(labels), ",").alias("labels"),
+        F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("found.share", F.lit(0.0))).alias("score"),
+    )
