@@ -103,7 +103,8 @@ def linked_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
         .filter(F.col("second").bitwiseAND(F.col("flip")) == F.col("flip"))
         .select(F.col("bits").alias("y"), "start", "first", F.col("second").bitwiseXOR(F.col("flip")).alias("second"), "flip")
     )
-    found = keyed.withColumnRenamed("bits", "x").join(lookups, ["start", "first", "second"])
+    # Both sides grow with the input, so they meet in sorted parts; neither is gathered on the driver for a broadcast.
+    found = keyed.withColumnRenamed("bits", "x").join(lookups.hint("merge"), ["start", "first", "second"])
     differing = F.col("x").bitwiseXOR(F.col("y"))
     chain = F.bit_count(differing) <= max_distance
     for length in range(len(ring) - 1, 2, -1):
@@ -127,22 +128,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     empty result.
 
     Exact copies share a fingerprint and are joined once, as one node, so a
-    group of copies costs no more than a single document.
+    group of copies costs no more than a single document.  No table that grows
+    with the documents is broadcast, so the driver needs no more memory for more of them.
     """
     checkpoint_dir(docs.sparkSession)
     marked = fingerprints(docs, shingle_words).checkpoint()
     nodes = marked.groupBy("bits").agg(F.min("doc_id").alias("first_doc"))
     pairs = linked_pairs(marked.select("bits").distinct(), max_distance).distinct()
     edges = (
-        pairs.join(nodes.select(F.col("bits").alias("x"), F.col("first_doc").alias("a")), "x")
-        .join(nodes.select(F.col("bits").alias("y"), F.col("first_doc").alias("b")), "y")
+        pairs.join(nodes.select(F.col("bits").alias("x"), F.col("first_doc").alias("a")).hint("merge"), "x")
+        .join(nodes.select(F.col("bits").alias("y"), F.col("first_doc").alias("b")).hint("merge"), "y")
         .filter("a is not null and b is not null")
         .select("a", "b")
     )
     groups = smallest_reachable(edges)
-    components = nodes.join(groups, F.col("first_doc") == F.col("node"), "left").select(
+    components = nodes.join(groups.hint("merge"), F.col("first_doc") == F.col("node"), "left").select(
         "bits", F.coalesce("component", "first_doc").alias("component_id")
     )
-    return marked.join(components, "bits").select(
+    return marked.join(components.hint("merge"), "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
