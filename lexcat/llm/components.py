@@ -15,7 +15,7 @@ def _to_roots(parents: DataFrame) -> DataFrame:
     """
     while True:
         above = parents.select(F.col("node").alias("via"), F.col("component").alias("next"))
-        step = parents.join(above, F.col("component") == F.col("via")).select("node", "component", "next").checkpoint()
+        step = parents.join(above.hint("merge"), F.col("component") == F.col("via")).select("node", "component", "next").checkpoint()
         parents = step.select("node", F.col("next").alias("component"))
         if step.filter("component != next").isEmpty():
             return parents
@@ -28,6 +28,7 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     trees that this forms shrink to their roots, edges inside a tree go, and
     the rest is done again between the roots, so that a dense group's many
     edges are read once.  Each step is a checkpoint in the shared folder.
+    Tables of nodes and edges are joined in sorted parts and never broadcast.
     Returns (node, component), one row per node; nodes without an edge to
     another node are absent, and an empty graph gives an empty table.
     """
@@ -42,10 +43,10 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
         if found is None:
             found = roots
         else:
-            found = found.join(above, F.col("component") == F.col("via"), "left").select(
+            found = found.join(above.hint("merge"), F.col("component") == F.col("via"), "left").select(
                 "node", F.coalesce("root", "component").alias("component")
             ).checkpoint()
-        ends = rest.join(above, F.col("a") == F.col("via")).select(F.col("root").alias("a"), "b")
-        ends = ends.join(above, F.col("b") == F.col("via")).select("a", F.col("root").alias("b"))
+        ends = rest.join(above.hint("merge"), F.col("a") == F.col("via")).select(F.col("root").alias("a"), "b")
+        ends = ends.join(above.hint("merge"), F.col("b") == F.col("via")).select("a", F.col("root").alias("b"))
         rest = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct().checkpoint()
     return found

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lexcat.llm import simhash
+from lexcat.llm import components, simhash
 
 
 def plan(df) -> str:
@@ -22,3 +22,9 @@ def test_fingerprints_are_paired_without_a_broadcast(spark):
     assert "BroadcastHashJoin" not in plan(simhash.linked_pairs(prints, 4))
     docs = spark.createDataFrame([(i, f"a b c d {i % 3}") for i in range(9)], "doc_id long, text string")
     assert "BroadcastHashJoin" not in plan(simhash.near_duplicates(docs))
+
+
+def test_components_are_joined_without_a_broadcast(spark, monkeypatch):
+    seen = checkpointed(spark, monkeypatch)
+    components.smallest_reachable(spark.createDataFrame([(1, 2), (2, 3), (5, 6)], "a long, b long"))
+    assert len(seen) > 3 and not any("BroadcastHashJoin" in p for p in seen)
