@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+
+import pytest
+
+from lexcat.functions.text import match_key
 from lexcat.llm import components, simhash
+from lexcat.operators import similarity
 
 
 def plan(df) -> str:
@@ -28,3 +34,16 @@ def test_components_are_joined_without_a_broadcast(spark, monkeypatch):
     seen = checkpointed(spark, monkeypatch)
     components.smallest_reachable(spark.createDataFrame([(1, 2), (2, 3), (5, 6)], "a long, b long"))
     assert len(seen) > 3 and not any("BroadcastHashJoin" in p for p in seen)
+
+
+def test_similar_titles_are_all_found_without_a_broadcast(spark):
+    # Made-up titles: words are left out of, added to or changed in a long title.
+    words = [f"w{i}" for i in range(40)]
+    titles = [" ".join(w) for w in (words, words[1:], words[:-2], [*words, "x"], [*words, "x", "y", "z"], words[:20], words[:19], words[:5], [*words[:39], "v"], words[:20] + words[21:])]
+    info = spark.createDataFrame([("r", str(i), t) for i, t in enumerate(titles)], "region_id string, item_id string, title string")
+    found = similarity.near_duplicate_titles(info)
+    assert "BroadcastHashJoin" not in plan(found)
+    keys = {r["item_id"]: r["k"].split(" ") for r in info.select("item_id", match_key(info["title"]).alias("k")).collect()}
+    grams = {i: {tuple(k[j:j + 3]) for j in range(len(k) - 2)} for i, k in keys.items()}
+    expected = {(a, b): len(grams[a] & grams[b]) / len(grams[a] | grams[b]) for a, b in itertools.combinations(sorted(grams), 2)}
+    assert {(r["item_id_a"], r["item_id_b"]): r["similarity"] for r in found.collect()} == {k: pytest.approx(v) for k, v in expected.items() if v >= 0.9}
