@@ -15,19 +15,21 @@ from lexcat.operators.captures import CAPTURE_COLS, usable
 from lexcat.operators.extract import parse_captures
 from lexcat.session import checkpoint_dir
 
-# Files per micro-batch when a table folder is read as a stream.
-FILES_PER_TRIGGER = 1
+# Micro-batches in which the files that wait for a stream are taken.  Each batch
+# also reads and writes state, so their number must not grow with the backlog.
+BATCHES = 4
 
 
 def read_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table of `tables_dir` read as a stream, file by file.
+    """A table of `tables_dir` read as a stream, in at most BATCHES micro-batches of whole files.
 
     A table stored as a folder of files streams that folder; a table stored
     as one file streams the matching file of `tables_dir`.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     fs, p = _fs(spark, path)
+    waiting = fs.getContentSummary(p).getFileCount() if fs.exists(p) else 0
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", max(1, -(-waiting // BATCHES)))
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

@@ -9,6 +9,7 @@ import pytest
 from lexcat.functions.text import match_key
 from lexcat.llm import components, simhash
 from lexcat.operators import similarity
+from lexcat.streaming import streams as st
 
 
 def plan(df) -> str:
@@ -47,3 +48,11 @@ def test_similar_titles_are_all_found_without_a_broadcast(spark):
     grams = {i: {tuple(k[j:j + 3]) for j in range(len(k) - 2)} for i, k in keys.items()}
     expected = {(a, b): len(grams[a] & grams[b]) / len(grams[a] | grams[b]) for a, b in itertools.combinations(sorted(grams), 2)}
     assert {(r["item_id_a"], r["item_id_b"]): r["similarity"] for r in found.collect()} == {k: pytest.approx(v) for k, v in expected.items() if v >= 0.9}
+
+
+def test_a_backlog_of_files_is_taken_in_few_micro_batches(spark, scratch):
+    spark.range(24).selectExpr("concat('u', id) AS url", "'central' AS source", "timestamp_seconds(id) AS recorded_at", "1L AS batch_seq").repartition(12).write.parquet(f"{scratch}/failed_links.parquet")
+    sizes = []
+    stream = st.read_stream(spark, scratch, "failed_links")
+    st.drain(stream.writeStream.foreachBatch(lambda df, _: sizes.append(df.count())), f"{scratch}/checkpoint")
+    assert sum(sizes) == 24 and 1 < len(sizes) <= st.BATCHES
