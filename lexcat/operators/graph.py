@@ -100,7 +100,9 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-9) -> D
 
     `edges(src, dst)` distinct, no self loops.  Power iteration until the
     largest relative change of any rank is below `tol`, which leaves a relative
-    error far below 1e-6 however small the ranks are.  Returns (item_id, rank).
+    error far below 1e-6 however small the ranks are.  Ranks and edges are joined in
+    sorted parts: a broadcast would send them through the driver in every round.
+    Returns (item_id, rank).
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -110,19 +112,19 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-9) -> D
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "item_id string, rank double")
-    ranks = nodes.join(outdeg.withColumnRenamed("src", "item_id"), "item_id", "left").select(
+    ranks = nodes.join(outdeg.withColumnRenamed("src", "item_id").hint("merge"), "item_id", "left").select(
         "item_id", F.coalesce(F.col("outdeg"), F.lit(0)).alias("outdeg"), F.lit(1.0 / n).alias("rank")
     ).checkpoint(eager=True)
     while True:
         dangling = ranks.filter(F.col("outdeg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d"))
         contrib = (
-            e.join(ranks.filter(F.col("outdeg") > 0).select(F.col("item_id").alias("src"), "rank", "outdeg"), "src")
+            e.join(ranks.filter(F.col("outdeg") > 0).select(F.col("item_id").alias("src"), "rank", "outdeg").hint("merge"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") / F.col("outdeg")).alias("_in"))
         )
         new = (
             ranks.select("item_id", "outdeg", F.col("rank").alias("_old"))
-            .join(contrib.withColumnRenamed("dst", "item_id"), "item_id", "left")
+            .join(contrib.withColumnRenamed("dst", "item_id").hint("merge"), "item_id", "left")
             .crossJoin(F.broadcast(dangling))
             .select(
                 "item_id", "outdeg", "_old",

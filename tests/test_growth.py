@@ -8,7 +8,7 @@ import pytest
 
 from lexcat.functions.text import match_key
 from lexcat.llm import components, simhash
-from lexcat.operators import similarity
+from lexcat.operators import graph, similarity
 from lexcat.streaming import streams as st
 
 
@@ -56,3 +56,9 @@ def test_a_backlog_of_files_is_taken_in_few_micro_batches(spark, scratch):
     stream = st.read_stream(spark, scratch, "failed_links")
     st.drain(stream.writeStream.foreachBatch(lambda df, _: sizes.append(df.count())), f"{scratch}/checkpoint")
     assert sum(sizes) == 24 and 1 < len(sizes) <= st.BATCHES
+
+
+def test_ranks_are_joined_without_a_broadcast(spark, monkeypatch):
+    seen = checkpointed(spark, monkeypatch)
+    graph.pagerank(spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "src string, dst string"), tol=0.1)
+    assert len(seen) > 2 and not any("BroadcastHashJoin" in p for p in seen)
