@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import itertools
 
+import pyarrow as pa
 import pytest
 
+from lexcat.functions import html
 from lexcat.functions.text import match_key
 from lexcat.llm import components, simhash
 from lexcat.operators import graph, similarity
@@ -62,3 +64,10 @@ def test_ranks_are_joined_without_a_broadcast(spark, monkeypatch):
     seen = checkpointed(spark, monkeypatch)
     graph.pagerank(spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "src string, dst string"), tol=0.1)
     assert len(seen) > 2 and not any("BroadcastHashJoin" in p for p in seen)
+
+
+def test_pages_are_parsed_in_small_groups():
+    batch = pa.record_batch({"id": list(range(150))})
+    groups = list(html.in_groups(iter([batch, batch.slice(0, 0), batch.slice(0, 3)])))
+    assert [g.num_rows for g in groups] == [64, 64, 22, 3]
+    assert [i for g in groups for i in g.column(0).to_pylist()] == [*range(150), 0, 1, 2]
