@@ -24,7 +24,7 @@ from lexcat.operators.dedup import best_record, item_key, keep_last
 from lexcat.operators.ids import serial_ids
 from lexcat.schemas import DIRECTIVE_FIELDS, DOWNLOAD_FIELDS, LAW_FIELDS, RELATION_FIELDS, RELATION_KEY
 from lexcat.session import checkpoint_dir
-from lexcat.sources.tables import read_table
+from lexcat.sources.tables import by_folder, read_table
 
 # Raw rows are written in chunks of this many listing pages.
 PAGES_PER_CHUNK = 10
@@ -78,7 +78,7 @@ class LawHarvest:
         self.details = ex.LawDetails(captures)
 
     def persist(self) -> LawHarvest:
-        self.details.laws = self.details.laws.persist(StorageLevel.MEMORY_AND_DISK)
+        self.details.laws = ex.with_law_info(self.details.laws).persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
     def unpersist(self) -> None:
@@ -166,7 +166,7 @@ def write_raw_chunks(raw: DataFrame, path: str, fields: list[str]) -> None:
         *TARGET_ORDER, *fields,
     )
     (
-        out.write.mode("overwrite")
+        by_folder(out, ["region", "chunk"]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("region", "chunk")
         .parquet(path)
@@ -188,8 +188,10 @@ def run_law_harvest(spark: SparkSession, tables_dir: str, out_dir: str, mode: st
 
 
 def run_directive_harvest(spark: SparkSession, tables_dir: str, out_dir: str) -> DirectiveHarvest:
-    captures = read_table(spark, tables_dir, "page_captures")
-    h = directive_harvest(captures)
+    captures = read_table(spark, tables_dir, "page_captures").filter(F.col("source") == "directive")
+    checkpoint_dir(spark)
+    # Read by all three tables: parse the pages once.
+    h = directive_harvest(ex.latest_pages_parsed(captures, ["directive_list"], ["directive_detail"]).checkpoint())
     base = f"{out_dir.rstrip('/')}/directive"
     write_raw_chunks(h.raw_info, f"{base}/raw_info", DIRECTIVE_FIELDS)
     h.info.select(*DIRECTIVE_FIELDS).write.mode("overwrite").parquet(f"{base}/directive_info")

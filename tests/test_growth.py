@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import glob
 import itertools
+from datetime import datetime
 
 import pyarrow as pa
 import pytest
 
+from lexcat import schemas
 from lexcat.functions import html
 from lexcat.functions.text import match_key
 from lexcat.llm import components, simhash
 from lexcat.operators import graph, similarity
+from lexcat.plans import harvest
 from lexcat.streaming import streams as st
 
 
@@ -71,3 +75,22 @@ def test_pages_are_parsed_in_small_groups():
     groups = list(html.in_groups(iter([batch, batch.slice(0, 0), batch.slice(0, 3)])))
     assert [g.num_rows for g in groups] == [64, 64, 22, 3]
     assert [i for g in groups for i in g.column(0).to_pylist()] == [*range(150), 0, 1, 2]
+
+
+def test_rows_of_a_chunk_are_written_together(spark, scratch):
+    rows = spark.range(400).selectExpr(
+        "'r' AS region_code", "0 AS _region_pos", "cast(id % 30 AS int) + 1 AS _page_no", "cast(id AS int) AS _pos", "'list' AS _list_url", "concat('u', id) AS url"
+    ).repartition(8)
+    harvest.write_raw_chunks(rows, f"{scratch}/raw", ["url"])
+    assert len(glob.glob(f"{scratch}/raw/region=r/chunk=*/*.parquet")) == 3
+    assert spark.read.parquet(f"{scratch}/raw").select("url").distinct().count() == 400
+
+
+def test_a_directive_harvest_parses_each_page_once(spark, scratch, monkeypatch):
+    # Made-up captures: a listing without results and a detail page without fields.
+    pages = [(1, "d", "directive_detail", "directive", None, None, "x", datetime(2024, 1, 1)), (2, "l", "directive_list", "directive", None, 1, "x", datetime(2024, 1, 1))]
+    spark.createDataFrame(pages, schemas.PAGE_CAPTURES).write.parquet(f"{scratch}/page_captures.parquet")
+    seen = checkpointed(spark, monkeypatch)
+    made = harvest.run_directive_harvest(spark, scratch, f"{scratch}/out")
+    assert any("MapInArrow" in p for p in seen)
+    assert not any("MapInArrow" in plan(df) for df in (made.raw_info, made.info, made.failed))
