@@ -24,7 +24,7 @@ from lexcat.operators.ids import serial_ids
 from lexcat.plans import consolidate as cons
 from lexcat.schemas import DIRECTIVE_FIELDS, DOWNLOAD_FIELDS, LAW_FIELDS, LAW_ROWS, RELATION_FIELDS, TABLES
 from lexcat.session import checkpoint_dir
-from lexcat.sources.tables import optional_table, path_exists, read_table
+from lexcat.sources.tables import by_folder, optional_table, path_exists, read_table
 
 DELTA_CHUNK = "updated_result.csv"
 FRONTIER_ORDER = ["_listed", "_page_no", "_pos", "_list_url", "url"]
@@ -248,7 +248,7 @@ def write_delta(delta: DataFrame, path: str, partitions: Sequence[str] = ("batch
     partition at all.
     """
     (
-        delta.write.mode("overwrite")
+        by_folder(delta, partitions).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
         .parquet(path)

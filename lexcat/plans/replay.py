@@ -3,7 +3,8 @@
 What a refresh can read changes only when a page is captured again, so all
 pages are parsed and assembled once, with the batches for which each version
 was the newest.  The runs themselves, which depend on each other, then only
-compare urls and write what they found.
+compare urls and keys and write what they found; the laws' other fields are
+added at the end.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexcat.functions.text import null_if_missing
 from lexcat.operators import extract as ex
 from lexcat.operators import frontier as fr
+from lexcat.operators.dedup import best_record, scored
 from lexcat.operators.ids import serial_ids
 from lexcat.plans import consolidate as cons
 from lexcat.plans import refresh as rf
@@ -20,7 +23,11 @@ from lexcat.schemas import DOWNLOAD_FIELDS, LAW_FIELDS, LAW_KINDS, RELATION_FIEL
 from lexcat.sources.tables import optional_table, path_exists, read_table, table_path, written_once
 
 INTERVAL = ["since", "until"]
-RUN_ROWS = ", ".join(["batch_seq long", "source string", "accepted boolean", "has_row boolean", *(f"{f} string" for f in LAW_FIELDS)])
+# What decides which stored row of a law survives.
+KEYS = {
+    "url": "string", "item_id": "string", "code_key": "string", "title_key": "string", "matchable": "boolean", "score": "int", "len_hint": "int",
+}
+RUN_ROWS = ", ".join(["batch_seq long", "source string", "accepted boolean", "has_row boolean", *(f"{c} {kind}" for c, kind in KEYS.items())])
 
 
 def first_reader(fetched_at: str, calendar: list[Row]) -> Column:
@@ -66,14 +73,26 @@ def _last_ledger(runs: DataFrame, first: DataFrame) -> DataFrame:
     )
 
 
-def _all_rows(first: DataFrame, runs: DataFrame) -> DataFrame:
-    """Law rows stored at first, then those of the runs in url order."""
-    stored = first.withColumn("row_seq", F.struct("row_seq", F.lit("").alias("url")))
-    added = runs.filter("accepted AND has_row").select(
+def _all_rows(first: DataFrame, added: DataFrame, fields: list[str]) -> DataFrame:
+    """Law rows stored at first, then those that runs `added` in url order, with `fields`."""
+    place = ["row_seq", "batch_seq", "chunk", "mode"]
+    stored = first.withColumn("row_seq", F.struct("row_seq", F.lit("").alias("url"))).select(*place, *fields)
+    return stored.unionByName(added.filter("accepted AND has_row").select(
         F.struct(F.lit(0).cast("long").alias("row_seq"), "url").alias("row_seq"), "batch_seq",
-        F.concat("source", F.lit(f"/{rf.DELTA_CHUNK}")).alias("chunk"), F.col("source").alias("mode"), *LAW_FIELDS,
-    )
-    return stored.unionByName(added)
+        F.concat("source", F.lit(f"/{rf.DELTA_CHUNK}")).alias("chunk"), F.col("source").alias("mode"), *fields,
+    ))
+
+
+def stored_urls(first: DataFrame, runs: DataFrame) -> DataFrame:
+    """(source, url) of the consolidated laws, from the keys of their rows."""
+    kept = best_record(cons.law_survivors(_all_rows(first, runs, list(KEYS))), group=["mode"], order=cons.ORDER)
+    return kept.select(F.col("mode").alias("source"), null_if_missing(F.col("url")).alias("url"))
+
+
+def _read_in_runs(versions: DataFrame, runs: DataFrame) -> DataFrame:
+    """The version of each accepted law that its run read, with `batch_seq` and `source`."""
+    accepted = runs.filter("accepted").select("batch_seq", "source", "url")
+    return versions.join(accepted, "url").filter("since <= batch_seq AND (until IS NULL OR until > batch_seq)")
 
 
 def replay_refreshes(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -99,23 +118,27 @@ def replay_refreshes(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
         pages = written_once(parsed.withColumn("since", first_reader("fetched_at", refreshes)), f"{base}/pages")
         listed = written_once(listed_urls(pages), f"{base}/listed")
         versions = written_once(law_versions(pages), f"{base}/versions")
+        # Every run compares these again.
+        keys = written_once(scored(versions).select("accepted", "has_row", *INTERVAL, *KEYS), f"{base}/keys")
+        first = written_once(scored(cons.law_survivors(laws)).select(*cons.ORDER, "chunk", "mode", *KEYS), f"{base}/first")
     for batch in refreshes:
         number = batch["batch_seq"]
         if path_exists(spark, f"{base}/runs/batch={number}/_SUCCESS"):
             continue
         runs = read_runs(spark, base).filter(F.col("batch_seq") < number)
-        stored = cons.consolidate_laws(_all_rows(laws, runs)).select(F.col("mode").alias("source"), "url")
-        new = read_by(listed, number).join(stored, ["source", "url"], "left_anti")
+        new = read_by(listed, number).join(stored_urls(first, runs), ["source", "url"], "left_anti")
         frontier = fr.retry_frontier(new, _last_ledger(runs, failed).filter(F.col("source").isin(fr.LAW_SOURCES)))
-        found = frontier.join(read_by(versions, number).drop("text", "props", "rel"), "url", "left")
+        found = frontier.join(read_by(keys, number), "url", "left")
         found.select(
             F.lit(number).cast("long").alias("batch_seq"), "source", F.coalesce("accepted", F.lit(False)).alias("accepted"),
-            F.coalesce("has_row", F.lit(False)).alias("has_row"), *LAW_FIELDS,
+            F.coalesce("has_row", F.lit(False)).alias("has_row"), *KEYS,
         ).write.mode("overwrite").parquet(f"{base}/runs/batch={number}")
     runs = read_runs(spark, base)
-    if refreshes:
-        write_reports(spark, tables_dir, runs, versions, base)
-    return cons.consolidate_laws_ordered(_all_rows(laws, runs)).select("mode", "batch_seq", *LAW_FIELDS)
+    if not refreshes:
+        return cons.consolidate_laws_ordered(laws).select("mode", "batch_seq", *LAW_FIELDS)
+    write_reports(spark, tables_dir, runs, versions, base)
+    rows = _all_rows(laws, _read_in_runs(versions, runs), LAW_FIELDS)
+    return cons.consolidate_laws_ordered(rows).select("mode", "batch_seq", *LAW_FIELDS)
 
 
 def read_runs(spark: SparkSession, base: str) -> DataFrame:
@@ -136,8 +159,7 @@ def write_reports(spark: SparkSession, tables_dir: str, runs: DataFrame, version
         })
         rf.write_delta(placed.select(*TABLES[table].fieldNames()), f"{base}/{table}_delta")
 
-    accepted = runs.filter("accepted").select("batch_seq", F.col("source").alias("mode"), "url")
-    read = versions.join(accepted, "url").filter("since <= batch_seq AND (until IS NULL OR until > batch_seq)")
+    read = _read_in_runs(versions, runs).withColumnRenamed("source", "mode")
     run = ["batch_seq", "mode"]
     write_rows(read.filter("has_row").select(*run, *LAW_FIELDS), "law_rows", ["url"])
     edges = ex.edge_rows(read.filter("rel IS NOT NULL"), "rel.page", F.when(F.col("has_row"), F.col("doc_code")), run)

@@ -13,8 +13,8 @@ from lexcat import schemas
 from lexcat.functions import html
 from lexcat.functions.text import match_key
 from lexcat.llm import components, simhash
-from lexcat.operators import graph, similarity
-from lexcat.plans import harvest
+from lexcat.operators import dedup, graph, similarity
+from lexcat.plans import consolidate, harvest, refresh, replay
 from lexcat.streaming import streams as st
 
 
@@ -94,3 +94,21 @@ def test_a_directive_harvest_parses_each_page_once(spark, scratch, monkeypatch):
     made = harvest.run_directive_harvest(spark, scratch, f"{scratch}/out")
     assert any("MapInArrow" in p for p in seen)
     assert not any("MapInArrow" in plan(df) for df in (made.raw_info, made.info, made.failed))
+
+
+def test_rows_of_a_batch_are_written_together(spark, scratch):
+    refresh.write_delta(spark.range(200).selectExpr("id % 4 AS batch_seq", "id").repartition(8), f"{scratch}/delta")
+    assert len(glob.glob(f"{scratch}/delta/batch_seq=*/*.parquet")) == 4
+
+
+def test_a_replay_compares_keys_and_finds_the_consolidated_laws(spark):
+    # Made-up laws: stored again, stored under a second url with fewer fields, without a title, and without a url.
+    laws = [("1", "A", "T", "x", "u1"), ("1", "A", "T", None, "u2"), ("2", "a", " t", "x", "u3"), ("3", "B", None, None, "u4"), ("4", "C", "V", None, "-")]
+    rows = spark.createDataFrame(
+        [(i, 1, "central/chunk.csv", "central", "TW", item, code, title, None, issuer, *[None] * 6, url) for i, (item, code, title, issuer, url) in enumerate(laws)],
+        schemas.LAW_ROWS,
+    )
+    found = replay.stored_urls(dedup.scored(consolidate.law_survivors(rows)), spark.createDataFrame([], replay.RUN_ROWS))
+    expected = consolidate.consolidate_laws(rows).select("mode", "url")
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, map(tuple, expected.collect())))
+    assert not {"issuer", "signer", "scope"} & set(spark.createDataFrame([], replay.RUN_ROWS).columns)
