@@ -14,6 +14,7 @@ from lexcat.operators import fetch
 from lexcat.operators.captures import CAPTURE_COLS, usable
 from lexcat.operators.extract import parse_captures
 from lexcat.session import checkpoint_dir
+from lexcat.sources.tables import by_folder
 
 # Micro-batches in which the files that wait for a stream are taken.  Each batch
 # also reads and writes state, so their number must not grow with the backlog.
@@ -225,7 +226,7 @@ def run_capture_state(
         latest = rows.groupBy("url", "kind").agg(
             F.max_by(F.struct(*cols, "bucket"), F.struct("fetched_at", "capture_id")).alias("_c")
         ).select("_c.*")
-        latest.write.mode("overwrite").partitionBy("bucket").parquet(f"{out}/v={batch_id}")
+        by_folder(latest, ["bucket"]).write.mode("overwrite").partitionBy("bucket").parquet(f"{out}/v={batch_id}")
         if after_batch is not None:
             after_batch(read_capture_state(spark, out, batch_id + 1), batch_id)
 

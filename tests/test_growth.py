@@ -112,3 +112,18 @@ def test_a_replay_compares_keys_and_finds_the_consolidated_laws(spark):
     expected = consolidate.consolidate_laws(rows).select("mode", "url")
     assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, map(tuple, expected.collect())))
     assert not {"issuer", "signer", "scope"} & set(spark.createDataFrame([], replay.RUN_ROWS).columns)
+
+
+def test_a_bucket_of_the_capture_state_is_written_by_one_task(spark, scratch):
+    # Made-up home pages.
+    pages = [(i, f"u{i}", "home", "central", None, None, "<p>x</p>", datetime(2024, 1, 1)) for i in range(300)]
+    spark.createDataFrame(pages, schemas.PAGE_CAPTURES).coalesce(1).write.parquet(f"{scratch}/page_captures.parquet")
+    # Small test tables would otherwise end in one task anyway.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        state = st.run_capture_state(spark, scratch, f"{scratch}/home")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert state.count() == 300
+    folders = glob.glob(f"{scratch}/home/pages/v=0/bucket=*")
+    assert len(folders) > 32 and all(len(glob.glob(f"{f}/*.parquet")) == 1 for f in folders)
