@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lexcat import schemas
 from lexcat.functions.text import utrim
 from lexcat.operators import fetch
-from lexcat.operators.captures import CAPTURE_COLS, usable
+from lexcat.operators.captures import CAPTURE_COLS, newest_captures, usable
 from lexcat.operators.extract import parse_captures
 from lexcat.session import checkpoint_dir
 from lexcat.sources.tables import by_folder
@@ -75,31 +75,30 @@ def drain(query_builder, checkpoint: str) -> None:
 
 # ------------------------------------------------------------ latest captures
 
-def latest_captures_stream(captures: DataFrame) -> DataFrame:
-    """Streaming aggregation keeping one state row per (url, kind): the
-    usable capture with the greatest (fetched_at, capture_id).  Late rows
-    with an older fetch time never win."""
-    return (
-        captures.filter(usable(F.col("html")))
-        .groupBy("url", "kind")
-        .agg(F.max_by(F.struct(*CAPTURE_COLS), F.struct("fetched_at", "capture_id")).alias("_c"))
-        .select("url", "kind", *[F.col(f"_c.{c}").alias(c) for c in CAPTURE_COLS])
-    )
-
-
 def run_latest_captures(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
+    """The newest usable capture per (url, kind) of streamed captures.
+
+    The result is also the state, one row per (url, kind): each micro-batch
+    merges its captures into the newest version older than itself, so late
+    rows never win and a repeated batch writes the same version.  Spark's own
+    state store is not used, as each of its tasks reports on every partition
+    to the driver, which grows with the square of their number.
+    """
     base = stream_home(spark, "latest_captures", home)
-    agg = latest_captures_stream(read_stream(spark, tables_dir, "page_captures"))
-    out = f"{base}/result"
-    drain(
-        agg.writeStream.outputMode("complete").foreachBatch(lambda df, bid: write_version(df, out, bid)),
-        f"{base}/checkpoint",
-    )
-    return read_latest(spark, out, agg.schema)
+    out = f"{base}/captures"
+    captures = read_stream(spark, tables_dir, "page_captures")
+    schema = captures.select("url", "kind", *CAPTURE_COLS).schema
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.filter(usable(F.col("html"))).select(*schema.names)
+        write_version(newest_captures(read_latest(spark, out, schema, batch_id).unionByName(arrived)), out, batch_id)
+
+    drain(captures.writeStream.foreachBatch(per_batch), f"{base}/progress")
+    return read_latest(spark, out, schema)
 
 
-def read_latest(spark: SparkSession, base: str, schema) -> DataFrame:
-    path = latest_version(spark, base)
+def read_latest(spark: SparkSession, base: str, schema, below: int = 1 << 62) -> DataFrame:
+    path = latest_version(spark, base, below)
     if path is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
@@ -143,20 +142,18 @@ def run_fetch_outcomes(spark: SparkSession, tables_dir: str, home: str | None =
 def run_failure_ledger(spark: SparkSession, tables_dir: str, home: str | None = None) -> DataFrame:
     """The accumulated ledger: distinct (source, url) ever recorded.
 
-    Streaming deduplication keeps one state row per ledger entry (entries
-    never expire, so no watermark applies) and the file sink writes each
-    new entry exactly once.
+    Each micro-batch adds its entries to the newest version older than itself,
+    so a repeated batch writes the same version.
     """
     base = stream_home(spark, "failure_ledger", home)
-    stream = read_stream(spark, tables_dir, "failed_links")
-    entries = (
-        stream.filter(F.col("url").isNotNull() & (utrim(F.col("url")) != ""))
-        .select("source", "url")
-        .dropDuplicates(["source", "url"])
-    )
-    out = f"{base}/ledger"
-    drain(entries.writeStream.format("parquet").option("path", out).outputMode("append"), f"{base}/checkpoint")
-    return spark.read.schema("source string, url string").parquet(out)
+    out, schema = f"{base}/entries", "source string, url string"
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        failed = batch.filter(F.col("url").isNotNull() & (utrim(F.col("url")) != "")).select("source", "url")
+        write_version(read_latest(spark, out, schema, batch_id).unionByName(failed).distinct(), out, batch_id)
+
+    drain(read_stream(spark, tables_dir, "failed_links").writeStream.foreachBatch(per_batch), f"{base}/progress")
+    return read_latest(spark, out, schema)
 
 
 # ------------------------------------------------------------ refreshes

@@ -64,6 +64,29 @@ def test_a_backlog_of_files_is_taken_in_few_micro_batches(spark, scratch):
     assert sum(sizes) == 24 and 1 < len(sizes) <= st.BATCHES
 
 
+def test_streams_go_on_without_a_state_store(spark, scratch):
+    """Each task of Spark's state store reports on every partition, so what reaches the driver grows with their square."""
+    def add(captures: list[tuple], failed: list[tuple]) -> None:
+        rows = [(i, url, "law_text", "central", "TW", None, text, datetime(2024, 1, day)) for i, url, text, day in captures]
+        spark.createDataFrame(rows, schemas.TABLES["page_captures"]).repartition(2).write.mode("append").parquet(f"{scratch}/page_captures.parquet")
+        links = spark.createDataFrame(failed, "source string, url string").selectExpr("url", "source", "timestamp_seconds(0) AS recorded_at", "1L AS batch_seq")
+        links.write.mode("append").parquet(f"{scratch}/failed_links.parquet")
+
+    add([(1, "a", "x", 5), (2, "a", "y", 5), (3, "b", "x", 3), (4, "c", " ", 1)], [("central", "a"), (None, "a"), ("central", " ")])
+    for _ in range(2):
+        newest = st.run_latest_captures(spark, scratch, f"{scratch}/home/captures")
+        ledger = st.run_failure_ledger(spark, scratch, f"{scratch}/home/ledger")
+        assert {(r["url"], r["capture_id"]) for r in newest.collect()} == {("a", 2), ("b", 3)} and newest.count() == 2
+        assert sorted(map(tuple, ledger.collect()), key=str) == [("central", "a"), (None, "a")]
+    # A late capture of a, a newer one of b; entries of the ledger that are known already.
+    add([(5, "a", "x", 4), (6, "b", "x", 4), (7, "c", "x", 1)], [("central", "a"), (None, "a"), ("local", "b")])
+    newest = st.run_latest_captures(spark, scratch, f"{scratch}/home/captures")
+    ledger = st.run_failure_ledger(spark, scratch, f"{scratch}/home/ledger")
+    assert sorted((r["url"], r["capture_id"]) for r in newest.collect()) == [("a", 2), ("b", 6), ("c", 7)]
+    assert sorted(map(tuple, ledger.collect()), key=str) == [("central", "a"), ("local", "b"), (None, "a")]
+    assert not glob.glob(f"{scratch}/home/**/state", recursive=True)
+
+
 def test_ranks_are_joined_without_a_broadcast(spark, monkeypatch):
     seen = checkpointed(spark, monkeypatch)
     graph.pagerank(spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "src string, dst string"), tol=0.1)
