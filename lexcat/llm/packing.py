@@ -7,6 +7,7 @@ pieces of at most one sequence, `pack` gives every piece a place.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 from string import punctuation as PUNCTUATION
@@ -16,12 +17,17 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 # Characters of the different words whose ids a task keeps at once.
 CACHED_CHARS = 6_000_000
 # Characters of the texts whose new words are looked for together, and new words that are encoded in one call.
-GROUP_CHARS, JOINED_WORDS = 1_000_000, 512
+GROUP_CHARS, JOINED_WORDS = 1_000_000, 128
+# Any character but white space, Latin letters, digits, punctuation and currency signs. Without one, nothing in a text
+# combines with its neighbours, so that letter case and marks can be dealt with before words are looked up.
+UNCOMMON = re.compile("[^\t\n\r -~\xa0-\u012f\u0131-\u024f\u1e00-\u1eff\u2010-\u2027\u2030-\u205e\u20a0-\u20bf]")
+MARKS = re.compile(f"[{re.escape(''.join(c for c in map(chr, range(0x20C0)) if not c.isalnum() and not c.isspace()))}]+")
+COMMON = "".join(c for c in map(chr, range(0x20C0)) if not c.isspace() and not UNCOMMON.match(c))
 # Bins that a packing task keeps open.
 OPEN_BINS = 1024
 
@@ -40,16 +46,21 @@ class WordIds:
         special = [t for t in self.tokenizer.get_added_tokens_decoder().items() if t[1].special]
         self.break_id, self.break_text = (special[-1][0], special[-1][1].content) if special else (None, "")
         self.special = tuple(t.content for _, t in special)
+        normalizer = self.tokenizer.normalizer
+        self.simple = None  # for texts that need no normalizing any more
+        if normalizer is not None and normalizer.normalize_str(COMMON) == COMMON.lower():
+            self.simple = Tokenizer.from_file(path)
+            self.simple.normalizer = normalizers.Sequence([])
         self.known, self.held = {"": b""}, 0
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: list[str], tokenizer: Tokenizer) -> list[bytes]:
         """Ids of words without special tokens; many are encoded in one call, with a special token after each."""
         if self.break_id is None:
-            return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+            return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(words, add_special_tokens=False)]
         found = []
         for at in range(0, len(words), JOINED_WORDS):
             joined = self.break_text.join([*words[at : at + JOINED_WORDS], ""])
-            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
             data, ends = ids.tobytes(), (np.flatnonzero(ids == self.break_id) * 4).tolist()
             found += [data[start:end] for start, end in zip([0, *(e + 4 for e in ends)], ends)]
         return found
@@ -61,29 +72,44 @@ class WordIds:
                 parts[word] = core, word[len(core) :]
         needed = {part for pair in parts.values() for part in pair}.union(words.difference(parts, whole)).difference(self.known)
         new = list(needed)
-        self.known.update(zip(new, self._encode_words(new)))
+        self.known.update(zip(new, self._encode_words(new, self.tokenizer)))
         for word in whole:
             self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         for word, (core, tail) in parts.items():
             self.known[word] = self.known[core] + self.known[tail]
         self.held += sum(map(len, needed)) + sum(map(len, parts)) + sum(map(len, whole))
 
+    def _learn_simple(self, words: set[str]) -> None:
+        new = list(words)
+        self.known.update(zip(new, self._encode_words(new, self.simple)))
+        self.held += sum(map(len, new))
+
+    def _simplified(self, text: str) -> str | None:
+        """The text in lower case and with marks apart from the word before: the same ids, but fewer different words. None if that may not hold."""
+        if self.simple is None or UNCOMMON.search(text):
+            return None
+        lowered = text.lower()
+        if any(s in text or s in lowered for s in self.special):
+            return None
+        return MARKS.sub(r" \g<0>", lowered)
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         group, size = [], 0
         for text in texts:
-            group.append(text.replace("\n", " ").split(" "))
+            simple = self._simplified(text)
+            group.append((simple is not None, (text if simple is None else simple).replace("\n", " ").split(" ")))
             size += len(text)
             if size >= GROUP_CHARS:
                 yield from self._encode_group(group)
                 group, size = [], 0
         yield from self._encode_group(group)
 
-    def _encode_group(self, texts: list[list[str]]) -> Iterator[bytes]:
-        used = set().union(*texts)
+    def _encode_group(self, texts: list[tuple[bool, list[str]]]) -> Iterator[bytes]:
         if self.held > CACHED_CHARS:
             self.known, self.held = {"": b""}, 0
-        self._learn(used.difference(self.known))
-        for words in texts:
+        for simple, learn in ((True, self._learn_simple), (False, self._learn)):
+            learn(set().union(*(words for kind, words in texts if kind == simple)).difference(self.known))
+        for _, words in texts:
             yield b"".join(map(self.known.__getitem__, words))
 
 

@@ -165,6 +165,16 @@ def test_cached_words_equal_whole_texts():
         assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_a_word_is_learned_once_whatever_its_case_and_marks():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words, tokenizer = packing.WordIds(path), Tokenizer.from_file(path)
+    # Made up for the test: marks that run together, letters with accents, a special token in capitals.
+    texts = ["Ship ship, SHIP! Ship's ship... (x)", "État, ÉTAT. état»., «état»", "<|ENDOFTEXT|> a.b'S ''s", "a\xa0b\u2026. I\u0307. \u0130."]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(texts)]
+    assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [w for w in words.known if "ship" in w.lower()] == ["ship"]
+
+
 def test_packing_is_gapless_and_tight(spark):
     rng = random.Random(1)
     lengths = [rng.choice([rng.randint(1, 300), rng.randint(300, 1000), 1000]) for _ in range(3000)]
